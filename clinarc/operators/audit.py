@@ -42,8 +42,14 @@ def null_total(df: DataFrame) -> DataFrame:
     return df.agg(total.alias("null_cells"))
 
 
-def _row_groups(df: DataFrame) -> DataFrame:
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+def _row_groups(df: DataFrame, copy_key: Sequence[str] | None = None) -> DataFrame:
+    """One row per distinct row with its number of copies ``_n``.
+
+    When the caller knows columns that identify copies (rows equal in ``copy_key`` are
+    equal in every column), only those columns are shuffled.
+    """
+    keys = list(copy_key) if copy_key else df.columns
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
 
 
 def duplicate_count(df: DataFrame) -> DataFrame:
@@ -115,10 +121,9 @@ def _null_checks(profile: DataFrame, columns: Iterable[str]) -> DataFrame:
     return long.select(*_audit_rows("null", F.col("column_name"), F.lit(None).cast("string"), F.col("n")))
 
 
-def _duplicate_check(df: DataFrame) -> DataFrame:
-    return duplicate_count(df).select(
-        *_audit_rows("duplicate", F.lit(None).cast("string"), F.lit(None).cast("string"), F.col("duplicate_rows"))
-    )
+def _duplicate_check(df: DataFrame, copy_key: Sequence[str] | None = None) -> DataFrame:
+    dups = _row_groups(df, copy_key).agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("_d"))
+    return dups.select(*_audit_rows("duplicate", F.lit(None).cast("string"), F.lit(None).cast("string"), F.col("_d")))
 
 
 def _value_check(profile: DataFrame, check: str, column: str, where: Column | None = None) -> DataFrame:
@@ -174,12 +179,15 @@ def cleaning_report(raw: DataFrame, profile_steps, columns: Sequence[str] = PATI
     )
 
 
-def claims_quality_audit(claims: DataFrame, placeholder: str = "?") -> DataFrame:
+def claims_quality_audit(
+    claims: DataFrame, placeholder: str = "?", copy_key: Sequence[str] | None = None
+) -> DataFrame:
     """Audit of raw claims as (check, column_name, value, n) rows.
 
     'null' per column; 'duplicate' rows minus distinct rows; 'reused_id' ClaimIDs that
     occur on two or more different rows; 'placeholder' Dosage rows holding ``?``;
-    'value' per non-null Payer text.
+    'value' per non-null Payer text.  ``copy_key`` (columns that identify copies, such
+    as ClaimID and SubmittedAt) narrows the shuffles of the duplicate checks.
     """
     cols = list(claims.columns)
     flags = [F.col(c).isNull().alias(f"_null_{c}") for c in cols]
@@ -187,7 +195,7 @@ def claims_quality_audit(claims: DataFrame, placeholder: str = "?") -> DataFrame
         F.col("Payer"), (F.col("Dosage") == F.lit(placeholder)).alias("_ph"), *flags
     ).agg(F.count(F.lit(1)).alias("_n"))
     nulls = _null_checks(profile, cols)
-    groups = _row_groups(claims)
+    groups = _row_groups(claims, copy_key)
     dup = groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("_d")).select(
         *_audit_rows("duplicate", F.lit(None).cast("string"), F.lit(None).cast("string"), F.col("_d"))
     )
@@ -204,12 +212,13 @@ def claims_quality_audit(claims: DataFrame, placeholder: str = "?") -> DataFrame
     return nulls.unionByName(dup).unionByName(reused).unionByName(ph).unionByName(payers)
 
 
-def lab_quality_audit(labs: DataFrame) -> DataFrame:
+def lab_quality_audit(labs: DataFrame, copy_key: Sequence[str] | None = None) -> DataFrame:
     """Audit of raw lab results as (check, column_name, value, n) rows.
 
     'null' per column; 'duplicate' rows minus distinct rows; 'value' per TestName and
     per non-null Units text; 'flag_mismatch' rows whose reported flag contradicts the
-    value and range.
+    value and range.  ``copy_key`` (such as LabTestID, which only exact resent copies
+    repeat) narrows the shuffle of the duplicate check.
     """
     cols = list(labs.columns)
     flags = [F.col(c).isNull().alias(f"_null_{c}") for c in cols]
@@ -222,7 +231,7 @@ def lab_quality_audit(labs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n")
     )
     nulls = _null_checks(profile, cols)
-    dup = _duplicate_check(labs)
+    dup = _duplicate_check(labs, copy_key)
     names = _value_check(profile, "value", "TestName")
     units = _value_check(profile, "value", "Units", F.col("Units").isNotNull())
     mm = profile.agg(F.coalesce(F.sum(F.when(F.col("_mm"), F.col("_n"))), F.lit(0)).alias("_m")).select(
