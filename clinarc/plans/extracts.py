@@ -137,7 +137,8 @@ def ingest_extracts(lines: DataFrame, location: str) -> IngestRun:
         )
     )
     # Files with a header only have no rows in any table; report them with zeros.
-    every_file = ex.file_line_counts(lines).select("file_name", "kind")
+    every_file = lines.select("file_name").distinct().select("file_name", ex.kind_of(F.col("file_name")).alias("kind"))
+    every_file = every_file.where(F.col("kind").isNotNull())
     counts = every_file.join(counts, ["file_name", "kind"], "left").select(
         "file_name",
         "kind",

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,31 +131,26 @@ def _version_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupSta
     The state holds the current version (submission time, payer, week, amount and
     whether it counts).  Older or equal versions arriving late change nothing.
     """
-    newest = None
+    newest_at, newest = None, None
     for pdf in batches:
-        i = pdf["SubmittedAt"].values.argmax()
-        row = pdf.iloc[i]
-        if newest is None or row["SubmittedAt"] > newest["SubmittedAt"]:
-            newest = row
+        submitted = pdf["SubmittedAt"].to_numpy()
+        i = int(submitted.argmax())
+        if newest_at is None or submitted[i] > newest_at:
+            newest_at = submitted[i]
+            newest = (pdf["Payer"].iat[i], pdf["week_start"].iat[i], pdf["amount"].iat[i], bool(pdf["counted"].iat[i]))
+    if newest is None:
+        return
     current = state.get if state.exists else None
-    if newest is None or (current is not None and not newest["SubmittedAt"] > pd.Timestamp(current[0])):
+    if current is not None and not newest_at > np.datetime64(current[0], "ns"):
         return
-    payers, weeks, amounts, counts = [], [], [], []
+    rows = []
     if current is not None and current[4]:
-        payers.append(current[1])
-        weeks.append(current[2])
-        amounts.append(-current[3])
-        counts.append(-1)
-    if bool(newest["counted"]):
-        payers.append(newest["Payer"])
-        weeks.append(newest["week_start"])
-        amounts.append(newest["amount"])
-        counts.append(1)
-    state.update(
-        (newest["SubmittedAt"].to_pydatetime(), newest["Payer"], newest["week_start"], newest["amount"], bool(newest["counted"]))
-    )
-    if payers:
-        yield pd.DataFrame({"Payer": payers, "week_start": weeks, "d_amount": amounts, "d_count": counts})
+        rows.append((current[1], current[2], -current[3], -1))
+    if newest[3]:
+        rows.append((newest[0], newest[1], newest[2], 1))
+    state.update((pd.Timestamp(newest_at).to_pydatetime(), *newest))
+    if rows:
+        yield pd.DataFrame(rows, columns=["Payer", "week_start", "d_amount", "d_count"])
 
 
 def weekly_deltas(claims: DataFrame, limit_days: int = LATE_CLAIM_DAYS) -> DataFrame:
