@@ -75,6 +75,12 @@ def _numeric_zip(column: str):
     return F.when(c.rlike(FIVE_DIGIT_ZIP), c.cast("int"))
 
 
+def _one_decimal(column: str):
+    """A number written with one decimal place; null stays null (``format_string`` would write 'n')."""
+    c = F.col(column)
+    return F.when(c.isNotNull(), F.format_string("%.1f", c.cast("double"))).alias(column)
+
+
 def _fill_with_value(df: DataFrame, column: str, fill_value: DataFrame) -> DataFrame:
     """Fill nulls in ``column`` from a one-row, one-column DataFrame (a scalar subquery)."""
     value = fill_value.scalar()
@@ -89,10 +95,8 @@ def fill_median(df: DataFrame, column: str = "ZipCode") -> DataFrame:
     large the table grows.  The median is written with one decimal place.  Without any
     numeric value the nulls stay null.
     """
-    median = df.agg(
-        F.format_string("%.1f", F.percentile(_numeric_zip(column), F.lit(0.5))).alias("m")
-    )
-    return _fill_with_value(df, column, median)
+    median = df.agg(F.percentile(_numeric_zip(column), F.lit(0.5)).alias("m"))
+    return _fill_with_value(df, column, median.select(_one_decimal("m")))
 
 
 def approx_median_fill(df: DataFrame, column: str = "ZipCode", accuracy: int = 10000) -> DataFrame:
@@ -102,9 +106,5 @@ def approx_median_fill(df: DataFrame, column: str = "ZipCode", accuracy: int = 1
     ``n / accuracy``; its sketch has a fixed size, so it suits tables of any size and
     any number of distinct values.
     """
-    median = df.agg(
-        F.format_string(
-            "%.1f", F.percentile_approx(_numeric_zip(column), 0.5, accuracy).cast("double")
-        ).alias("m")
-    )
-    return _fill_with_value(df, column, median)
+    median = df.agg(F.percentile_approx(_numeric_zip(column), 0.5, accuracy).alias("m"))
+    return _fill_with_value(df, column, median.select(_one_decimal("m")))

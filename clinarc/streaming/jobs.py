@@ -14,8 +14,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,32 +123,43 @@ WEEKLY_TOTAL_SCHEMA = T.StructType(
 )
 
 
-def _version_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per ClaimID: when a newer version arrives, retract the old one's week and add the new one's.
+def version_delta_function():
+    """The per-ClaimID state function of :func:`weekly_deltas`.
 
-    The state holds the current version (submission time, payer, week, amount and
-    whether it counts).  Older or equal versions arriving late change nothing.
+    It is built in a closure that refers only to numpy and pandas, so it is shipped to
+    the Python workers by value and does not need this package installed there.
     """
-    newest_at, newest = None, None
-    for pdf in batches:
-        submitted = pdf["SubmittedAt"].to_numpy()
-        i = int(submitted.argmax())
-        if newest_at is None or submitted[i] > newest_at:
-            newest_at = submitted[i]
-            newest = (pdf["Payer"].iat[i], pdf["week_start"].iat[i], pdf["amount"].iat[i], bool(pdf["counted"].iat[i]))
-    if newest is None:
-        return
-    current = state.get if state.exists else None
-    if current is not None and not newest_at > np.datetime64(current[0], "ns"):
-        return
-    rows = []
-    if current is not None and current[4]:
-        rows.append((current[1], current[2], -current[3], -1))
-    if newest[3]:
-        rows.append((newest[0], newest[1], newest[2], 1))
-    state.update((pd.Timestamp(newest_at).to_pydatetime(), *newest))
-    if rows:
-        yield pd.DataFrame(rows, columns=["Payer", "week_start", "d_amount", "d_count"])
+    import numpy as np
+    import pandas as pd
+
+    def version_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """When a newer version of a claim arrives, retract the old one's week and add the new one's.
+
+        The state holds the current version (submission time, payer, week, amount and
+        whether it counts).  Older or equal versions arriving late change nothing.
+        """
+        newest_at, newest = None, None
+        for pdf in batches:
+            submitted = pdf["SubmittedAt"].to_numpy()
+            i = int(submitted.argmax())
+            if newest_at is None or submitted[i] > newest_at:
+                newest_at = submitted[i]
+                newest = (pdf["Payer"].iat[i], pdf["week_start"].iat[i], pdf["amount"].iat[i], bool(pdf["counted"].iat[i]))
+        if newest is None:
+            return
+        current = state.get if state.exists else None
+        if current is not None and not newest_at > np.datetime64(current[0], "ns"):
+            return
+        rows = []
+        if current is not None and current[4]:
+            rows.append((current[1], current[2], -current[3], -1))
+        if newest[3]:
+            rows.append((newest[0], newest[1], newest[2], 1))
+        state.update((pd.Timestamp(newest_at).to_pydatetime(), *newest))
+        if rows:
+            yield pd.DataFrame(rows, columns=["Payer", "week_start", "d_amount", "d_count"])
+
+    return version_deltas
 
 
 def weekly_deltas(claims: DataFrame, limit_days: int = LATE_CLAIM_DAYS) -> DataFrame:
@@ -168,7 +177,7 @@ def weekly_deltas(claims: DataFrame, limit_days: int = LATE_CLAIM_DAYS) -> DataF
         (F.col("Payer").isNotNull() & ~claim_ops.is_late(limit_days)).alias("counted"),
     )
     return prepared.groupBy("ClaimID").applyInPandasWithState(
-        _version_deltas, WEEKLY_DELTA_SCHEMA, CLAIM_VERSION_STATE, "append", GroupStateTimeout.NoTimeout
+        version_delta_function(), WEEKLY_DELTA_SCHEMA, CLAIM_VERSION_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
