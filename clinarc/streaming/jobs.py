@@ -12,13 +12,10 @@ on a watermark that would drop late rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clinarc.functions.dates import monday_on_or_before
 from clinarc.operators import claims as claim_ops
@@ -111,64 +108,29 @@ def read_payer_totals(spark: SparkSession, log: str) -> DataFrame:
 
 # --- weekly totals over current claim versions --------------------------------------
 
-WEEKLY_DELTA_SCHEMA = "Payer string, week_start date, d_amount decimal(12,2), d_count long"
-CLAIM_VERSION_STATE = "submitted timestamp_ntz, payer string, week_start date, amount decimal(12,2), counted boolean"
-WEEKLY_TOTAL_SCHEMA = T.StructType(
+VERSION_SCHEMA = T.StructType(
     [
+        T.StructField("ClaimID", T.StringType()),
+        T.StructField("SubmittedAt", T.TimestampNTZType()),
         T.StructField("Payer", T.StringType()),
         T.StructField("week_start", T.DateType()),
-        T.StructField("total_paid", TOTAL),
-        T.StructField("n_claims", T.LongType()),
+        T.StructField("amount", T.DecimalType(12, 2)),
+        T.StructField("counted", T.BooleanType()),
+    ]
+)
+DELTA_SCHEMA = T.StructType(
+    [
+        T.StructField("Payer", T.StringType()),
+        T.StructField("week_start", T.DateType()),
+        T.StructField("d_amount", TOTAL),
+        T.StructField("d_count", T.LongType()),
     ]
 )
 
 
-def version_delta_function():
-    """The per-ClaimID state function of :func:`weekly_deltas`.
-
-    It is built in a closure that refers only to numpy and pandas, so it is shipped to
-    the Python workers by value and does not need this package installed there.
-    """
-    import numpy as np
-    import pandas as pd
-
-    def version_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """When a newer version of a claim arrives, retract the old one's week and add the new one's.
-
-        The state holds the current version (submission time, payer, week, amount and
-        whether it counts).  Older or equal versions arriving late change nothing.
-        """
-        newest_at, newest = None, None
-        for pdf in batches:
-            submitted = pdf["SubmittedAt"].to_numpy()
-            i = int(submitted.argmax())
-            if newest_at is None or submitted[i] > newest_at:
-                newest_at = submitted[i]
-                newest = (pdf["Payer"].iat[i], pdf["week_start"].iat[i], pdf["amount"].iat[i], bool(pdf["counted"].iat[i]))
-        if newest is None:
-            return
-        current = state.get if state.exists else None
-        if current is not None and not newest_at > np.datetime64(current[0], "ns"):
-            return
-        rows = []
-        if current is not None and current[4]:
-            rows.append((current[1], current[2], -current[3], -1))
-        if newest[3]:
-            rows.append((newest[0], newest[1], newest[2], 1))
-        state.update((pd.Timestamp(newest_at).to_pydatetime(), *newest))
-        if rows:
-            yield pd.DataFrame(rows, columns=["Payer", "week_start", "d_amount", "d_count"])
-
-    return version_deltas
-
-
-def weekly_deltas(claims: DataFrame, limit_days: int = LATE_CLAIM_DAYS) -> DataFrame:
-    """Stream of (Payer, week_start, amount, count) changes as claim versions replace each other.
-
-    Week, lateness and amount are computed in the JVM before the stateful step, which
-    only compares submission times per ClaimID.
-    """
-    prepared = claims.select(
+def claim_versions(claims: DataFrame, limit_days: int = LATE_CLAIM_DAYS) -> DataFrame:
+    """What a claim version contributes to the weekly totals: payer, week, amount, and whether it counts."""
+    return claims.select(
         "ClaimID",
         "SubmittedAt",
         "Payer",
@@ -176,24 +138,82 @@ def weekly_deltas(claims: DataFrame, limit_days: int = LATE_CLAIM_DAYS) -> DataF
         F.coalesce(F.col("PaidAmount"), F.lit(0).cast("decimal(12,2)")).alias("amount"),
         (F.col("Payer").isNotNull() & ~claim_ops.is_late(limit_days)).alias("counted"),
     )
-    return prepared.groupBy("ClaimID").applyInPandasWithState(
-        version_delta_function(), WEEKLY_DELTA_SCHEMA, CLAIM_VERSION_STATE, "append", GroupStateTimeout.NoTimeout
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    """Newest version per ClaimID (rows sharing ClaimID and SubmittedAt are copies)."""
+    others = [c for c in versions.columns if c not in ("ClaimID", "batch_id")]
+    picked = versions.groupBy("ClaimID").agg(F.max_by(F.struct(*others), F.col("SubmittedAt")).alias("_v"))
+    return picked.select("ClaimID", *[F.col("_v")[c].alias(c) for c in others])
+
+
+def version_deltas(batch_versions: DataFrame, earlier_versions: DataFrame) -> DataFrame:
+    """Weekly total changes when a batch's claim versions replace the current ones.
+
+    For every claim whose newest version in the batch is newer than its current one,
+    the current version's contribution is retracted and the new one's added.  Older or
+    equal versions arriving late change nothing.
+    """
+    new = _newest(batch_versions).alias("n")
+    old = _newest(earlier_versions.join(batch_versions.select("ClaimID").distinct(), "ClaimID", "left_semi")).alias("o")
+    paired = new.join(old, F.col("n.ClaimID") == F.col("o.ClaimID"), "left")
+    replaces = F.col("o.ClaimID").isNull() | (F.col("n.SubmittedAt") > F.col("o.SubmittedAt"))
+    retract = paired.where(replaces & F.col("o.ClaimID").isNotNull() & F.col("o.counted")).select(
+        F.col("o.Payer").alias("Payer"), F.col("o.week_start").alias("week_start"),
+        (-F.col("o.amount")).alias("d_amount"), F.lit(-1).cast("long").alias("d_count"),
+    )
+    insert = paired.where(replaces & F.col("n.counted")).select(
+        F.col("n.Payer").alias("Payer"), F.col("n.week_start").alias("week_start"),
+        F.col("n.amount").alias("d_amount"), F.lit(1).cast("long").alias("d_count"),
     )
+    return (
+        retract.unionByName(insert)
+        .groupBy("Payer", "week_start")
+        .agg(F.sum("d_amount").cast(TOTAL).alias("d_amount"), F.sum("d_count").cast("long").alias("d_count"))
+    )
+
+
+def weekly_totals_writer(version_log: str, delta_log: str, limit_days: int = LATE_CLAIM_DAYS):
+    """``foreachBatch`` function: record the batch's total changes, then its claim versions.
+
+    Only versions of earlier batches are consulted, and both writes overwrite the batch's
+    own folder, so a replayed batch produces exactly the same entries.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        versions = claim_versions(batch, limit_days)
+        earlier = read_batch_log(spark, version_log, VERSION_SCHEMA).where(F.col("batch_id") < batch_id)
+        deltas = version_deltas(versions, earlier.drop("batch_id"))
+        deltas.write.mode("overwrite").parquet(f"{delta_log}/batch_id={batch_id}")
+        _newest(versions).write.mode("overwrite").parquet(f"{version_log}/batch_id={batch_id}")
+
+    return write
 
 
 def start_weekly_payer_totals(
-    claims: DataFrame, log: str, checkpoint: str, limit_days: int = LATE_CLAIM_DAYS, trigger: dict | None = None
+    claims: DataFrame, location: str, checkpoint: str, limit_days: int = LATE_CLAIM_DAYS, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Weekly paid totals per payer over current claim versions, late claims left out."""
-    totals = (
-        weekly_deltas(claims, limit_days)
-        .groupBy("Payer", "week_start")
-        .agg(F.sum("d_amount").cast(TOTAL).alias("total_paid"), F.sum("d_count").cast("long").alias("n_claims"))
+    """Weekly paid totals per payer over current claim versions, late claims left out.
+
+    Every micro-batch looks up the current versions of its claims among earlier
+    batches, writes retract/insert changes per (payer, week) and records its own
+    versions; everything runs in the JVM.
+    """
+    writer = weekly_totals_writer(f"{location}/versions", f"{location}/deltas", limit_days)
+    return (
+        claims.writeStream.foreachBatch(writer)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
     )
-    return start_batch_log(totals, log, checkpoint, output_mode="update", trigger=trigger)
 
 
-def read_weekly_payer_totals(spark: SparkSession, log: str) -> DataFrame:
-    """Current weekly totals; weeks whose claims were all replaced or dropped are left out."""
-    latest = latest_per_key(read_batch_log(spark, log, WEEKLY_TOTAL_SCHEMA), ["Payer", "week_start"], [])
-    return latest.where(F.col("n_claims") > 0).select("Payer", "week_start", "total_paid", "n_claims")
+def read_weekly_payer_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Current weekly totals: the sum of all recorded changes; emptied weeks are left out."""
+    deltas = read_batch_log(spark, f"{location}/deltas", DELTA_SCHEMA)
+    return (
+        deltas.groupBy("Payer", "week_start")
+        .agg(F.sum("d_amount").cast(TOTAL).alias("total_paid"), F.sum("d_count").cast("long").alias("n_claims"))
+        .where(F.col("n_claims") > 0)
+    )
