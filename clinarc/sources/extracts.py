@@ -18,11 +18,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinarc.functions.text import drop_bom, drop_trailing_cr, parse_fields, split_fields
+from clinarc.functions.text import drop_bom, drop_trailing_cr, null_if_token, parse_fields, split_fields
 from clinarc.schemas import MEASURE, MONEY, NULL_TOKENS, PATIENT_COLUMNS
 
 # A plain decimal with at most two fraction digits.
@@ -190,3 +190,50 @@ def file_line_counts(lines: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) ->
         )
         out = per_file if out is None else out.unionByName(per_file)
     return out
+
+
+CORRUPT = "_corrupt_line"
+
+
+def read_extract_files(
+    spark: SparkSession, path: str, kind: ExtractKind, tokens: tuple[str, ...] = NULL_TOKENS
+) -> DataFrame:
+    """Parse delimited extract files on storage (a folder or glob) with Spark's CSV source.
+
+    The header line of each file is skipped (a byte-order mark before it is ignored),
+    CR/LF line ends and RFC quoting are handled by the reader, and the same null tokens,
+    typed checks and rejection reasons as :func:`parse_kind` apply.  Returns the typed
+    columns, ``file_name``, the raw line of records with the wrong number of fields, and
+    ``reason`` / ``_ok``.
+    """
+    text_schema = T.StructType(
+        [T.StructField(n, T.StringType(), True) for n in kind.column_names]
+        + [T.StructField(CORRUPT, T.StringType(), True)]
+    )
+    raw = (
+        spark.read.schema(text_schema)
+        .option("header", "true")
+        .option("escape", '"')
+        .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", CORRUPT)
+        .option("encoding", "UTF-8")
+        .csv(path)
+        .select("*", F.col("_metadata.file_name").alias("file_name"))
+    )
+    typed, checks = [], []
+    for name, dtype in kind.columns:
+        value, ok = _typed(null_if_token(F.col(name), tokens), dtype)
+        typed.append(value.cast(dtype).alias(name))
+        checks.append(ok)
+    values_ok = F.lit(True)
+    for ok in checks:
+        values_ok = values_ok & ok
+    reason = F.when(F.col(CORRUPT).isNotNull(), F.lit("field_count")).when(~values_ok, F.lit("bad_value"))
+    return raw.select(*typed, "file_name", F.col(CORRUPT).alias("line"), reason.alias("reason")).withColumn(
+        "_ok", F.col("reason").isNull()
+    )
+
+
+def scan_extract_files(spark: SparkSession, path: str, kind: ExtractKind) -> DataFrame:
+    """Typed rows of the kept records of delimited extract files on storage, with file_name."""
+    return read_extract_files(spark, path, kind).where(F.col("_ok")).select(*kind.column_names, "file_name")

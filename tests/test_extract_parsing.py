@@ -136,3 +136,31 @@ def test_headers_lose_the_bom(lines):
     headers = {r["file_name"]: r["header"] for r in ex.file_headers(lines).collect()}
     assert headers["patients_a.csv"][0] == "PatientID"
     assert headers["claims_a.txt"][-1] == "PaidAmount"
+
+
+def _write_files(folder, name, header, body_lines, crlf):
+    end = "\r\n" if crlf else "\n"
+    with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as fh:
+        fh.write(header + end + end.join(body_lines) + end)
+
+
+@pytest.mark.parametrize("kind,header,body", [
+    (ex.CLAIMS, CLAIM_HEADER, [line for line in CLAIM_LINES if "unterminated" not in line]),
+    (ex.PATIENTS, PATIENT_HEADER, PATIENT_LINES),
+    (ex.LABS, LAB_HEADER, LAB_LINES),
+], ids=lambda v: getattr(v, "name", None))
+def test_files_on_storage_parse_like_lines(spark, scratch, kind, header, body):
+    _write_files(scratch, f"{kind.prefix}1.txt", header, body, crlf=True)
+    _write_files(scratch, f"{kind.prefix}2.txt", header, body[:2], crlf=False)
+    from_files = ex.read_extract_files(spark, scratch, kind)
+    rows = _file(f"{kind.prefix}1.txt", header, body, True) + _file(f"{kind.prefix}2.txt", header, body[:2], False)
+    from_lines = ex.parse_kind(spark.createDataFrame(rows, EXTRACT_LINE_SCHEMA), kind)
+
+    def kept(df):
+        return sorted((tuple(r) for r in df.where("_ok").select(*kind.column_names, "file_name").collect()), key=str)
+
+    def reasons(df):
+        return sorted(r["reason"] for r in df.where("NOT _ok").collect())
+
+    assert kept(from_files) == kept(from_lines)
+    assert reasons(from_files) == reasons(from_lines)
