@@ -105,8 +105,9 @@ def current_claim_versions(claims: DataFrame) -> DataFrame:
     """One row per ClaimID: the row with the greatest SubmittedAt.
 
     Rows sharing ClaimID and SubmittedAt are copies, so the pick among them does not
-    matter.  ``max_by`` over a struct keeps the reduction a partial/final hash
-    aggregate instead of a window that would gather all versions of a claim in one task.
+    matter.  ``max_by`` over a struct keeps the reduction a partial/final aggregate
+    (sort-based, so it spills) instead of a window that would gather all versions of a
+    claim in one task.
     """
     others = [c for c in claims.columns if c != "ClaimID"]
     picked = claims.groupBy("ClaimID").agg(
@@ -122,3 +123,32 @@ def weekly_payer_totals(current: DataFrame, limit_days: int = LATE_CLAIM_DAYS) -
         .groupBy("Payer", monday_on_or_before("FillDate").alias("week_start"))
         .agg(_exact_total().alias("total_paid"), F.count(F.lit(1)).cast("long").alias("n_claims"))
     )
+
+
+def clinic_totals(claims: DataFrame) -> DataFrame:
+    """Per ClinicID: claim rows, distinct patients, exact total paid and denied claims (paid 0.00).
+
+    A clinic may carry a large share of all claims; the partial aggregation reduces it
+    to one row per task before the shuffle, and the distinct-patient count groups by
+    (clinic, patient) first.
+    """
+    return claims.groupBy("ClinicID").agg(
+        F.count(F.lit(1)).cast("long").alias("n_claims"),
+        F.count_distinct("PatientID").cast("long").alias("n_patients"),
+        _exact_total().alias("total_paid"),
+        F.count_if(F.col("PaidAmount") == F.lit(0)).cast("long").alias("denied_claims"),
+    )
+
+
+def payer_spelling_groups(claims: DataFrame) -> DataFrame:
+    """Payer texts grouped by their trimmed, lower-case spelling, with the variants and row counts.
+
+    Shows which spellings a recoding of payers would merge; nothing is recoded.
+    """
+    payer = F.col("Payer")
+    per_text = claims.where(payer.isNotNull()).groupBy("Payer").agg(F.count(F.lit(1)).alias("_n"))
+    return per_text.groupBy(F.lower(F.trim(payer)).alias("payer_key")).agg(
+        F.count(F.lit(1)).cast("long").alias("n_spellings"),
+        F.sort_array(F.collect_list("Payer")).alias("spellings"),
+        F.sum("_n").cast("long").alias("n_claims"),
+    )

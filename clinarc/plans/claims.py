@@ -146,3 +146,27 @@ CLAIMS_QUALITY_AUDIT_SQL = (
     + " UNION ALL SELECT 'placeholder', 'Dosage', '?', CAST(count_if(Dosage = '?') AS BIGINT) FROM pharmacy_claims"
     + " UNION ALL SELECT 'value', 'Payer', Payer, CAST(count(*) AS BIGINT) FROM pharmacy_claims WHERE Payer IS NOT NULL GROUP BY Payer"
 )
+
+
+def clinic_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Claims, patients, total paid and denied claims per clinic."""
+    return ops.clinic_totals(_claims(spark, root))
+
+
+CLINIC_TOTALS_SQL = (
+    "SELECT ClinicID, CAST(count(*) AS BIGINT) AS n_claims, CAST(count(DISTINCT PatientID) AS BIGINT) AS n_patients, "
+    "CAST(coalesce(sum(PaidAmount), 0) AS DECIMAL(22,2)) AS total_paid, CAST(count_if(PaidAmount = 0) AS BIGINT) AS denied_claims "
+    "FROM pharmacy_claims GROUP BY ClinicID"
+)
+
+
+def payer_spelling_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Payer spellings that differ only in case or surrounding spaces, grouped."""
+    return ops.payer_spelling_groups(_claims(spark, root))
+
+
+PAYER_SPELLING_GROUPS_SQL = (
+    "SELECT lower(trim(Payer, ' ')) AS payer_key, CAST(count(DISTINCT Payer) AS BIGINT) AS n_spellings, "
+    "list_sort(list(DISTINCT Payer)) AS spellings, CAST(count(*) AS BIGINT) AS n_claims "
+    "FROM pharmacy_claims WHERE Payer IS NOT NULL GROUP BY 1"
+)

@@ -77,7 +77,11 @@ def read_batch_log(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def latest_per_key(log: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Newest log entry per key, by ``order`` columns then batch id (a partial/final aggregate)."""
+    """Newest log entry per key, by ``order`` columns then batch id.
+
+    A partial/final ``max_by`` aggregate: each task keeps one entry per key before the
+    shuffle, so a key with many entries never gathers them in one place.
+    """
     values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
     rank = F.struct(*[F.col(c) for c in order], F.col(BATCH_COLUMN))
     picked = log.groupBy(*keys).agg(F.max_by(F.struct(*values), rank).alias("_v"))
