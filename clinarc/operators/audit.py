@@ -5,10 +5,10 @@ exact copies as separate rows, compare text exactly (case and white space matter
 treat null as equal to null when deciding whether rows are identical.
 
 The combined reports (:func:`audit_report`, :func:`claims_quality_audit`,
-:func:`lab_quality_audit`) avoid one scan per check: the cheap checks (nulls, value
-frequencies, date shapes) come from one aggregate whose map-side partial step shrinks
-the data to a handful of rows per task, and the duplicate check is one grouping by all
-columns.
+:func:`lab_quality_audit`) avoid one scan per check: every row is exploded into its
+(check, column, value, count) entries, which one aggregate adds up, with a map-side
+partial step that shrinks each task's output to a handful of rows; the duplicate check
+is one more grouping by all columns (or by the columns that identify copies).
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clinarc.functions.dates import date_class
+from clinarc.operators.clean import fill_constant
 from clinarc.operators.expand import explode_counts
 from clinarc.operators.labs import expected_flag
 from clinarc.schemas import ALLOWED_GENDERS, PATIENT_COLUMNS
@@ -113,12 +113,28 @@ def _audit_rows(check: str, column: Column, value: Column, n: Column) -> list[Co
     ]
 
 
-def _null_checks(profile: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """'null' rows from a profile holding a ``_null_<column>`` flag per column and a count ``_n``."""
-    cols = list(columns)
-    sums = profile.agg(*[F.coalesce(F.sum(F.when(F.col(f"_null_{c}"), F.col("_n"))), F.lit(0)).alias(c) for c in cols])
-    long = sums.unpivot([], cols, "column_name", "n")
-    return long.select(*_audit_rows("null", F.col("column_name"), F.lit(None).cast("string"), F.col("n")))
+def _entry(check: str, column: str | None, value: Column | None, n: Column) -> Column:
+    return F.struct(
+        F.lit(check).alias("check"),
+        F.lit(column).cast("string").alias("column_name"),
+        (value if value is not None else F.lit(None)).cast("string").alias("value"),
+        n.cast("long").alias("n"),
+    )
+
+
+def _null_entries(columns: Iterable[str]) -> list[Column]:
+    """One 'null' entry per column: 1 when the column is null, else 0 (so zeros are reported)."""
+    return [_entry("null", c, None, F.col(c).isNull().cast("long")) for c in columns]
+
+
+def _count_entries(df: DataFrame, entries: list[Column]) -> DataFrame:
+    """Explode every row into its check entries and add them up per (check, column_name, value).
+
+    Entries whose count is null do not apply to the row.  The partial aggregation runs in
+    the same stage as the scan, so each task ships only a handful of rows.
+    """
+    exploded = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where(F.col("n").isNotNull())
+    return exploded.groupBy("check", "column_name", "value").agg(F.sum("n").cast("long").alias("n"))
 
 
 def _duplicate_check(df: DataFrame, copy_key: Sequence[str] | None = None) -> DataFrame:
@@ -126,30 +142,22 @@ def _duplicate_check(df: DataFrame, copy_key: Sequence[str] | None = None) -> Da
     return dups.select(*_audit_rows("duplicate", F.lit(None).cast("string"), F.lit(None).cast("string"), F.col("_d")))
 
 
-def _value_check(profile: DataFrame, check: str, column: str, where: Column | None = None) -> DataFrame:
-    rows = profile if where is None else profile.where(where)
-    counted = rows.groupBy(column).agg(F.sum("_n").alias("_c"))
-    return counted.select(*_audit_rows(check, F.lit(column), F.col(column), F.col("_c")))
-
-
 def audit_report(raw: DataFrame, allowed: Sequence[str] = ALLOWED_GENDERS) -> DataFrame:
     """Combined audit of a raw patient extract as (check, column_name, value, n) rows.
 
     Checks: 'null' per column; 'duplicate' (rows minus distinct rows); 'value' per
     non-null Gender; 'out_of_domain' per Gender outside ``allowed`` (null included);
-    'date_format' per AdmissionDate shape class.
+    'date_format' per AdmissionDate shape class.  Two scans: one for every per-row
+    check, one grouping by all columns for the duplicates.
     """
-    cols = list(PATIENT_COLUMNS)
-    flags = [F.col(c).isNull().alias(f"_null_{c}") for c in cols]
-    profile = raw.groupBy(F.col("Gender"), date_class("AdmissionDate").alias("AdmissionDate"), *flags).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    nulls = _null_checks(profile, cols)
-    dup = _duplicate_check(raw)
-    values = _value_check(profile, "value", "Gender", F.col("Gender").isNotNull())
-    domain = _value_check(profile, "out_of_domain", "Gender", _outside("Gender", allowed))
-    shapes = _value_check(profile, "date_format", "AdmissionDate")
-    return nulls.unionByName(dup).unionByName(values).unionByName(domain).unionByName(shapes)
+    one = F.lit(1)
+    gender = F.col("Gender")
+    entries = _null_entries(PATIENT_COLUMNS) + [
+        _entry("value", "Gender", gender, F.when(gender.isNotNull(), one)),
+        _entry("out_of_domain", "Gender", gender, F.when(_outside("Gender", allowed), one)),
+        _entry("date_format", "AdmissionDate", date_class("AdmissionDate"), one),
+    ]
+    return _count_entries(raw, entries).unionByName(_duplicate_check(raw))
 
 
 def cleaning_report(raw: DataFrame, profile_steps, columns: Sequence[str] = PATIENT_COLUMNS) -> DataFrame:
@@ -160,8 +168,6 @@ def cleaning_report(raw: DataFrame, profile_steps, columns: Sequence[str] = PATI
     filled rows by all columns: the group count gives the rows before, the number of
     groups the rows after, and the cleaned groups the nulls left.
     """
-    from clinarc.operators.clean import fill_constant
-
     filled_cols = ("DateOfBirth", "ZipCode")
     marked = raw.withColumn(
         "_filled", sum((F.col(c).isNull().cast("long") for c in filled_cols), F.lit(0).cast("long"))
@@ -189,27 +195,27 @@ def claims_quality_audit(
     'value' per non-null Payer text.  ``copy_key`` (columns that identify copies, such
     as ClaimID and SubmittedAt) narrows the shuffles of the duplicate checks.
     """
-    cols = list(claims.columns)
-    flags = [F.col(c).isNull().alias(f"_null_{c}") for c in cols]
-    profile = claims.groupBy(
-        F.col("Payer"), (F.col("Dosage") == F.lit(placeholder)).alias("_ph"), *flags
-    ).agg(F.count(F.lit(1)).alias("_n"))
-    nulls = _null_checks(profile, cols)
-    groups = _row_groups(claims, copy_key)
-    dup = groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("_d")).select(
-        *_audit_rows("duplicate", F.lit(None).cast("string"), F.lit(None).cast("string"), F.col("_d"))
-    )
-    reused = (
-        groups.groupBy("ClaimID")
-        .agg(F.count(F.lit(1)).alias("_versions"))
-        .agg(F.count_if(F.col("_versions") >= 2).alias("_r"))
-        .select(*_audit_rows("reused_id", F.lit("ClaimID"), F.lit(None).cast("string"), F.col("_r")))
+    one = F.lit(1)
+    payer = F.col("Payer")
+    entries = _null_entries(claims.columns) + [
+        _entry("placeholder", "Dosage", F.lit(placeholder), F.when(F.col("Dosage") == F.lit(placeholder), one).otherwise(0)),
+        _entry("value", "Payer", payer, F.when(payer.isNotNull(), one)),
+    ]
+    per_row = _count_entries(claims, entries)
+    # Distinct rows per ClaimID: surplus copies are rows minus versions, summed over claims.
+    per_claim = _row_groups(claims, copy_key).groupBy("ClaimID").agg(
+        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_versions")
     )
-    ph = profile.agg(F.coalesce(F.sum(F.when(F.col("_ph"), F.col("_n"))), F.lit(0)).alias("_p")).select(
-        *_audit_rows("placeholder", F.lit("Dosage"), F.lit(placeholder), F.col("_p"))
+    summary = per_claim.agg(
+        F.coalesce(F.sum(F.col("_rows") - F.col("_versions")), F.lit(0)).alias("_d"),
+        F.count_if(F.col("_versions") >= 2).alias("_r"),
     )
-    payers = _value_check(profile, "value", "Payer", F.col("Payer").isNotNull())
-    return nulls.unionByName(dup).unionByName(reused).unionByName(ph).unionByName(payers)
+    both = summary.select(
+        F.explode(
+            F.array(_entry("duplicate", None, None, F.col("_d")), _entry("reused_id", "ClaimID", None, F.col("_r")))
+        ).alias("e")
+    ).select("e.*")
+    return per_row.unionByName(both)
 
 
 def lab_quality_audit(labs: DataFrame, copy_key: Sequence[str] | None = None) -> DataFrame:
@@ -220,31 +226,16 @@ def lab_quality_audit(labs: DataFrame, copy_key: Sequence[str] | None = None) ->
     value and range.  ``copy_key`` (such as LabTestID, which only exact resent copies
     repeat) narrows the shuffle of the duplicate check.
     """
-    cols = list(labs.columns)
-    flags = [F.col(c).isNull().alias(f"_null_{c}") for c in cols]
+    one = F.lit(1)
+    units = F.col("Units")
     mismatch = (
         F.col("TestResultValue").isNotNull()
         & F.col("AbnormalFlag").isNotNull()
         & (F.col("AbnormalFlag") != expected_flag())
     )
-    profile = labs.groupBy(F.col("TestName"), F.col("Units"), F.coalesce(mismatch, F.lit(False)).alias("_mm"), *flags).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
-    nulls = _null_checks(profile, cols)
-    dup = _duplicate_check(labs, copy_key)
-    names = _value_check(profile, "value", "TestName")
-    units = _value_check(profile, "value", "Units", F.col("Units").isNotNull())
-    mm = profile.agg(F.coalesce(F.sum(F.when(F.col("_mm"), F.col("_n"))), F.lit(0)).alias("_m")).select(
-        *_audit_rows("flag_mismatch", F.lit("AbnormalFlag"), F.lit(None).cast("string"), F.col("_m"))
-    )
-    return nulls.unionByName(dup).unionByName(names).unionByName(units).unionByName(mm)
-
-
-AUDIT_SCHEMA = T.StructType(
-    [
-        T.StructField("check", T.StringType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("n", T.LongType()),
+    entries = _null_entries(labs.columns) + [
+        _entry("value", "TestName", F.col("TestName"), one),
+        _entry("value", "Units", units, F.when(units.isNotNull(), one)),
+        _entry("flag_mismatch", "AbnormalFlag", None, F.coalesce(mismatch, F.lit(False)).cast("long")),
     ]
-)
+    return _count_entries(labs, entries).unionByName(_duplicate_check(labs, copy_key))
