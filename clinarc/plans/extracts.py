@@ -99,26 +99,22 @@ def ingest_extracts(lines: DataFrame, location: str) -> IngestRun:
 
     Each table is partitioned by file_name and written with dynamic partition overwrite,
     so rerunning the job (after a stop, or for a corrected file) replaces a file's rows
-    instead of appending them.  The parsed lines are persisted once and written four
-    times (three typed tables and the quarantine).  The per-file counts are read back
-    from what was written.
+    instead of appending them.  The lines are parsed once, in one pass over every kind
+    of file, persisted, and written four times (three typed tables and the quarantine).
+    The per-file counts are read back from what was written.
     """
     spark = lines.sparkSession
     base = location.rstrip("/")
     tables = {k.name: f"{base}/{k.name}" for k in ex.KINDS}
     quarantine = f"{base}/quarantine"
-    parsed = {k.name: ex.parse_kind(lines, k).persist(StorageLevel.MEMORY_AND_DISK) for k in ex.KINDS}
+    checked = ex.line_checks(lines, keep_fields=True).where(F.col("_data")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for k in ex.KINDS:
-            files.write_partitioned_parquet(ex.kept_rows(parsed[k.name], k), tables[k.name], "file_name")
-        rejected = None
-        for k in ex.KINDS:
-            r = ex.rejected_lines(parsed[k.name])
-            rejected = r if rejected is None else rejected.unionByName(r)
+            files.write_partitioned_parquet(ex.typed_rows(checked, k), tables[k.name], "file_name")
+        rejected = checked.where(~F.col("_ok")).select("file_name", "line_no", "line", "reason")
         files.write_partitioned_parquet(rejected, quarantine, "file_name")
     finally:
-        for df in parsed.values():
-            df.unpersist()
+        checked.unpersist()
 
     loaded = None
     for k in ex.KINDS:

@@ -99,6 +99,16 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def evaluated_once(df: DataFrame) -> DataFrame:
+    """The same rows, produced by a one-element generator.
+
+    Catalyst pushes filters below projections by inlining the projected expressions, so
+    a filter on a parse result would parse every line again.  A generator's output is
+    not inlined: the parse runs once per line and later filters read its result.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def _typed(field: Column, dtype: T.DataType) -> tuple[Column, Column]:
     """(converted value, the field is acceptable) for one field of a declared type."""
     if isinstance(dtype, T.DateType):
@@ -126,14 +136,15 @@ def _parse_all(lines: DataFrame, kind: ExtractKind, tokens: tuple[str, ...]) ->
     for ok in checks:
         values_ok = values_ok & ok
     reason = F.when(~fields_ok, F.lit("field_count")).when(~values_ok, F.lit("bad_value"))
-    return rows.select(
+    parsed = rows.select(
         *typed,
         "file_name",
         "line_no",
         "line",
         reason.alias("reason"),
         is_data.alias("_data"),
-    ).withColumn("_ok", F.col("reason").isNull())
+    )
+    return evaluated_once(parsed).withColumn("_ok", F.col("reason").isNull())
 
 
 def parse_kind(lines: DataFrame, kind: ExtractKind, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
@@ -165,13 +176,51 @@ def scan_bom_csv(lines: DataFrame) -> DataFrame:
     return kept_rows(parse_kind(lines, PATIENTS), PATIENTS)
 
 
+def line_checks(lines: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS, keep_fields: bool = False) -> DataFrame:
+    """Every line of every kind of file with its kind, ``_data`` flag and rejection ``reason``.
+
+    One pass over the lines: the expected field count and the typed checks are chosen
+    by the file's kind, so no kind needs its own scan.  Lines of files of no known kind
+    are left out.  ``keep_fields`` keeps the parsed fields as ``_f`` for :func:`typed_rows`.
+    """
+    rows = lines.withColumn("kind", kind_of(F.col("file_name"))).where(F.col("kind").isNotNull())
+    rows = rows.withColumn("_text", drop_trailing_cr("line")).withColumn("_f", parse_fields("_text", tokens))
+    expected = None
+    values_ok = None
+    for k in KINDS:
+        is_kind = F.col("kind") == F.lit(k.name)
+        ok = F.lit(True)
+        for i, (_, dtype) in enumerate(k.columns):
+            ok = ok & _typed(F.try_element_at(F.col("_f"), F.lit(i + 1)), dtype)[1]
+        expected = F.when(is_kind, F.lit(len(k.columns))) if expected is None else expected.when(is_kind, F.lit(len(k.columns)))
+        values_ok = F.when(is_kind, ok) if values_ok is None else values_ok.when(is_kind, ok)
+    reason = F.when(F.size("_f") != expected, F.lit("field_count")).when(~values_ok, F.lit("bad_value"))
+    checked = rows.select(
+        "file_name",
+        "line_no",
+        "line",
+        "kind",
+        ((F.col("line_no") > 1) & (F.col("_text") != "")).alias("_data"),
+        reason.alias("reason"),
+        *(["_f"] if keep_fields else []),
+    )
+    return evaluated_once(checked).withColumn("_ok", F.col("reason").isNull())
+
+
+def typed_rows(checked: DataFrame, kind: ExtractKind) -> DataFrame:
+    """Typed rows of one kind's kept data lines from :func:`line_checks` output with ``_f``."""
+    typed = []
+    for i, (name, dtype) in enumerate(kind.columns):
+        value, _ = _typed(F.try_element_at(F.col("_f"), F.lit(i + 1)), dtype)
+        typed.append(value.cast(dtype).alias(name))
+    kept = checked.where((F.col("kind") == F.lit(kind.name)) & F.col("_data") & F.col("_ok"))
+    return kept.select(*typed, "file_name", "line_no")
+
+
 def malformed_extract_lines(lines: DataFrame) -> DataFrame:
     """Rejected data lines of every kind of extract file, with the reason."""
-    out = None
-    for k in KINDS:
-        r = rejected_lines(parse_kind(lines, k))
-        out = r if out is None else out.unionByName(r)
-    return out
+    checked = line_checks(lines)
+    return checked.where(F.col("_data") & ~F.col("_ok")).select("file_name", "line_no", "line", "reason")
 
 
 def file_line_counts(lines: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
@@ -179,17 +228,11 @@ def file_line_counts(lines: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) ->
 
     Files holding only a header report zeros.
     """
-    out = None
-    for k in KINDS:
-        parsed = _parse_all(lines, k, tokens)
-        per_file = parsed.groupBy("file_name").agg(
-            F.lit(k.name).alias("kind"),
-            F.count_if(F.col("_data")).cast("long").alias("data_lines"),
-            F.count_if(F.col("_data") & F.col("_ok")).cast("long").alias("loaded_rows"),
-            F.count_if(F.col("_data") & ~F.col("_ok")).cast("long").alias("rejected_rows"),
-        )
-        out = per_file if out is None else out.unionByName(per_file)
-    return out
+    return line_checks(lines, tokens).groupBy("file_name", "kind").agg(
+        F.count_if(F.col("_data")).cast("long").alias("data_lines"),
+        F.count_if(F.col("_data") & F.col("_ok")).cast("long").alias("loaded_rows"),
+        F.count_if(F.col("_data") & ~F.col("_ok")).cast("long").alias("rejected_rows"),
+    )
 
 
 CORRUPT = "_corrupt_line"
@@ -229,9 +272,8 @@ def read_extract_files(
     for ok in checks:
         values_ok = values_ok & ok
     reason = F.when(F.col(CORRUPT).isNotNull(), F.lit("field_count")).when(~values_ok, F.lit("bad_value"))
-    return raw.select(*typed, "file_name", F.col(CORRUPT).alias("line"), reason.alias("reason")).withColumn(
-        "_ok", F.col("reason").isNull()
-    )
+    checked = raw.select(*typed, "file_name", F.col(CORRUPT).alias("line"), reason.alias("reason"))
+    return evaluated_once(checked).withColumn("_ok", F.col("reason").isNull())
 
 
 def scan_extract_files(spark: SparkSession, path: str, kind: ExtractKind) -> DataFrame:
