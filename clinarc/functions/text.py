@@ -34,8 +34,15 @@ def drop_bom(c: Column | str) -> Column:
 
 
 def split_fields(c: Column | str) -> Column:
-    """Raw (still quoted) fields of a comma-separated line, as an array of strings."""
-    return F.regexp_extract_all(_col(c), F.lit(FIELD_PATTERN), 1)
+    """Raw (still quoted) fields of a comma-separated line, as an array of strings.
+
+    Lines without a double quote are split with a plain ``split``; only lines that
+    contain quotes go through the quote-aware regex.
+    """
+    line = _col(c)
+    return F.when(line.contains('"'), F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)).otherwise(
+        F.split(line, ",", -1)
+    )
 
 
 def unquote(field: Column) -> Column:
@@ -49,6 +56,15 @@ def null_if_token(field: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Colum
     return F.when(~field.isin(*tokens), field)
 
 
+def field_value(fields: Column, position: int, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
+    """The unquoted, null-normalised value of field ``position`` (1-based) of split fields.
+
+    Null when the line has fewer fields.  Plain column expressions, so the work is
+    code-generated (a ``transform`` lambda over the array would be interpreted).
+    """
+    return null_if_token(unquote(F.try_element_at(fields, F.lit(position))), tokens)
+
+
 def parse_fields(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
     """Split, unquote and null-normalise a line into an array of nullable strings."""
     return F.transform(split_fields(c), lambda f: null_if_token(unquote(f), tokens))

@@ -99,47 +99,31 @@ def ingest_extracts(lines: DataFrame, location: str) -> IngestRun:
 
     Each table is partitioned by file_name and written with dynamic partition overwrite,
     so rerunning the job (after a stop, or for a corrected file) replaces a file's rows
-    instead of appending them.  The lines are parsed once, in one pass over every kind
-    of file, persisted, and written four times (three typed tables and the quarantine).
-    The per-file counts are read back from what was written.
+    instead of appending them.  Each kind of file is parsed once (its lines are a
+    disjoint slice of the line table, selected by a pushed-down name prefix), persisted,
+    and written to its typed table and to the quarantine.  The per-file counts come from
+    the same parse rules.
     """
     spark = lines.sparkSession
     base = location.rstrip("/")
     tables = {k.name: f"{base}/{k.name}" for k in ex.KINDS}
     quarantine = f"{base}/quarantine"
-    checked = ex.line_checks(lines, keep_fields=True).where(F.col("_data")).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = {k.name: ex.parse_kind(lines, k).persist(StorageLevel.MEMORY_AND_DISK) for k in ex.KINDS}
     try:
         for k in ex.KINDS:
-            files.write_partitioned_parquet(ex.typed_rows(checked, k), tables[k.name], "file_name")
-        rejected = checked.where(~F.col("_ok")).select("file_name", "line_no", "line", "reason")
+            files.write_partitioned_parquet(ex.kept_rows(parsed[k.name], k), tables[k.name], "file_name")
+        rejected = None
+        for k in ex.KINDS:
+            r = ex.rejected_lines(parsed[k.name])
+            rejected = r if rejected is None else rejected.unionByName(r)
         files.write_partitioned_parquet(rejected, quarantine, "file_name")
     finally:
-        checked.unpersist()
+        for df in parsed.values():
+            df.unpersist()
 
-    loaded = None
-    for k in ex.KINDS:
-        part = spark.read.parquet(tables[k.name]).select("file_name", F.lit(k.name).alias("kind"), F.lit(True).alias("_ok"))
-        loaded = part if loaded is None else loaded.unionByName(part)
-    bad = spark.read.parquet(quarantine).select(
-        "file_name", ex.kind_of(F.col("file_name")).alias("kind"), F.lit(False).alias("_ok")
-    )
-    counts = (
-        loaded.unionByName(bad)
-        .groupBy("file_name", "kind")
-        .agg(
-            F.count(F.lit(1)).cast("long").alias("data_lines"),
-            F.count_if(F.col("_ok")).cast("long").alias("loaded_rows"),
-            F.count_if(~F.col("_ok")).cast("long").alias("rejected_rows"),
-        )
-    )
-    # Files with a header only have no rows in any table; report them with zeros.
-    every_file = lines.select("file_name").distinct().select("file_name", ex.kind_of(F.col("file_name")).alias("kind"))
-    every_file = every_file.where(F.col("kind").isNotNull())
-    counts = every_file.join(counts, ["file_name", "kind"], "left").select(
-        "file_name",
-        "kind",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("data_lines", "loaded_rows", "rejected_rows")],
-    )
+    # The tables hold exactly what the parse kept or rejected, so the per-file counts come
+    # from one more pass of the same parse rather than from listing every written partition.
+    counts = ex.file_line_counts(lines).select("file_name", "kind", "data_lines", "loaded_rows", "rejected_rows")
     return IngestRun(location=base, tables=tables, quarantine=quarantine, counts=counts)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinarc.functions.text import drop_bom, drop_trailing_cr, null_if_token, parse_fields, split_fields
+from clinarc.functions.text import drop_bom, drop_trailing_cr, field_value, null_if_token, split_fields
 from clinarc.schemas import MEASURE, MONEY, NULL_TOKENS, PATIENT_COLUMNS
 
 # A plain decimal with at most two fraction digits.
@@ -124,11 +124,11 @@ def _parse_all(lines: DataFrame, kind: ExtractKind, tokens: tuple[str, ...]) ->
     """Every line of one kind of file, parsed, with ``_data`` marking non-empty data lines."""
     rows = lines.where(F.col("file_name").startswith(kind.prefix)).withColumn("_text", drop_trailing_cr("line"))
     is_data = (F.col("line_no") > 1) & (F.col("_text") != "")
-    rows = rows.withColumn("_f", parse_fields("_text", tokens))
+    rows = evaluated_once(rows.withColumn("_f", split_fields("_text")))
     fields_ok = F.size("_f") == F.lit(len(kind.columns))
     typed, checks = [], []
     for i, (name, dtype) in enumerate(kind.columns):
-        raw = F.try_element_at(F.col("_f"), F.lit(i + 1))
+        raw = field_value(F.col("_f"), i + 1, tokens)
         value, ok = _typed(raw, dtype)
         typed.append(value.cast(dtype).alias(name))
         checks.append(ok)
@@ -176,22 +176,22 @@ def scan_bom_csv(lines: DataFrame) -> DataFrame:
     return kept_rows(parse_kind(lines, PATIENTS), PATIENTS)
 
 
-def line_checks(lines: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS, keep_fields: bool = False) -> DataFrame:
+def line_checks(lines: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Every line of every kind of file with its kind, ``_data`` flag and rejection ``reason``.
 
     One pass over the lines: the expected field count and the typed checks are chosen
     by the file's kind, so no kind needs its own scan.  Lines of files of no known kind
-    are left out.  ``keep_fields`` keeps the parsed fields as ``_f`` for :func:`typed_rows`.
+    are left out.
     """
     rows = lines.withColumn("kind", kind_of(F.col("file_name"))).where(F.col("kind").isNotNull())
-    rows = rows.withColumn("_text", drop_trailing_cr("line")).withColumn("_f", parse_fields("_text", tokens))
+    rows = evaluated_once(rows.withColumn("_text", drop_trailing_cr("line")).withColumn("_f", split_fields("_text")))
     expected = None
     values_ok = None
     for k in KINDS:
         is_kind = F.col("kind") == F.lit(k.name)
         ok = F.lit(True)
         for i, (_, dtype) in enumerate(k.columns):
-            ok = ok & _typed(F.try_element_at(F.col("_f"), F.lit(i + 1)), dtype)[1]
+            ok = ok & _typed(field_value(F.col("_f"), i + 1, tokens), dtype)[1]
         expected = F.when(is_kind, F.lit(len(k.columns))) if expected is None else expected.when(is_kind, F.lit(len(k.columns)))
         values_ok = F.when(is_kind, ok) if values_ok is None else values_ok.when(is_kind, ok)
     reason = F.when(F.size("_f") != expected, F.lit("field_count")).when(~values_ok, F.lit("bad_value"))
@@ -202,21 +202,10 @@ def line_checks(lines: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS, keep_fi
         "kind",
         ((F.col("line_no") > 1) & (F.col("_text") != "")).alias("_data"),
         reason.alias("reason"),
-        *(["_f"] if keep_fields else []),
     )
     return evaluated_once(checked).withColumn("_ok", F.col("reason").isNull())
 
 
-def typed_rows(checked: DataFrame, kind: ExtractKind) -> DataFrame:
-    """Typed rows of one kind's kept data lines from :func:`line_checks` output with ``_f``."""
-    typed = []
-    for i, (name, dtype) in enumerate(kind.columns):
-        value, _ = _typed(F.try_element_at(F.col("_f"), F.lit(i + 1)), dtype)
-        typed.append(value.cast(dtype).alias(name))
-    kept = checked.where((F.col("kind") == F.lit(kind.name)) & F.col("_data") & F.col("_ok"))
-    return kept.select(*typed, "file_name", "line_no")
-
-
 def malformed_extract_lines(lines: DataFrame) -> DataFrame:
     """Rejected data lines of every kind of extract file, with the reason."""
     checked = line_checks(lines)
