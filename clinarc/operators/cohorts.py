@@ -6,10 +6,11 @@ PatientID text and neither deduplicate keys nor keep orphans: a patient with k r
 and m facts yields k x m rows.
 
 Neither side is forced to broadcast, because the patient table grows with the data.
-Spark picks a sort-merge join and adaptive execution splits the partitions of hot
-PatientIDs (one patient may hold a large share of all facts).  Where the output is
-distinct, the distinct runs on each side before the join so the fan-out never
-materialises.
+Joins to lab results, where one patient may hold a large share of all rows, salt the
+hot PatientIDs (:func:`clinarc.operators.expand.salted_join`) so their rows are joined
+by many tasks; other joins rely on adaptive execution to split skewed partitions.
+Where the output is distinct, the distinct runs on each side before the join so the
+fan-out never materialises.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinarc.operators.expand import salted_join
 from clinarc.schemas import BIRTH_CUTOFF, COHORT_CONDITION, COHORT_GENDER, UNKNOWN
 
 
@@ -53,7 +55,7 @@ def patient_lab_history(patients: DataFrame, labs: DataFrame, ordered: bool = Fa
     """Every (patient record, lab result) pair with the same PatientID."""
     p = patients.select("PatientID", "Gender", "DateOfBirth")
     lab = labs.select("PatientID", "TestName", "TestResultValue", "Units", "AbnormalFlag")
-    out = p.join(lab, "PatientID", "inner").select(
+    out = salted_join(lab, p, "PatientID").select(
         "PatientID", "Gender", "DateOfBirth", "TestName", "TestResultValue", "Units", "AbnormalFlag"
     )
     return out.orderBy("PatientID", "TestName") if ordered else out
@@ -88,7 +90,7 @@ def high_risk_patient_profiles(high_risk: DataFrame, patients: DataFrame) -> Dat
     """Attach patient demographics to high-risk results (one row per matching record)."""
     p = patients.select("PatientID", "Gender", "DateOfBirth", "PrimaryCondition")
     r = high_risk.select("PatientID", "TestResultValue", "CollectionDate")
-    return p.join(r, "PatientID", "inner").select(
+    return salted_join(r, p, "PatientID").select(
         "PatientID", "Gender", "DateOfBirth", "PrimaryCondition", "TestResultValue", "CollectionDate"
     )
 

@@ -14,6 +14,9 @@ individual rows.
   without a single-partition window: distinct rows are range-partitioned and sorted,
   each partition's row total is turned into an offset, and positions are the offset
   plus a running count within the partition.
+* :func:`salted_join` joins on a key that may be hot: keys holding at least a fixed
+  share of the rows (so at most 1/share keys, a proven bound for a broadcast) are
+  spread over salt buckets, and only their partner rows are replicated.
 """
 
 from __future__ import annotations
@@ -91,3 +94,48 @@ def assign_positions(
     first = running.join(F.broadcast(offsets), "_pid").withColumn("_first", F.col("_off") + F.col("_cum") - F.col("_n") + 1)
     expanded = explode_counts(first, "_n", index_col="_i", block_rows=block_rows)
     return expanded.select(*cols, (F.col("_first") + F.col("_i")).cast("long").alias(position_col))
+
+
+def hot_keys(df: DataFrame, key: str, min_share: float = 0.001) -> DataFrame:
+    """Keys holding at least ``min_share`` of the rows of ``df`` (never more than 1/min_share keys).
+
+    One aggregation of the key column (map-side partial counts); the row total is the sum
+    of those counts, taken as a scalar subquery.  The result is small by construction,
+    so it may be broadcast.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows").alias("_total")).scalar()
+    return counts.where(F.col(key).isNotNull() & (F.col("_rows") >= total * F.lit(min_share))).select(key)
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    how: str = "inner",
+    min_share: float = 0.001,
+    salts: int = 64,
+) -> DataFrame:
+    """Equi-join on ``key`` that spreads the rows of hot keys over ``salts`` tasks.
+
+    Rows of ``big`` whose key is hot get a random salt in [0, salts); the ``small`` rows
+    of hot keys are replicated once per salt, all other rows use salt 0.  A key holding a
+    third of ``big`` is then joined by ``salts`` tasks instead of one, and only the hot
+    keys' rows of ``small`` are copied.  ``how`` may be "inner" or "left" (``big`` on
+    the left).
+    """
+    hot = F.broadcast(hot_keys(big, key, min_share).withColumn("_hot", F.lit(True)))
+    big_salted = (
+        big.join(hot, key, "left")
+        .withColumn("_salt", F.when(F.col("_hot"), F.floor(F.rand(17) * salts).cast("int")).otherwise(F.lit(0)))
+        .drop("_hot")
+    )
+    small_salted = (
+        small.join(hot, key, "left")
+        .withColumn(
+            "_salt",
+            F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+        )
+        .drop("_hot")
+    )
+    return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")

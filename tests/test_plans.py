@@ -73,4 +73,8 @@ def test_large_sides_are_not_forced_to_broadcast(spark, small_root, capsys):
         text = plan_text(warehouse.patient_lab_history(spark, small_root), capsys)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert "BroadcastHashJoin" not in text and "SortMergeJoin" in text
+    # The sides are shuffled into a sort-merge join; the only broadcasts are lookups of
+    # the bounded hot-key set (left outer joins that build on it).
+    assert "SortMergeJoin Inner" in text
+    broadcast_joins = [line.strip() for line in text.splitlines() if "BroadcastHashJoin" in line and "+-" in line]
+    assert broadcast_joins and all("BroadcastHashJoin LeftOuter BuildRight" in line for line in broadcast_joins)

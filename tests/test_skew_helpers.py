@@ -64,3 +64,19 @@ def test_positions_do_not_depend_on_partitioning(spark):
 def test_positions_of_empty_input(spark):
     df = spark.createDataFrame([], "a string")
     assert assign_positions(df, [F.col("a")]).count() == 0
+
+
+def test_salted_join_equals_plain_join(spark):
+    from clinarc.operators.expand import hot_keys, salted_join
+
+    # One hot key holding most of the big side, a key missing on the small side, a null key.
+    big = spark.createDataFrame(
+        [("hot", i) for i in range(300)] + [("cold", 1), ("cold", 2), ("orphan", 3), (None, 4)], "k string, v int"
+    )
+    small = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("cold", "c"), ("lonely", "d")], "k string, s string")
+    assert [r["k"] for r in hot_keys(big, "k", 0.1).collect()] == ["hot"]
+    for how in ("inner", "left"):
+        got = Counter(tuple(r) for r in salted_join(big, small, "k", how, min_share=0.1, salts=8).select("k", "v", "s").collect())
+        want = Counter(tuple(r) for r in big.join(small, "k", how).select("k", "v", "s").collect())
+        assert got == want
+    assert salted_join(big, small, "k", min_share=0.1, salts=8).where("k = 'hot'").count() == 600
