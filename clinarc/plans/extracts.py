@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,6 +88,7 @@ class IngestRun:
     """Where an ingest run wrote its tables, and the per-file counts it reports."""
 
     location: str
+    staged: str
     tables: dict[str, str]
     quarantine: str
     counts: DataFrame
@@ -97,34 +97,30 @@ class IngestRun:
 def ingest_extracts(lines: DataFrame, location: str) -> IngestRun:
     """Load every extract file into its typed table and quarantine the rejected lines.
 
-    Each table is partitioned by file_name and written with dynamic partition overwrite,
-    so rerunning the job (after a stop, or for a corrected file) replaces a file's rows
-    instead of appending them.  Each kind of file is parsed once (its lines are a
-    disjoint slice of the line table, selected by a pushed-down name prefix), persisted,
-    and written to its typed table and to the quarantine.  The per-file counts come from
-    the same parse rules.
+    Every line of the run (header included) is parsed once and written to a staging
+    table partitioned by file_name with dynamic partition overwrite: a file delivered
+    again, corrected or not, replaces its own partition and leaves the other files
+    alone, and the commit protocol publishes a partition only when the job succeeds, so
+    a stopped run is simply run again.  The three typed tables and the quarantine are
+    then rebuilt from the staging table, so they never keep rows of a file's earlier
+    delivery.  The per-file counts come from the same parse rules.
     """
     spark = lines.sparkSession
     base = location.rstrip("/")
+    staged = f"{base}/lines"
     tables = {k.name: f"{base}/{k.name}" for k in ex.KINDS}
     quarantine = f"{base}/quarantine"
-    parsed = {k.name: ex.parse_kind(lines, k).persist(StorageLevel.MEMORY_AND_DISK) for k in ex.KINDS}
-    try:
-        for k in ex.KINDS:
-            files.write_partitioned_parquet(ex.kept_rows(parsed[k.name], k), tables[k.name], "file_name")
-        rejected = None
-        for k in ex.KINDS:
-            r = ex.rejected_lines(parsed[k.name])
-            rejected = r if rejected is None else rejected.unionByName(r)
-        files.write_partitioned_parquet(rejected, quarantine, "file_name")
-    finally:
-        for df in parsed.values():
-            df.unpersist()
-
-    # The tables hold exactly what the parse kept or rejected, so the per-file counts come
-    # from one more pass of the same parse rather than from listing every written partition.
+
+    files.write_partitioned_parquet(ex.staged_lines(lines), staged, "file_name")
+    loaded = spark.read.parquet(staged).where(F.col("_data"))
+    for k in ex.KINDS:
+        kept = loaded.where((F.col("kind") == F.lit(k.name)) & F.col("_ok"))
+        kept.select(*k.column_names, "file_name", "line_no").write.mode("overwrite").parquet(tables[k.name])
+    rejected = loaded.where(~F.col("_ok")).select("file_name", "line_no", "line", "reason")
+    rejected.write.mode("overwrite").parquet(quarantine)
+
     counts = ex.file_line_counts(lines).select("file_name", "kind", "data_lines", "loaded_rows", "rejected_rows")
-    return IngestRun(location=base, tables=tables, quarantine=quarantine, counts=counts)
+    return IngestRun(location=base, staged=staged, tables=tables, quarantine=quarantine, counts=counts)
 
 
 def extract_ingest(spark: SparkSession, root: str) -> DataFrame:

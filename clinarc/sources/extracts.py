@@ -141,12 +141,27 @@ def _parse_all(lines: DataFrame, kind: ExtractKind, tokens: tuple[str, ...]) ->
         "file_name",
         "line_no",
         "line",
+        F.lit(kind.name).alias("kind"),
         reason.alias("reason"),
         is_data.alias("_data"),
     )
     return evaluated_once(parsed).withColumn("_ok", F.col("reason").isNull())
 
 
+def staged_lines(lines: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
+    """Every line of every known kind of file, header and empty lines included, parsed.
+
+    One wide row per line: the typed columns of all kinds (those of other kinds null),
+    ``file_name``, ``line_no``, the line as stored, ``kind``, ``_data`` (a non-empty data
+    line), ``reason`` and ``_ok``.  Every file contributes at least its header row.
+    """
+    out = None
+    for k in KINDS:
+        part = _parse_all(lines, k, tokens)
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
 def parse_kind(lines: DataFrame, kind: ExtractKind, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
     """Parse the data lines of one kind of file.
 
