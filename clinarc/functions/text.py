@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from clinarc.schemas import NULL_TOKENS
 
 # One field per match: a quoted field (possibly unterminated) or a run of non-commas,
-# each introduced by the start of the line or a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*(?:"|$)|[^,]*)'
+# each introduced by the start of the line or a comma.  The quoted part is written as
+# runs of non-quotes separated by doubled quotes, so long fields match without
+# backtracking.
+FIELD_PATTERN = r'(?:^|,)("[^"]*(?:""[^"]*)*(?:"|$)|[^,]*)'
 
 
 def _col(c: Column | str) -> Column:
