@@ -127,16 +127,25 @@ def _null_entries(columns: Iterable[str]) -> list[Column]:
     return [_entry("null", c, None, F.col(c).isNull().cast("long")) for c in columns]
 
 
-def _count_entries(df: DataFrame, entries: list[Column]) -> DataFrame:
+def _count_entries(df: DataFrame, entries: list[Column], always: list[Column] | None = None) -> DataFrame:
     """Explode every row into its check entries and add them up per (check, column_name, value).
 
     Entries whose count is null do not apply to the row.  The partial aggregation runs in
-    the same stage as the scan, so each task ships only a handful of rows.
+    the same stage as the scan, so each task ships only a handful of rows.  ``always``
+    lists entries (with count 0) that are reported even when no row produces them, such
+    as the null count of every column of an empty table.
     """
     exploded = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where(F.col("n").isNotNull())
+    if always:
+        zeros = df.sparkSession.range(1).select(F.explode(F.array(*always)).alias("e")).select("e.*")
+        exploded = exploded.unionByName(zeros)
     return exploded.groupBy("check", "column_name", "value").agg(F.sum("n").cast("long").alias("n"))
 
 
+def _zero_null_entries(columns: Iterable[str]) -> list[Column]:
+    return [_entry("null", c, None, F.lit(0)) for c in columns]
+
+
 def _duplicate_check(df: DataFrame, copy_key: Sequence[str] | None = None) -> DataFrame:
     dups = _row_groups(df, copy_key).agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("_d"))
     return dups.select(*_audit_rows("duplicate", F.lit(None).cast("string"), F.lit(None).cast("string"), F.col("_d")))
@@ -157,7 +166,7 @@ def audit_report(raw: DataFrame, allowed: Sequence[str] = ALLOWED_GENDERS) -> Da
         _entry("out_of_domain", "Gender", gender, F.when(_outside("Gender", allowed), one)),
         _entry("date_format", "AdmissionDate", date_class("AdmissionDate"), one),
     ]
-    return _count_entries(raw, entries).unionByName(_duplicate_check(raw))
+    return _count_entries(raw, entries, _zero_null_entries(PATIENT_COLUMNS)).unionByName(_duplicate_check(raw))
 
 
 def cleaning_report(raw: DataFrame, profile_steps, columns: Sequence[str] = PATIENT_COLUMNS) -> DataFrame:
@@ -201,7 +210,8 @@ def claims_quality_audit(
         _entry("placeholder", "Dosage", F.lit(placeholder), F.when(F.col("Dosage") == F.lit(placeholder), one).otherwise(0)),
         _entry("value", "Payer", payer, F.when(payer.isNotNull(), one)),
     ]
-    per_row = _count_entries(claims, entries)
+    always = _zero_null_entries(claims.columns) + [_entry("placeholder", "Dosage", F.lit(placeholder), F.lit(0))]
+    per_row = _count_entries(claims, entries, always)
     # Distinct rows per ClaimID: surplus copies are rows minus versions, summed over claims.
     per_claim = _row_groups(claims, copy_key).groupBy("ClaimID").agg(
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_versions")
@@ -238,4 +248,5 @@ def lab_quality_audit(labs: DataFrame, copy_key: Sequence[str] | None = None) ->
         _entry("value", "Units", units, F.when(units.isNotNull(), one)),
         _entry("flag_mismatch", "AbnormalFlag", None, F.coalesce(mismatch, F.lit(False)).cast("long")),
     ]
-    return _count_entries(labs, entries).unionByName(_duplicate_check(labs, copy_key))
+    always = _zero_null_entries(labs.columns) + [_entry("flag_mismatch", "AbnormalFlag", None, F.lit(0))]
+    return _count_entries(labs, entries, always).unionByName(_duplicate_check(labs, copy_key))

@@ -234,3 +234,15 @@ def test_late_claims_deadline(spark):
     ]
     late = claims.late_claims(spark.createDataFrame(rows, CLAIM_SCHEMA)).collect()
     assert [(r["ClaimID"], r["lag_days"]) for r in late] == [("RX2", 30)]
+
+
+def test_audits_of_empty_tables_report_zero_counts(spark):
+    empty_patients = patients_df(spark, [])
+    report = {(r["check"], r["column_name"]): r["n"] for r in audit.audit_report(empty_patients).collect()}
+    assert all(report[("null", c)] == 0 for c in PATIENT_SCHEMA.fieldNames())
+    assert report[("duplicate", None)] == 0
+    claims_report = {(r["check"], r["column_name"]): r["n"] for r in audit.claims_quality_audit(claims_df(spark, [])).collect()}
+    assert claims_report[("placeholder", "Dosage")] == 0 and claims_report[("reused_id", "ClaimID")] == 0
+    assert claims_report[("null", "SubmittedAt")] == 0 and claims_report[("duplicate", None)] == 0
+    lab_report = {(r["check"], r["column_name"]): r["n"] for r in audit.lab_quality_audit(labs_df(spark, [])).collect()}
+    assert lab_report[("flag_mismatch", "AbnormalFlag")] == 0 and lab_report[("null", "ResultedAt")] == 0
