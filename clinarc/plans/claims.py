@@ -29,7 +29,7 @@ def high_paid_count(spark: SparkSession, root: str) -> DataFrame:
     return ops.high_paid_count(_claims(spark, root))
 
 
-HIGH_PAID_COUNT_SQL = "SELECT CAST(count_if(PaidAmount > 250.00) AS BIGINT) AS high_paid_count FROM pharmacy_claims"
+HIGH_PAID_COUNT_SQL = "SELECT CAST(count(*) FILTER (WHERE PaidAmount > 250.00) AS BIGINT) AS high_paid_count FROM pharmacy_claims"
 
 
 def high_paid_claims(spark: SparkSession, root: str) -> DataFrame:
@@ -138,12 +138,12 @@ def claims_quality_audit(spark: SparkSession, root: str) -> DataFrame:
 _ALL_CLAIM_COLS = ", ".join(CLAIM_COLUMNS)
 CLAIMS_QUALITY_AUDIT_SQL = (
     " UNION ALL ".join(
-        f"SELECT 'null' AS \"check\", '{c}' AS column_name, CAST(NULL AS VARCHAR) AS value, CAST(count_if({c} IS NULL) AS BIGINT) AS n FROM pharmacy_claims"
+        f"SELECT 'null' AS \"check\", '{c}' AS column_name, CAST(NULL AS VARCHAR) AS value, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS n FROM pharmacy_claims"
         for c in CLAIM_COLUMNS
     )
     + f" UNION ALL SELECT 'duplicate', NULL, NULL, CAST((SELECT count(*) FROM pharmacy_claims) - (SELECT count(*) FROM (SELECT DISTINCT {_ALL_CLAIM_COLS} FROM pharmacy_claims)) AS BIGINT)"
     + f" UNION ALL SELECT 'reused_id', 'ClaimID', NULL, CAST(count(*) AS BIGINT) FROM (SELECT ClaimID FROM (SELECT DISTINCT {_ALL_CLAIM_COLS} FROM pharmacy_claims) d GROUP BY ClaimID HAVING count(*) >= 2) r"
-    + " UNION ALL SELECT 'placeholder', 'Dosage', '?', CAST(count_if(Dosage = '?') AS BIGINT) FROM pharmacy_claims"
+    + " UNION ALL SELECT 'placeholder', 'Dosage', '?', CAST(count(*) FILTER (WHERE Dosage = '?') AS BIGINT) FROM pharmacy_claims"
     + " UNION ALL SELECT 'value', 'Payer', Payer, CAST(count(*) AS BIGINT) FROM pharmacy_claims WHERE Payer IS NOT NULL GROUP BY Payer"
 )
 
@@ -155,7 +155,7 @@ def clinic_totals(spark: SparkSession, root: str) -> DataFrame:
 
 CLINIC_TOTALS_SQL = (
     "SELECT ClinicID, CAST(count(*) AS BIGINT) AS n_claims, CAST(count(DISTINCT PatientID) AS BIGINT) AS n_patients, "
-    "CAST(coalesce(sum(PaidAmount), 0) AS DECIMAL(22,2)) AS total_paid, CAST(count_if(PaidAmount = 0) AS BIGINT) AS denied_claims "
+    "CAST(coalesce(sum(PaidAmount), 0) AS DECIMAL(22,2)) AS total_paid, CAST(count(*) FILTER (WHERE PaidAmount = 0) AS BIGINT) AS denied_claims "
     "FROM pharmacy_claims GROUP BY ClinicID"
 )
 

@@ -111,8 +111,9 @@ def ingest_extracts(lines: DataFrame, location: str) -> IngestRun:
     tables = {k.name: f"{base}/{k.name}" for k in ex.KINDS}
     quarantine = f"{base}/quarantine"
 
-    files.write_partitioned_parquet(ex.staged_lines(lines), staged, "file_name")
-    loaded = spark.read.parquet(staged).where(F.col("_data"))
+    staging = ex.staged_lines(lines)
+    files.write_partitioned_parquet(staging, staged, "file_name")
+    loaded = spark.read.schema(staging.schema).parquet(staged).where(F.col("_data"))
     for k in ex.KINDS:
         kept = loaded.where((F.col("kind") == F.lit(k.name)) & F.col("_ok"))
         kept.select(*k.column_names, "file_name", "line_no").write.mode("overwrite").parquet(tables[k.name])
@@ -133,8 +134,8 @@ def _file_counts_sql() -> str:
     for k in ex.KINDS:
         parts.append(
             f"SELECT a.file_name, '{k.name}' AS kind, CAST(count(p.line_no) AS BIGINT) AS data_lines, "
-            "CAST(count_if(p.line_no IS NOT NULL AND p.reason IS NULL) AS BIGINT) AS loaded_rows, "
-            "CAST(count_if(p.reason IS NOT NULL) AS BIGINT) AS rejected_rows "
+            "CAST(count(*) FILTER (WHERE p.line_no IS NOT NULL AND p.reason IS NULL) AS BIGINT) AS loaded_rows, "
+            "CAST(count(*) FILTER (WHERE p.reason IS NOT NULL) AS BIGINT) AS rejected_rows "
             f"FROM (SELECT DISTINCT file_name FROM extract_lines WHERE starts_with(file_name, '{k.prefix}')) a "
             f"LEFT JOIN ({_parsed_lines_sql(k)}) p ON a.file_name = p.file_name GROUP BY a.file_name"
         )

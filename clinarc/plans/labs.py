@@ -125,7 +125,7 @@ def lab_stats_by_test(spark: SparkSession, root: str) -> DataFrame:
 LAB_STATS_BY_TEST_SQL = (
     "SELECT TestName, CAST(count(TestResultValue) AS BIGINT) AS n_results, CAST(count(DISTINCT PatientID) AS BIGINT) AS n_patients, "
     f"max(TestResultValue) AS max_value, {half_even_mean_sql('TestResultValue')} AS avg_value, "
-    "CAST(count_if(AbnormalFlag = 'High') AS BIGINT) AS n_high FROM lab_results GROUP BY TestName"
+    "CAST(count(*) FILTER (WHERE AbnormalFlag = 'High') AS BIGINT) AS n_high FROM lab_results GROUP BY TestName"
 )
 
 
@@ -137,7 +137,7 @@ def lab_quality_audit(spark: SparkSession, root: str) -> DataFrame:
 _ALL_LAB_COLS = ", ".join(LAB_COLUMNS)
 LAB_QUALITY_AUDIT_SQL = (
     " UNION ALL ".join(
-        f"SELECT 'null' AS \"check\", '{c}' AS column_name, CAST(NULL AS VARCHAR) AS value, CAST(count_if({c} IS NULL) AS BIGINT) AS n FROM lab_results"
+        f"SELECT 'null' AS \"check\", '{c}' AS column_name, CAST(NULL AS VARCHAR) AS value, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS n FROM lab_results"
         for c in LAB_COLUMNS
     )
     + f" UNION ALL SELECT 'duplicate', NULL, NULL, CAST((SELECT count(*) FROM lab_results) - (SELECT count(*) FROM (SELECT DISTINCT {_ALL_LAB_COLS} FROM lab_results)) AS BIGINT)"

@@ -41,7 +41,7 @@ def null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 NULL_PROFILE_SQL = "UNPIVOT (SELECT " + ", ".join(
-    f"CAST(count_if({c} IS NULL) AS BIGINT) AS {c}" for c in PATIENT_COLUMNS
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS {c}" for c in PATIENT_COLUMNS
 ) + f" FROM patient_records) ON {_COLS} INTO NAME column_name VALUE null_count"
 
 
@@ -51,7 +51,7 @@ def null_total(spark: SparkSession, root: str) -> DataFrame:
 
 
 NULL_TOTAL_SQL = "SELECT CAST(" + " + ".join(
-    f"count_if({c} IS NULL)" for c in PATIENT_COLUMNS
+    f"count(*) FILTER (WHERE {c} IS NULL)" for c in PATIENT_COLUMNS
 ) + " AS BIGINT) AS null_cells FROM patient_records"
 
 
@@ -125,7 +125,7 @@ def iso_date_check(spark: SparkSession, root: str) -> DataFrame:
 
 ISO_DATE_CHECK_SQL = (
     "SELECT coalesce(bool_and(regexp_full_match(AdmissionDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')), true) AS all_iso, "
-    f"CAST(count_if(AdmissionDate IS NULL) AS BIGINT) AS null_count FROM ({q.EXPORT_CLEANED_SQL}) c"
+    f"CAST(count(*) FILTER (WHERE AdmissionDate IS NULL) AS BIGINT) AS null_count FROM ({q.EXPORT_CLEANED_SQL}) c"
 )
 
 
@@ -141,8 +141,8 @@ def cleaning_report(spark: SparkSession, root: str) -> DataFrame:
 CLEANING_REPORT_SQL = (
     "SELECT CAST(b.n AS BIGINT) AS rows_before, CAST(a.n AS BIGINT) AS rows_after, CAST(b.n - a.n AS BIGINT) AS rows_removed, "
     "CAST(b.f AS BIGINT) AS cells_filled, CAST(a.m AS BIGINT) AS nulls_after FROM "
-    "(SELECT count(*) AS n, count_if(DateOfBirth IS NULL) + count_if(ZipCode IS NULL) AS f FROM patient_records) b, "
-    "(SELECT count(*) AS n, " + " + ".join(f"count_if({c} IS NULL)" for c in PATIENT_COLUMNS)
+    "(SELECT count(*) AS n, count(*) FILTER (WHERE DateOfBirth IS NULL) + count(*) FILTER (WHERE ZipCode IS NULL) AS f FROM patient_records) b, "
+    "(SELECT count(*) AS n, " + " + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in PATIENT_COLUMNS)
     + f" AS m FROM ({q.EXPORT_CLEANED_SQL}) c) a"
 )
 
@@ -154,7 +154,7 @@ def audit_report(spark: SparkSession, root: str) -> DataFrame:
 
 AUDIT_REPORT_SQL = (
     " UNION ALL ".join(
-        f"SELECT 'null' AS \"check\", '{c}' AS column_name, CAST(NULL AS VARCHAR) AS value, CAST(count_if({c} IS NULL) AS BIGINT) AS n FROM patient_records"
+        f"SELECT 'null' AS \"check\", '{c}' AS column_name, CAST(NULL AS VARCHAR) AS value, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS n FROM patient_records"
         for c in PATIENT_COLUMNS
     )
     + f" UNION ALL SELECT 'duplicate', NULL, NULL, CAST((SELECT count(*) FROM patient_records) - (SELECT count(*) FROM (SELECT DISTINCT {_COLS} FROM patient_records)) AS BIGINT)"

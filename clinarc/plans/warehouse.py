@@ -186,7 +186,7 @@ def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
 
 KPI_SUMMARY_SQL = (
     "SELECT c.high_paid_count, t.Payer AS top_payer, t.total_paid AS top_payer_total, l.ldl_max, l.ldl_avg, l.ldl_high_risk_patients FROM "
-    "(SELECT CAST(count_if(PaidAmount > 250.00) AS BIGINT) AS high_paid_count FROM pharmacy_claims) c "
+    "(SELECT CAST(count(*) FILTER (WHERE PaidAmount > 250.00) AS BIGINT) AS high_paid_count FROM pharmacy_claims) c "
     "LEFT JOIN (SELECT Payer, CAST(coalesce(sum(PaidAmount), 0) AS DECIMAL(22,2)) AS total_paid FROM pharmacy_claims WHERE Payer IS NOT NULL "
     "GROUP BY Payer ORDER BY total_paid DESC, Payer LIMIT 1) t ON true, "
     f"(SELECT max(TestResultValue) AS ldl_max, {half_even_mean_sql('TestResultValue')} AS ldl_avg, "

@@ -50,6 +50,34 @@ def mid_root() -> str:
     return os.path.join(_data_dir(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def empty_root() -> str:
+    """A folder of the four tables with their schemas and no rows."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    money = pa.decimal128(12, 2)
+    schemas = {
+        "patient_records": [(c, pa.string()) for c in ("PatientID", "DateOfBirth", "Gender", "ZipCode", "PrimaryCondition", "AdmissionDate")],
+        "pharmacy_claims": [
+            ("ClaimID", pa.string()), ("PatientID", pa.string()), ("Medication", pa.string()), ("Dosage", pa.string()),
+            ("FillDate", pa.date32()), ("Payer", pa.string()), ("ClinicID", pa.string()), ("ChargeAmount", money),
+            ("PaidAmount", money), ("SubmittedAt", pa.timestamp("us")),
+        ],
+        "lab_results": [
+            ("PatientID", pa.string()), ("LabTestID", pa.string()), ("CollectionDate", pa.date32()), ("TestName", pa.string()),
+            ("TestResultValue", money), ("Units", pa.string()), ("ReferenceRangeLow", money), ("ReferenceRangeHigh", money),
+            ("AbnormalFlag", pa.string()), ("ResultedAt", pa.timestamp("us")),
+        ],
+        "extract_lines": [("file_name", pa.string()), ("line_no", pa.int64()), ("line", pa.string())],
+    }
+    root = tempfile.mkdtemp(prefix="clinarc-empty-")
+    for name, fields in schemas.items():
+        schema = pa.schema(fields)
+        pq.write_table(schema.empty_table(), os.path.join(root, f"{name}.parquet"))
+    return root
+
+
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="clinarc-test-")

@@ -27,7 +27,7 @@ def _pairs():
 
 
 @pytest.mark.parametrize("fn,sql", _pairs())
-@pytest.mark.parametrize("which", ["small_root", "odd_root"])
+@pytest.mark.parametrize("which", ["small_root", "odd_root", "empty_root"])
 def test_matches_reference_sql(spark, request, which, fn, sql):
     root = request.getfixturevalue(which)
     con = duck(root)
