@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from clinarc.schemas import NULL_TOKENS
 
-# One field per match: a quoted field (possibly unterminated) or a run of non-commas,
-# each introduced by the start of the line or a comma.  The quoted part is written as
+# One field per match, applied to the line with a comma put in front of it: the comma
+# that introduces the field, then a quoted field (possibly unterminated) or a run of
+# non-commas.  Every field consumes exactly one separator, so an empty first field
+# cannot swallow the comma before a quoted second one.  The quoted part is written as
 # runs of non-quotes separated by doubled quotes, so long fields match without
 # backtracking.
-FIELD_PATTERN = r'(?:^|,)("[^"]*(?:""[^"]*)*(?:"|$)|[^,]*)'
+FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*(?:"|$)|[^,]*)'
 
 
 def _col(c: Column | str) -> Column:
@@ -42,9 +44,8 @@ def split_fields(c: Column | str) -> Column:
     contain quotes go through the quote-aware regex.
     """
     line = _col(c)
-    return F.when(line.contains('"'), F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)).otherwise(
-        F.split(line, ",", -1)
-    )
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ",", -1))
 
 
 def unquote(field: Column) -> Column:

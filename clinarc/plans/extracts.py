@@ -29,7 +29,7 @@ def _parsed_lines_sql(kind: ex.ExtractKind) -> str:
     unquoted = "CASE WHEN starts_with(x, '\"') THEN replace(regexp_replace(x, '^\"|\"$', '', 'g'), '\"\"', '\"') ELSE x END"
     tokens = ", ".join("'" + t + "'" for t in NULL_TOKENS)
     fields = (
-        f"list_transform(regexp_extract_all(t, '{FIELD_PATTERN}', 1), lambda x: CASE WHEN ({unquoted}) IN ({tokens}) THEN NULL ELSE ({unquoted}) END)"
+        f"list_transform(regexp_extract_all(',' || t, '{FIELD_PATTERN}', 1), lambda x: CASE WHEN ({unquoted}) IN ({tokens}) THEN NULL ELSE ({unquoted}) END)"
     )
     typed, checks = [], []
     for i, (name, dtype) in enumerate(kind.columns, start=1):

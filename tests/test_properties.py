@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from clinarc.operators import audit, clean
@@ -71,3 +71,31 @@ def test_profiles_do_not_depend_on_partitioning(spark, rows):
     # Deduplication runs before repair, so the warehouse profile keeps as many rows as
     # deduplication alone.
     assert clean_patients_warehouse(df).count() == clean.drop_duplicate_rows(clean.fill_constant(df)).count()
+
+
+FIELD = st.text(alphabet=st.sampled_from(list('ab ,"\t;x1')), max_size=8)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(records=st.lists(st.lists(FIELD, min_size=1, max_size=6), min_size=1, max_size=25))
+@example(records=[["", ",,"], ["", ","], ['"', ""], ["a", "", '""x']])
+def test_field_splitting_round_trips_csv_writer_output(spark, records):
+    import csv
+    import io
+
+    from pyspark.sql import functions as F
+
+    from clinarc.functions import text
+
+    lines = []
+    for fields in records:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        lines.append(buf.getvalue())
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    raw = df.select("i", text.split_fields("line").alias("f"))
+    width = max(len(r) for r in records)
+    values = raw.select("i", F.size("f").alias("n"), *[text.field_value(F.col("f"), p, ()).alias(f"v{p}") for p in range(1, width + 1)])
+    got = {r["i"]: [r[f"v{p}"] for p in range(1, r["n"] + 1)] for r in values.collect()}
+    for i, fields in enumerate(records):
+        assert got[i] == fields
