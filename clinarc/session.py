@@ -29,19 +29,43 @@ ADAPTIVE_SETTINGS = {
 }
 
 
+# Sizing for large inputs (tens of terabytes on hundreds of executors): scan splits and
+# post-shuffle partitions of about 256 MB, a high initial shuffle partition count that
+# adaptive execution coalesces from measured sizes, and skew splitting for partitions
+# several times larger than the median.
+CLUSTER_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "clinarc",
     shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
     extra: dict[str, str] | None = None,
+    cluster: bool = False,
 ) -> SparkSession:
-    """Create (or reuse) a session with adaptive execution and the web UI off."""
+    """Create (or reuse) a session with adaptive execution and the web UI off.
+
+    ``cluster`` adds :data:`CLUSTER_SETTINGS` for large inputs; ``shuffle_partitions``
+    and ``extra`` override any of them.
+    """
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
     for key, value in ADAPTIVE_SETTINGS.items():
         builder = builder.config(key, value)
+    if cluster:
+        for key, value in CLUSTER_SETTINGS.items():
+            builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
