@@ -33,9 +33,10 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def claims_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the claims into a claims table; the table ends up holding every input row."""
-    out, ckpt = _folders(spark, "claims_stream_ingest")
-    run_until_idle(jobs.start_claims_ingest(claims_stream(spark, arriving(root, "pharmacy_claims")), out, ckpt))
-    return jobs.read_appended(spark, out, CLAIM_SCHEMA)
+    location, ckpt = _folders(spark, "claims_stream_ingest")
+    arriving_claims = claims_stream(spark, arriving(root, "pharmacy_claims"), max_files_per_trigger=1000)
+    run_until_idle(jobs.start_claims_ingest(arriving_claims, location, ckpt))
+    return jobs.read_ingested_claims(spark, location)
 
 
 CLAIMS_STREAM_INGEST_SQL = "SELECT * FROM pharmacy_claims"

@@ -32,9 +32,67 @@ from clinarc.streaming.sinks import (
 
 # --- append-only outputs ------------------------------------------------------------
 
-def start_claims_ingest(claims: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append every arriving claim row, unchanged, to the claims table at ``output``."""
-    return start_file_sink(claims, output, checkpoint, trigger)
+def _same_columns(found: T.StructType, expected: T.StructType) -> bool:
+    """Same column names in the same order with the same types (nullability aside)."""
+    return [(f.name, f.dataType) for f in found.fields] == [(f.name, f.dataType) for f in expected.fields]
+
+
+REJECTED_FILE_SCHEMA = T.StructType(
+    [T.StructField("file", T.StringType()), T.StructField("found_schema", T.StringType())]
+)
+
+
+def schema_checked_writer(table: str, rejected: str, schema: T.StructType):
+    """``foreachBatch`` function over arriving file paths: load files that have ``schema``, list the others.
+
+    The micro-batch holds the paths of the files that arrived (at most the files per
+    trigger).  Each file's own schema is compared with the declared one, so a file with a
+    missing, extra, renamed or retyped column is rejected whole instead of being read as
+    nulls or failing the stream; the accepted files are read with the declared schema by
+    the cluster.  Both outputs are written to the batch's own folder, so a replayed
+    batch rewrites exactly the same rows.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        good, bad = [], []
+        for row in batch.distinct().collect():
+            found = spark.read.parquet(row["path"]).schema
+            (good if _same_columns(found, schema) else bad).append((row["path"], found.simpleString()))
+        if good:
+            rows = spark.read.schema(schema).parquet(*[p for p, _ in good])
+            rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        if bad:
+            spark.createDataFrame(bad, REJECTED_FILE_SCHEMA).write.mode("overwrite").parquet(f"{rejected}/batch_id={batch_id}")
+
+    return write
+
+
+def start_claims_ingest(claims: DataFrame, location: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append every arriving claim file with the claims schema, unchanged, to the claims table.
+
+    The stream only carries the paths of arriving files (no data column is decoded, so a
+    retyped file cannot fail it); rows land in ``location/table``, and files whose schema
+    differs are listed in ``location/rejected_files`` with none of their rows loaded.
+    """
+    writer = schema_checked_writer(f"{location}/table", f"{location}/rejected_files", CLAIM_SCHEMA)
+    paths = claims.select(F.col("_metadata.file_path").alias("path"))
+    return (
+        paths.writeStream.foreachBatch(writer)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def read_ingested_claims(spark: SparkSession, location: str) -> DataFrame:
+    """The claims table of :func:`start_claims_ingest`."""
+    return read_batch_log(spark, f"{location}/table", CLAIM_SCHEMA).drop("batch_id")
+
+
+def read_rejected_files(spark: SparkSession, location: str) -> DataFrame:
+    """Files :func:`start_claims_ingest` rejected, with the schema they had."""
+    return read_batch_log(spark, f"{location}/rejected_files", REJECTED_FILE_SCHEMA).drop("batch_id")
 
 
 def start_lab_results_ingest(labs: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

@@ -8,6 +8,7 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from clinarc.operators import claims as claim_ops
 from clinarc.plans.profiles import clean_patients_warehouse
@@ -86,7 +87,22 @@ def _all_claims(spark):
 def test_claims_ingest_keeps_every_row_once(spark, landing, scratch):
     out, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "c")
     _run(jobs.start_claims_ingest, spark, landing, out, ckpt, claims_stream, CLAIM_FILES)
-    assert _rows(jobs.read_appended(spark, out, CLAIM_SCHEMA)) == _rows(_all_claims(spark))
+    assert _rows(jobs.read_ingested_claims(spark, out)) == _rows(_all_claims(spark))
+    assert jobs.read_rejected_files(spark, out).count() == 0
+
+
+def test_claims_ingest_rejects_files_with_another_schema(spark, landing, scratch):
+    out, ckpt = os.path.join(scratch, "t"), os.path.join(scratch, "c")
+    _land(spark, landing, "f0", CLAIM_FILES[0], CLAIM_SCHEMA)
+    # A made-up file that lacks SubmittedAt, and one whose PaidAmount is text.
+    narrow = spark.createDataFrame(CLAIM_FILES[1], CLAIM_SCHEMA).drop("SubmittedAt")
+    narrow.coalesce(1).write.parquet(os.path.join(landing, "f1"))
+    retyped = spark.createDataFrame(CLAIM_FILES[2], CLAIM_SCHEMA).withColumn("PaidAmount", F.col("PaidAmount").cast("string"))
+    retyped.coalesce(1).write.parquet(os.path.join(landing, "f2"))
+    run_until_idle(jobs.start_claims_ingest(claims_stream(spark, _glob(landing), 1), out, ckpt))
+    assert _rows(jobs.read_ingested_claims(spark, out)) == _rows(spark.createDataFrame(CLAIM_FILES[0], CLAIM_SCHEMA))
+    rejected = [r["file"] for r in jobs.read_rejected_files(spark, out).collect()]
+    assert len(rejected) == 2 and all("/f1/" in p or "/f2/" in p for p in rejected)
 
 
 def test_claims_dedup_drops_copies_across_batches(spark, landing, scratch):
