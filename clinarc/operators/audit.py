@@ -122,24 +122,59 @@ def _entry(check: str, column: str | None, value: Column | None, n: Column) -> C
     )
 
 
-def _null_entries(columns: Iterable[str]) -> list[Column]:
-    """One 'null' entry per column: 1 when the column is null, else 0 (so zeros are reported)."""
-    return [_entry("null", c, None, F.col(c).isNull().cast("long")) for c in columns]
+NULL_MASK = "_null_mask"
 
 
-def _count_entries(df: DataFrame, entries: list[Column], always: list[Column] | None = None) -> DataFrame:
+def _null_mask_entry(columns: Sequence[str]) -> Column:
+    """One entry per row holding a bitmask of its null columns (bit i for column i).
+
+    The 'null' rows per column are derived from the mask counts after the aggregation,
+    so each row adds one entry instead of one per column.
+    """
+    mask = F.lit(0).cast("long")
+    for i, c in enumerate(columns):
+        mask = mask + F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("long")
+    return _entry(NULL_MASK, None, mask, F.lit(1))
+
+
+def _expand_null_masks(counted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn aggregated null-mask entries into one 'null' entry per column; keep the rest."""
+    mask = F.col("value").cast("long")
+    per_column = F.array(
+        *[
+            _entry("null", c, None, F.when(mask.bitwiseAND(F.lit(1 << i)) != 0, F.col("n")).otherwise(F.lit(0)))
+            for i, c in enumerate(columns)
+        ]
+    )
+    row = F.struct(F.col("check"), F.col("column_name"), F.col("value"), F.col("n"))
+    entries = F.when(F.col("check") == F.lit(NULL_MASK), per_column).otherwise(F.array(row))
+    return counted.select(F.explode(entries).alias("e")).select("e.*")
+
+
+def _count_entries(
+    df: DataFrame,
+    entries: list[Column],
+    null_columns: Sequence[str] = (),
+    always: list[Column] | None = None,
+) -> DataFrame:
     """Explode every row into its check entries and add them up per (check, column_name, value).
 
-    Entries whose count is null do not apply to the row.  The partial aggregation runs in
-    the same stage as the scan, so each task ships only a handful of rows.  ``always``
-    lists entries (with count 0) that are reported even when no row produces them, such
-    as the null count of every column of an empty table.
+    Entries whose count is null do not apply to the row.  Nulls of ``null_columns`` are
+    one bitmask entry per row, expanded into per-column counts on the aggregated rows.
+    The partial aggregation runs in the same stage as the scan, so each task ships only
+    a handful of rows.  ``always`` lists entries (with count 0) that are reported even
+    when no row produces them; every column of ``null_columns`` gets a 'null' row.
     """
-    exploded = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where(F.col("n").isNotNull())
-    if always:
-        zeros = df.sparkSession.range(1).select(F.explode(F.array(*always)).alias("e")).select("e.*")
-        exploded = exploded.unionByName(zeros)
-    return exploded.groupBy("check", "column_name", "value").agg(F.sum("n").cast("long").alias("n"))
+    keys = ("check", "column_name", "value")
+    row_entries = list(entries) + ([_null_mask_entry(null_columns)] if null_columns else [])
+    exploded = df.select(F.explode(F.array(*row_entries)).alias("e")).select("e.*").where(F.col("n").isNotNull())
+    counted = exploded.groupBy(*keys).agg(F.sum("n").cast("long").alias("n"))
+    expanded = _expand_null_masks(counted, null_columns) if null_columns else counted
+    zero_entries = _zero_null_entries(null_columns) + list(always or [])
+    if zero_entries:
+        zeros = df.sparkSession.range(1).select(F.explode(F.array(*zero_entries)).alias("e")).select("e.*")
+        expanded = expanded.unionByName(zeros)
+    return expanded.groupBy(*keys).agg(F.sum("n").cast("long").alias("n"))
 
 
 def _zero_null_entries(columns: Iterable[str]) -> list[Column]:
@@ -161,12 +196,12 @@ def audit_report(raw: DataFrame, allowed: Sequence[str] = ALLOWED_GENDERS) -> Da
     """
     one = F.lit(1)
     gender = F.col("Gender")
-    entries = _null_entries(PATIENT_COLUMNS) + [
+    entries = [
         _entry("value", "Gender", gender, F.when(gender.isNotNull(), one)),
         _entry("out_of_domain", "Gender", gender, F.when(_outside("Gender", allowed), one)),
         _entry("date_format", "AdmissionDate", date_class("AdmissionDate"), one),
     ]
-    return _count_entries(raw, entries, _zero_null_entries(PATIENT_COLUMNS)).unionByName(_duplicate_check(raw))
+    return _count_entries(raw, entries, PATIENT_COLUMNS).unionByName(_duplicate_check(raw))
 
 
 def cleaning_report(raw: DataFrame, profile_steps, columns: Sequence[str] = PATIENT_COLUMNS) -> DataFrame:
@@ -206,12 +241,12 @@ def claims_quality_audit(
     """
     one = F.lit(1)
     payer = F.col("Payer")
-    entries = _null_entries(claims.columns) + [
+    entries = [
         _entry("placeholder", "Dosage", F.lit(placeholder), F.when(F.col("Dosage") == F.lit(placeholder), one).otherwise(0)),
         _entry("value", "Payer", payer, F.when(payer.isNotNull(), one)),
     ]
-    always = _zero_null_entries(claims.columns) + [_entry("placeholder", "Dosage", F.lit(placeholder), F.lit(0))]
-    per_row = _count_entries(claims, entries, always)
+    always = [_entry("placeholder", "Dosage", F.lit(placeholder), F.lit(0))]
+    per_row = _count_entries(claims, entries, claims.columns, always)
     # Distinct rows per ClaimID: surplus copies are rows minus versions, summed over claims.
     per_claim = _row_groups(claims, copy_key).groupBy("ClaimID").agg(
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_versions")
@@ -243,10 +278,10 @@ def lab_quality_audit(labs: DataFrame, copy_key: Sequence[str] | None = None) ->
         & F.col("AbnormalFlag").isNotNull()
         & (F.col("AbnormalFlag") != expected_flag())
     )
-    entries = _null_entries(labs.columns) + [
+    entries = [
         _entry("value", "TestName", F.col("TestName"), one),
         _entry("value", "Units", units, F.when(units.isNotNull(), one)),
         _entry("flag_mismatch", "AbnormalFlag", None, F.coalesce(mismatch, F.lit(False)).cast("long")),
     ]
-    always = _zero_null_entries(labs.columns) + [_entry("flag_mismatch", "AbnormalFlag", None, F.lit(0))]
-    return _count_entries(labs, entries, always).unionByName(_duplicate_check(labs, copy_key))
+    always = [_entry("flag_mismatch", "AbnormalFlag", None, F.lit(0))]
+    return _count_entries(labs, entries, labs.columns, always).unionByName(_duplicate_check(labs, copy_key))
