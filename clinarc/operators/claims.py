@@ -152,3 +152,15 @@ def payer_spelling_groups(claims: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("Payer")).alias("spellings"),
         F.sum("_n").cast("long").alias("n_claims"),
     )
+
+
+def medication_monthly_totals(claims: DataFrame) -> DataFrame:
+    """Per medication and fill month: claim rows, distinct patients and exact total paid.
+
+    ``fill_month`` is the first day of the month of FillDate.
+    """
+    return claims.groupBy("Medication", F.trunc("FillDate", "month").alias("fill_month")).agg(
+        F.count(F.lit(1)).cast("long").alias("n_claims"),
+        F.count_distinct("PatientID").cast("long").alias("n_patients"),
+        _exact_total().alias("total_paid"),
+    )

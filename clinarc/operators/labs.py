@@ -124,3 +124,15 @@ def lab_stats_by_test(labs: DataFrame) -> DataFrame:
         mean_half_even("TestResultValue").alias("avg_value"),
         F.count_if(F.col("AbnormalFlag") == F.lit("High")).cast("long").alias("n_high"),
     )
+
+
+def flag_agreement_by_test(labs: DataFrame) -> DataFrame:
+    """Per exact TestName, reported flag and expected flag: the number of valued results.
+
+    Rows where the two flags differ are the results a recomputation would change;
+    results without a value are left out, a missing reported flag is its own group.
+    """
+    valued = labs.where(F.col("TestResultValue").isNotNull())
+    return valued.groupBy("TestName", "AbnormalFlag", expected_flag().alias("expected_flag")).agg(
+        F.count(F.lit(1)).cast("long").alias("n_results")
+    )

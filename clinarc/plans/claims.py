@@ -170,3 +170,15 @@ PAYER_SPELLING_GROUPS_SQL = (
     "list_sort(list(DISTINCT Payer)) AS spellings, CAST(count(*) AS BIGINT) AS n_claims "
     "FROM pharmacy_claims WHERE Payer IS NOT NULL GROUP BY 1"
 )
+
+
+def medication_monthly_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Claims, patients and total paid per medication and fill month."""
+    return ops.medication_monthly_totals(_claims(spark, root))
+
+
+MEDICATION_MONTHLY_TOTALS_SQL = (
+    "SELECT Medication, CAST(date_trunc('month', FillDate) AS DATE) AS fill_month, CAST(count(*) AS BIGINT) AS n_claims, "
+    "CAST(count(DISTINCT PatientID) AS BIGINT) AS n_patients, CAST(coalesce(sum(PaidAmount), 0) AS DECIMAL(22,2)) AS total_paid "
+    "FROM pharmacy_claims GROUP BY 1, 2"
+)

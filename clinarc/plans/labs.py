@@ -145,3 +145,14 @@ LAB_QUALITY_AUDIT_SQL = (
     + " UNION ALL SELECT 'value', 'Units', Units, CAST(count(*) AS BIGINT) FROM lab_results WHERE Units IS NOT NULL GROUP BY Units"
     + f" UNION ALL SELECT 'flag_mismatch', 'AbnormalFlag', NULL, CAST(count(*) AS BIGINT) FROM ({FLAG_RANGE_MISMATCHES_SQL}) m"
 )
+
+
+def flag_agreement_by_test(spark: SparkSession, root: str) -> DataFrame:
+    """Reported against expected flags per test, counted over valued results."""
+    return ops.flag_agreement_by_test(lab_results(spark, root))
+
+
+FLAG_AGREEMENT_BY_TEST_SQL = (
+    f"SELECT TestName, AbnormalFlag, {EXPECTED_FLAG_SQL} AS expected_flag, CAST(count(*) AS BIGINT) AS n_results "
+    "FROM lab_results WHERE TestResultValue IS NOT NULL GROUP BY 1, 2, 3"
+)
