@@ -80,3 +80,28 @@ def test_salted_join_equals_plain_join(spark):
         want = Counter(tuple(r) for r in big.join(small, "k", how).select("k", "v", "s").collect())
         assert got == want
     assert salted_join(big, small, "k", min_share=0.1, salts=8).where("k = 'hot'").count() == 600
+
+
+def test_hot_patient_of_the_lab_table_is_salted(spark, mid_root):
+    from pyspark.sql import functions as F
+
+    from clinarc.operators.expand import hot_keys, salted_join
+    from clinarc.sources.tables import lab_results, patient_records
+
+    labs = lab_results(spark, mid_root).select("PatientID", "LabTestID")
+    counts = labs.groupBy("PatientID").count().orderBy(F.col("count").desc()).limit(1).collect()[0]
+    hot = {r["PatientID"] for r in hot_keys(labs, "PatientID", 0.01).collect()}
+    assert counts["PatientID"] in hot and len(hot) <= 100
+    patients = patient_records(spark, mid_root).select("PatientID").distinct()
+    joined = salted_join(labs, patients, "PatientID", salts=8).withColumn("p", F.spark_partition_id())
+    hot_rows = joined.where(F.col("PatientID") == counts["PatientID"])
+    # At this size Spark would broadcast the patients and merge the small shuffle
+    # partitions again; turn both off to see the shuffled join a large table gets.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert hot_rows.count() == counts["count"]
+        assert hot_rows.select("p").distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
