@@ -103,7 +103,7 @@ def ingest_extracts(lines: DataFrame, location: str) -> IngestRun:
     alone, and the commit protocol publishes a partition only when the job succeeds, so
     a stopped run is simply run again.  The three typed tables and the quarantine are
     then rebuilt from the staging table, so they never keep rows of a file's earlier
-    delivery.  The per-file counts come from the same parse rules.
+    delivery.  The per-file counts of the run's files are read from the staging table.
     """
     spark = lines.sparkSession
     base = location.rstrip("/")
@@ -120,7 +120,15 @@ def ingest_extracts(lines: DataFrame, location: str) -> IngestRun:
     rejected = loaded.where(~F.col("_ok")).select("file_name", "line_no", "line", "reason")
     rejected.write.mode("overwrite").parquet(quarantine)
 
-    counts = ex.file_line_counts(lines).select("file_name", "kind", "data_lines", "loaded_rows", "rejected_rows")
+    # Per-file counts of this run's files, from the staging table's kind and outcome
+    # columns; the semi-join on the partition column lets Spark prune other files.
+    run_files = lines.select("file_name").distinct()
+    staged_rows = spark.read.schema(staging.schema).parquet(staged).join(run_files, "file_name", "left_semi")
+    counts = staged_rows.groupBy("file_name", "kind").agg(
+        F.count_if(F.col("_data")).cast("long").alias("data_lines"),
+        F.count_if(F.col("_data") & F.col("_ok")).cast("long").alias("loaded_rows"),
+        F.count_if(F.col("_data") & ~F.col("_ok")).cast("long").alias("rejected_rows"),
+    )
     return IngestRun(location=base, staged=staged, tables=tables, quarantine=quarantine, counts=counts)
 
 
