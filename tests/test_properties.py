@@ -99,3 +99,46 @@ def test_field_splitting_round_trips_csv_writer_output(spark, records):
     got = {r["i"]: [r[f"v{p}"] for p in range(1, r["n"] + 1)] for r in values.collect()}
     for i, fields in enumerate(records):
         assert got[i] == fields
+
+
+def _python_date_rules(text):
+    """Brute-force statement of the date repair rules with Python's calendar and float parsing."""
+    import datetime as dt
+    import re
+
+    if text is None:
+        return None
+    s = text.strip(" \t\r\n")
+    for pattern, order in ((r"([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})", "dmy"), (r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})", "ymd")):
+        m = re.fullmatch(pattern, s)
+        if m:
+            a, b, c = (int(x) for x in m.groups())
+            day, month, year = (a, b, c) if order == "dmy" else (c, b, a)
+            try:
+                return dt.date(year, month, day)
+            except ValueError:
+                pass
+    if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?", s):
+        n = float(s)
+        if -693594 < n < 2958466:
+            return dt.date(1899, 12, 30) + dt.timedelta(days=int(n))
+    return None
+
+
+DATEISH = st.one_of(
+    st.from_regex(r"[ \t]{0,2}[0-9]{1,4}[-./][0-9]{1,3}[-./][0-9]{1,5}[ \t]{0,2}", fullmatch=True),
+    st.from_regex(r"[+-]?[0-9]{1,8}(\.[0-9]{0,3})?([eE][+-]?[0-9]{1,3})?", fullmatch=True),
+    st.text(alphabet=st.sampled_from(list("0123456789-.eE+ x")), max_size=12),
+    st.none(),
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values=st.lists(DATEISH, min_size=1, max_size=60))
+def test_date_repair_matches_python_rules(spark, values):
+    from clinarc.functions import dates
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = {r["i"]: r["d"] for r in df.select("i", dates.parse_mixed_date("v").alias("d")).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == _python_date_rules(v), v
