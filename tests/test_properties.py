@@ -142,3 +142,33 @@ def test_date_repair_matches_python_rules(spark, values):
     got = {r["i"]: r["d"] for r in df.select("i", dates.parse_mixed_date("v").alias("d")).collect()}
     for i, v in enumerate(values):
         assert got[i] == _python_date_rules(v), v
+
+
+AMOUNT = st.one_of(
+    st.none(),
+    st.decimals(min_value=-99999, max_value=99999, places=2, allow_nan=False, allow_infinity=False),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(groups=st.lists(st.lists(AMOUNT, min_size=1, max_size=7), min_size=1, max_size=12))
+def test_half_even_mean_matches_decimal_arithmetic(spark, groups):
+    import decimal
+
+    from pyspark.sql import functions as F
+
+    from clinarc.functions.numeric import mean_half_even
+
+    rows = [(g, v) for g, values in enumerate(groups) for v in values]
+    df = spark.createDataFrame(rows, "g int, v decimal(12,2)")
+    got = {r["g"]: r["m"] for r in df.groupBy("g").agg(mean_half_even(F.col("v")).alias("m")).collect()}
+    for g, values in enumerate(groups):
+        present = [v for v in values if v is not None]
+        if not present:
+            assert got[g] is None
+            continue
+        with decimal.localcontext() as ctx:
+            ctx.prec = 50
+            exact = sum(present, decimal.Decimal(0)) / decimal.Decimal(len(present))
+            want = float(exact.quantize(decimal.Decimal("0.01"), rounding=decimal.ROUND_HALF_EVEN))
+        assert got[g] == want, (values, got[g], want)
