@@ -8,6 +8,8 @@ import os
 from collections import Counter
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clinarc.operators import claims as claim_ops
@@ -199,3 +201,40 @@ def test_patient_stream_cleaning_matches_batch_profile(spark, landing, scratch):
     want = _rows(clean_patients_warehouse(spark.createDataFrame([r for f in PATIENT_FILES for r in f], PATIENT_SCHEMA)))
     assert got == want
     assert sum(got.values()) == 2
+
+
+_VERSION = st.tuples(
+    st.sampled_from(["RX1", "RX2", "RX3", "RX4"]),
+    st.integers(min_value=0, max_value=90),  # submission day offset, unique per claim below
+    st.sampled_from(["Private", "Medicare", None]),
+    st.integers(min_value=0, max_value=20),  # fill day offset
+    st.one_of(st.none(), st.integers(min_value=0, max_value=50000)),
+)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(versions=st.lists(_VERSION, min_size=1, max_size=14), files=st.integers(min_value=1, max_value=4), seed=st.integers(0, 1000))
+def test_weekly_totals_match_batch_for_random_arrivals(spark, tmp_path_factory, versions, files, seed):
+    import random
+
+    # Made-up claim versions; a claim's versions differ in submission time, copies repeat one.
+    seen, rows = set(), []
+    for cid, sub, payer, fill, cents in versions:
+        key = (cid, sub)
+        if key in seen:
+            continue
+        seen.add(key)
+        fill_date = dt.date(2024, 6, 1) + dt.timedelta(days=fill)
+        paid = None if cents is None else D(cents) / 100
+        rows.append(_claim(cid, "PT1", payer, fill_date, paid, dt.datetime(2024, 6, 1) + dt.timedelta(days=sub)))
+    rows += rows[: len(rows) // 3]
+    random.Random(seed).shuffle(rows)
+    folder = str(tmp_path_factory.mktemp("arrivals"))
+    chunks = [rows[i::files] for i in range(files)]
+    for i, chunk in enumerate(c for c in chunks if c):
+        _land(spark, folder, f"f{i}", chunk, CLAIM_SCHEMA)
+    out, ckpt = str(tmp_path_factory.mktemp("weekly")), str(tmp_path_factory.mktemp("ckpt"))
+    run_until_idle(jobs.start_weekly_payer_totals(claims_stream(spark, _glob(folder), 1), out, ckpt))
+    got = _rows(jobs.read_weekly_payer_totals(spark, out))
+    want = _rows(claim_ops.weekly_payer_totals(claim_ops.current_claim_versions(spark.createDataFrame(rows, CLAIM_SCHEMA))))
+    assert got == want
