@@ -19,16 +19,19 @@ PLAN_MODULES = (patients, claims, labs, warehouse, extracts, streams)
 
 
 def available_jobs() -> dict:
-    """Report functions of the plan modules: public functions taking (spark, root)."""
+    """Report functions of the plan modules: public functions of (spark, root) returning a DataFrame."""
     jobs = {}
     for module in PLAN_MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"] and all(
-                p.default is not inspect.Parameter.empty for p in inspect.signature(fn).parameters.values() if p.name not in ("spark", "root")
-            ):
+            signature = inspect.signature(fn)
+            params = list(signature.parameters)
+            returns_frame = signature.return_annotation in ("DataFrame", "pyspark.sql.DataFrame")
+            optional_rest = all(
+                p.default is not inspect.Parameter.empty for p in signature.parameters.values() if p.name not in ("spark", "root")
+            )
+            if params[:2] == ["spark", "root"] and returns_frame and optional_rest:
                 jobs[name] = fn
     return jobs
 

@@ -12,6 +12,7 @@ def test_lists_the_reports():
     jobs = available_jobs()
     assert {"audit_report", "patient_lab_history", "kpi_summary", "claims_latest_upsert"} <= set(jobs)
     assert "warehouse_patients" in jobs and "_raw" not in jobs
+    assert "claims_and_labs_indicators" not in jobs
 
 
 def test_writes_a_report(spark, small_root, scratch):
