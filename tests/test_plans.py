@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from clinarc.plans import claims, labs, patients, warehouse
+from clinarc.plans import claims, extracts, labs, patients, warehouse
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -78,3 +78,10 @@ def test_large_sides_are_not_forced_to_broadcast(spark, small_root, capsys):
     assert "SortMergeJoin Inner" in text
     broadcast_joins = [line.strip() for line in text.splitlines() if "BroadcastHashJoin" in line and "+-" in line]
     assert broadcast_joins and all("BroadcastHashJoin LeftOuter BuildRight" in line for line in broadcast_joins)
+
+
+@pytest.mark.parametrize("job", [extracts.scan_delimited, extracts.malformed_extract_lines, extracts.scan_bom_csv], ids=lambda f: f.__name__)
+def test_each_line_is_tokenized_once(spark, small_root, capsys, job):
+    # Filters on the parse result must not inline (and so repeat) the tokenizer.
+    text = plan_text(job(spark, small_root), capsys)
+    assert text.count("regexp_extract_all(") == 1
