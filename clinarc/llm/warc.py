@@ -225,8 +225,10 @@ def read_archives(spark: SparkSession, root: str) -> DataFrame:
 
     files = spark.read.parquet(f"{root}/index_files").select("name").repartition("name")
     found = files.mapInArrow(captures, "archive string, offset long, length long")
-    # Stretches of 8 MB of one archive are read together, so a large archive feeds many tasks.
-    found = found.repartition("archive", F.expr(f"offset div {8 << 20}")).sortWithinPartitions("archive", "offset")
+    # Stretches of 8 MB of one archive are read together.  The number of tasks is stated, as
+    # these rows are tiny beside the records they name and would be merged into few tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    found = found.repartition(tasks, "archive", F.expr(f"offset div {8 << 20}")).sortWithinPartitions("archive", "offset")
     return found.mapInArrow(lambda batches: _records(batches, root), RECORD)
 
 
