@@ -21,8 +21,8 @@ from clinarc.llm.quality_rules import MEASURES, measure_text
 from clinarc.llm.wordhash import text_blocks
 
 #: Documents used for training at most: with a label, and without one.
-LABELLED_DOCS = 5_000
-UNLABELLED_DOCS = 3_000
+LABELLED_DOCS = 4_000
+UNLABELLED_DOCS = 2_000
 
 TRIGRAM_BITS = 14
 CATEGORY_SLOTS = 64
@@ -58,19 +58,19 @@ def content_sums(text: pa.Array, weights: np.ndarray) -> np.ndarray:
 
 
 def _content_rows(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Trigram shares of each text as (row, trigram, share) triples."""
+    """Trigram shares of each text, in per cent, as (row, trigram, share) triples."""
     rows, grams, shares = [], [], []
     for first, data, bounds in text_blocks(text):
         for i in range(len(bounds) - 1):
             own = data[bounds[i] : bounds[i + 1]]
             if len(own) >= 3:
                 found, counts = np.unique(_trigrams(own), return_counts=True)
-                rows.append(np.full(len(found), first + i))
-                grams.append(found)
-                shares.append(counts / counts.sum())
+                rows.append(np.full(len(found), first + i, np.int32))
+                grams.append(found.astype(np.int32))
+                shares.append((100 * counts / counts.sum()).astype(np.float32))
     if not rows:
-        return np.zeros(0, int), np.zeros(0, int), np.zeros(0)
-    return np.concatenate(rows), np.concatenate(grams).astype(int), np.concatenate(shares)
+        return np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32)
+    return np.concatenate(rows), np.concatenate(grams), np.concatenate(shares)
 
 
 def _slots(values: list, salt: int) -> np.ndarray:
@@ -134,7 +134,6 @@ def co_train(text: pa.Array, metadata: np.ndarray, labels: np.ndarray, rounds: i
     """
     count, size = len(labels), 1 << TRIGRAM_BITS
     rows, grams, shares = _content_rows(text)
-    shares = shares * 100
     known = labels >= 0
     held = known & (np.cumsum(known) % 5 == 0)
     views = {"content": np.where(known & ~held, labels, -1.0), "metadata": np.where(known & ~held, labels, -1.0)}
@@ -147,8 +146,8 @@ def co_train(text: pa.Array, metadata: np.ndarray, labels: np.ndarray, rounds: i
             good = max(1e-9, float((own[use] == 1).mean())) if use.any() else 1.0
             weight = np.where(use, np.where(own == 1, 1.0, np.clip(good / max(1e-9, 1 - good), 1, 3)), 0.0)
             if view == "content":
-                score = lambda w: np.bincount(rows, shares * w[grams], count)
-                back = lambda error: np.bincount(grams, shares * error[rows], size)
+                score = lambda w: np.bincount(rows, shares * w.astype(np.float32)[grams], count)
+                back = lambda error: np.bincount(grams, shares * error.astype(np.float32)[rows], size)
                 fitted[view] = _fit(score, back, size, own.clip(0), weight, 60, 0.05, 1e-5)
             else:
                 score, back = (lambda w: metadata @ w), (lambda error: metadata.T @ error)
