@@ -12,6 +12,9 @@ on a watermark that would drop late rows.
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +26,9 @@ from clinarc.operators import labs as lab_ops
 from clinarc.plans.profiles import clean_patients_warehouse
 from clinarc.schemas import CLAIM_SCHEMA, LATE_CLAIM_DAYS, TOTAL
 from clinarc.streaming.sinks import (
+    entry_path,
     latest_per_key,
+    query_id,
     read_batch_log,
     start_batch_log,
     start_file_sink,
@@ -42,6 +47,11 @@ REJECTED_FILE_SCHEMA = T.StructType(
 )
 
 
+def readable_path(uri: str) -> str:
+    """A file's path for a reader: the source reports it URL-encoded, and readers expand globs."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
+
+
 def schema_checked_writer(table: str, rejected: str, schema: T.StructType):
     """``foreachBatch`` function over arriving file paths: load files that have ``schema``, list the others.
 
@@ -57,13 +67,14 @@ def schema_checked_writer(table: str, rejected: str, schema: T.StructType):
         spark = batch.sparkSession
         good, bad = [], []
         for row in batch.distinct().collect():
-            found = spark.read.parquet(row["path"]).schema
-            (good if _same_columns(found, schema) else bad).append((row["path"], found.simpleString()))
+            path = readable_path(row["path"])
+            found = spark.read.parquet(path).schema
+            (good if _same_columns(found, schema) else bad).append((path, found.simpleString()))
         if good:
             rows = spark.read.schema(schema).parquet(*[p for p, _ in good])
-            rows.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+            rows.write.mode("overwrite").parquet(entry_path(table, batch, batch_id))
         if bad:
-            spark.createDataFrame(bad, REJECTED_FILE_SCHEMA).write.mode("overwrite").parquet(f"{rejected}/batch_id={batch_id}")
+            spark.createDataFrame(bad, REJECTED_FILE_SCHEMA).write.mode("overwrite").parquet(entry_path(rejected, batch, batch_id))
 
     return write
 
@@ -87,12 +98,12 @@ def start_claims_ingest(claims: DataFrame, location: str, checkpoint: str, trigg
 
 def read_ingested_claims(spark: SparkSession, location: str) -> DataFrame:
     """The claims table of :func:`start_claims_ingest`."""
-    return read_batch_log(spark, f"{location}/table", CLAIM_SCHEMA).drop("batch_id")
+    return read_batch_log(spark, f"{location}/table", CLAIM_SCHEMA).drop("query_id", "batch_id")
 
 
 def read_rejected_files(spark: SparkSession, location: str) -> DataFrame:
     """Files :func:`start_claims_ingest` rejected, with the schema they had."""
-    return read_batch_log(spark, f"{location}/rejected_files", REJECTED_FILE_SCHEMA).drop("batch_id")
+    return read_batch_log(spark, f"{location}/rejected_files", REJECTED_FILE_SCHEMA).drop("query_id", "batch_id")
 
 
 def start_lab_results_ingest(labs: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -153,9 +164,20 @@ PAYER_TOTAL_SCHEMA = T.StructType([T.StructField("Payer", T.StringType()), T.Str
 
 
 def start_payer_totals(claims: DataFrame, log: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Running paid totals per payer; each micro-batch records the totals it changed."""
+    """Running paid totals per payer; each micro-batch records the totals it changed.
+
+    The running sums live in the checkpoint, so one log belongs to one checkpoint: a batch of
+    another query is refused instead of hiding or doubling the totals already there.
+    """
+
+    def own_log(batch: DataFrame, batch_id: int) -> DataFrame:
+        others = read_batch_log(batch.sparkSession, log, PAYER_TOTAL_SCHEMA).where(F.col("query_id") != query_id(batch))
+        if not others.isEmpty():
+            raise ValueError(f"{log} holds the totals of another checkpoint; use a new folder")
+        return batch
+
     totals = claims.where(F.col("Payer").isNotNull()).groupBy("Payer").agg(F.sum("PaidAmount").cast(TOTAL).alias("total_paid"))
-    return start_batch_log(totals, log, checkpoint, output_mode="update", trigger=trigger)
+    return start_batch_log(totals, log, checkpoint, output_mode="update", transform=own_log, trigger=trigger)
 
 
 def read_payer_totals(spark: SparkSession, log: str) -> DataFrame:
@@ -200,7 +222,7 @@ def claim_versions(claims: DataFrame, limit_days: int = LATE_CLAIM_DAYS) -> Data
 
 def _newest(versions: DataFrame) -> DataFrame:
     """Newest version per ClaimID (rows sharing ClaimID and SubmittedAt are copies)."""
-    others = [c for c in versions.columns if c not in ("ClaimID", "batch_id")]
+    others = [c for c in versions.columns if c != "ClaimID"]
     picked = versions.groupBy("ClaimID").agg(F.max_by(F.struct(*others), F.col("SubmittedAt")).alias("_v"))
     return picked.select("ClaimID", *[F.col("_v")[c].alias(c) for c in others])
 
@@ -234,17 +256,20 @@ def version_deltas(batch_versions: DataFrame, earlier_versions: DataFrame) -> Da
 def weekly_totals_writer(version_log: str, delta_log: str, limit_days: int = LATE_CLAIM_DAYS):
     """``foreachBatch`` function: record the batch's total changes, then its claim versions.
 
-    Only versions of earlier batches are consulted, and both writes overwrite the batch's
+    Only versions of earlier batches and of other queries are consulted, so claims replayed from a
+    new checkpoint change nothing, and both writes overwrite the batch's
     own folder, so a replayed batch produces exactly the same entries.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         versions = claim_versions(batch, limit_days)
-        earlier = read_batch_log(spark, version_log, VERSION_SCHEMA).where(F.col("batch_id") < batch_id)
-        deltas = version_deltas(versions, earlier.drop("batch_id"))
-        deltas.write.mode("overwrite").parquet(f"{delta_log}/batch_id={batch_id}")
-        _newest(versions).write.mode("overwrite").parquet(f"{version_log}/batch_id={batch_id}")
+        earlier = read_batch_log(spark, version_log, VERSION_SCHEMA).where(
+            (F.col("query_id") != query_id(batch)) | (F.col("batch_id") < batch_id)
+        )
+        deltas = version_deltas(versions, earlier.drop("query_id", "batch_id"))
+        deltas.write.mode("overwrite").parquet(entry_path(delta_log, batch, batch_id))
+        _newest(versions).write.mode("overwrite").parquet(entry_path(version_log, batch, batch_id))
 
     return write
 

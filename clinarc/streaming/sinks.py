@@ -4,9 +4,9 @@
   of committed micro-batches, so a query restarted from its checkpoint neither loses
   nor doubles rows, and readers never see half-written batches.
 * Keyed tables (upserts, running totals) use a batch log: ``foreachBatch`` overwrites
-  the folder ``batch_id=<n>`` of the micro-batch it is given.  A replayed batch
-  rewrites the same folder, so replays are idempotent; readers take the newest entry
-  per key.
+  the folder ``query_id=<id>/batch_id=<n>`` of the micro-batch it is given.  A replayed
+  batch rewrites the same folder, so replays are idempotent, and a query with another
+  checkpoint has folders of its own; readers take the newest entry per key.
 """
 
 from __future__ import annotations
@@ -20,6 +20,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch_id"
+QUERY_COLUMN = "query_id"
+
+
+def query_id(batch: DataFrame) -> str:
+    """The id of the streaming query a micro-batch belongs to; it lives as long as its checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+
+
+def entry_path(path: str, batch: DataFrame, batch_id: int) -> str:
+    """Folder of one micro-batch in a batch log."""
+    return f"{path.rstrip('/')}/{QUERY_COLUMN}={query_id(batch)}/{BATCH_COLUMN}={batch_id}"
 
 
 def start_file_sink(
@@ -40,11 +51,11 @@ def start_file_sink(
 def batch_log_writer(
     path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None
 ) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function that overwrites ``path/batch_id=<n>`` with the (transformed) batch."""
+    """``foreachBatch`` function that overwrites the batch's own folder with the (transformed) batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch, batch_id) if transform else batch
-        out.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        out.write.mode("overwrite").parquet(entry_path(path, batch, batch_id))
 
     return write
 
@@ -68,11 +79,14 @@ def start_batch_log(
 
 
 def read_batch_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All entries of a batch log with their ``batch_id``; empty when nothing was written yet."""
-    full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType(), False)])
+    """All entries of a batch log with their ``query_id`` and ``batch_id``; empty when nothing was written yet."""
+    keys = [T.StructField(QUERY_COLUMN, T.StringType(), False), T.StructField(BATCH_COLUMN, T.LongType(), False)]
+    full = T.StructType([*schema.fields, *keys])
     try:
         return spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], full)
 
 
@@ -82,7 +96,7 @@ def latest_per_key(log: DataFrame, keys: list[str], order: list[str]) -> DataFra
     A partial/final ``max_by`` aggregate: each task keeps one entry per key before the
     shuffle, so a key with many entries never gathers them in one place.
     """
-    values = [c for c in log.columns if c not in keys and c != BATCH_COLUMN]
+    values = [c for c in log.columns if c not in (*keys, BATCH_COLUMN, QUERY_COLUMN)]
     rank = F.struct(*[F.col(c) for c in order], F.col(BATCH_COLUMN))
     picked = log.groupBy(*keys).agg(F.max_by(F.struct(*values), rank).alias("_v"))
     return picked.select(*keys, *[F.col("_v")[c].alias(c) for c in values])

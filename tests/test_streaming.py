@@ -238,3 +238,36 @@ def test_weekly_totals_match_batch_for_random_arrivals(spark, tmp_path_factory,
     got = _rows(jobs.read_weekly_payer_totals(spark, out))
     want = _rows(claim_ops.weekly_payer_totals(claim_ops.current_claim_versions(spark.createDataFrame(rows, CLAIM_SCHEMA))))
     assert got == want
+
+
+def test_a_second_checkpoint_loses_and_doubles_nothing(spark, landing, scratch):
+    _land(spark, landing, "f0", CLAIM_FILES[0], CLAIM_SCHEMA)
+    claims, weeks, payers = (os.path.join(scratch, name) for name in ("claims", "weeks", "payers"))
+
+    def run(number):
+        for start, out in ((jobs.start_claims_upsert, claims), (jobs.start_weekly_payer_totals, weeks)):
+            run_until_idle(start(claims_stream(spark, _glob(landing)), out, f"{out}-checkpoint-{number}"))
+
+    run(1)
+    before = _rows(jobs.read_weekly_payer_totals(spark, weeks))
+    run(2)
+    assert _rows(jobs.read_weekly_payer_totals(spark, weeks)) == before
+    # Another query with its own checkpoint brings only new claims.
+    other = os.path.join(scratch, "other")
+    _land(spark, other, "f1", CLAIM_FILES[2], CLAIM_SCHEMA)
+    run_until_idle(jobs.start_claims_upsert(claims_stream(spark, _glob(other)), claims, f"{claims}-checkpoint-3"))
+    assert {r["ClaimID"] for r in jobs.read_current_claims(spark, claims).collect()} == {"RX1", "RX2", "RX3", "RX5"}
+
+    run_until_idle(jobs.start_payer_totals(claims_stream(spark, _glob(landing)), payers, f"{payers}-checkpoint-1"))
+    totals = _rows(jobs.read_payer_totals(spark, payers))
+    with pytest.raises(Exception, match="another checkpoint"):
+        run_until_idle(jobs.start_payer_totals(claims_stream(spark, _glob(landing)), payers, f"{payers}-checkpoint-2"))
+    assert _rows(jobs.read_payer_totals(spark, payers)) == totals
+
+
+def test_claim_files_with_blanks_and_brackets_in_their_names(spark, landing, scratch):
+    for number, name in enumerate(("with space", "claims[1]", "100%25")):
+        _land(spark, landing, name, CLAIM_FILES[number], CLAIM_SCHEMA)
+    out = os.path.join(scratch, "t")
+    run_until_idle(jobs.start_claims_ingest(claims_stream(spark, _glob(landing)), out, os.path.join(scratch, "c")))
+    assert _rows(jobs.read_ingested_claims(spark, out)) == _rows(_all_claims(spark))
