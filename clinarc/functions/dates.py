@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from clinarc.schemas import SERIAL_EPOCH, SERIAL_MAX_EXCLUSIVE, SERIAL_MIN_EXCLUSIVE
 
 # Shapes of date text (ASCII digits only).
-DAY_FIRST_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"
-ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_FIRST_SHAPE = r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"
+ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A plain decimal number: optional sign, digits with an optional fraction, optional exponent.
-NUMBER_SHAPE = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+NUMBER_SHAPE = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 # What the parser accepts: one or two digits for day and month, four for the year.
-DAY_FIRST_LOOSE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"
-ISO_LOOSE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DAY_FIRST_LOOSE = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}\z"
+ISO_LOOSE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 # Class labels of the date-shape profile.
 CLASS_DAY_FIRST = "DD-MM-YYYY"

@@ -19,8 +19,11 @@ from clinarc.schemas import NULL_TOKENS
 # non-commas.  Every field consumes exactly one separator, so an empty first field
 # cannot swallow the comma before a quoted second one.  The quoted part is written as
 # runs of non-quotes separated by doubled quotes, so long fields match without
-# backtracking.
-FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*(?:"|$)|[^,]*)'
+# backtracking.  Text between the closing quote and the next comma belongs to the field.
+FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*(?:"[^,]*|\z)|[^,]*)'
+
+# The quoted part of a field and the text after its closing quote.
+QUOTED_PATTERN = r'(?s)^"([^"]*(?:""[^"]*)*)(?:"|\z)(.*)'
 
 
 def _col(c: Column | str) -> Column:
@@ -29,7 +32,7 @@ def _col(c: Column | str) -> Column:
 
 def drop_trailing_cr(c: Column | str) -> Column:
     """Remove one trailing carriage return (lines of CRLF files)."""
-    return F.regexp_replace(_col(c), "\r$", "")
+    return F.regexp_replace(_col(c), r"\r\z", "")
 
 
 def drop_bom(c: Column | str) -> Column:
@@ -49,9 +52,9 @@ def split_fields(c: Column | str) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Remove enclosing quotes and turn doubled quotes back into single ones."""
-    inner = F.regexp_replace(field, r'^"|"$', "")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Remove enclosing quotes, turn doubled quotes back into single ones, keep text after the quotes."""
+    inner = F.replace(F.regexp_extract(field, QUOTED_PATTERN, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, QUOTED_PATTERN, 2))).otherwise(field)
 
 
 def null_if_token(field: Column, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
@@ -66,8 +69,3 @@ def field_value(fields: Column, position: int, tokens: tuple[str, ...] = NULL_TO
     code-generated (a ``transform`` lambda over the array would be interpreted).
     """
     return null_if_token(unquote(F.try_element_at(fields, F.lit(position))), tokens)
-
-
-def parse_fields(c: Column | str, tokens: tuple[str, ...] = NULL_TOKENS) -> Column:
-    """Split, unquote and null-normalise a line into an array of nullable strings."""
-    return F.transform(split_fields(c), lambda f: null_if_token(unquote(f), tokens))

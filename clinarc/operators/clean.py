@@ -16,7 +16,7 @@ from clinarc.functions import dates
 from clinarc.schemas import GENDER_RECODE, UNKNOWN
 
 # ZIP codes that take part in a median: exactly five ASCII digits.
-FIVE_DIGIT_ZIP = r"^[0-9]{5}$"
+FIVE_DIGIT_ZIP = r"^[0-9]{5}\z"
 
 
 def fill_constant(

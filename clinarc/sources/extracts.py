@@ -8,6 +8,7 @@ null, and each record is checked against the fixed schema of its kind:
 * ``claims_*``:   nine columns, FillDate a ``yyyy-MM-dd`` date, amounts ``decimal(12,2)``;
 * ``labs_*``:     nine columns, CollectionDate a date, value and range bounds decimals.
 
+Files of any other name are rejected whole with reason ``unknown_kind``.
 A record is rejected with reason ``field_count`` when its number of fields differs
 from the header's, otherwise ``bad_value`` when a date or number does not convert.
 Everything runs as column expressions, line by line, so a file of any size is parsed by
@@ -26,8 +27,8 @@ from clinarc.functions.text import drop_bom, drop_trailing_cr, field_value, null
 from clinarc.schemas import MEASURE, MONEY, NULL_TOKENS, PATIENT_COLUMNS
 
 # A plain decimal with at most two fraction digits.
-DECIMAL_2_SHAPE = r"^[+-]?[0-9]+(\.[0-9]{1,2})?$"
-ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DECIMAL_2_SHAPE = r"^[+-]?[0-9]+(\.[0-9]{1,2})?\z"
+ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 @dataclass(frozen=True)
@@ -80,6 +81,9 @@ LABS = ExtractKind(
 )
 KINDS = (PATIENTS, CLAIMS, LABS)
 
+# Rejection reason of lines in files whose name fits no kind.
+UNKNOWN_KIND = "unknown_kind"
+
 
 def kind_of(file_name: Column) -> Column:
     """'patients', 'claims' or 'labs' from a file name prefix (null for other files)."""
@@ -149,7 +153,7 @@ def _parse_all(lines: DataFrame, kind: ExtractKind, tokens: tuple[str, ...]) ->
 
 
 def staged_lines(lines: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
-    """Every line of every known kind of file, header and empty lines included, parsed.
+    """Every line of every file, header and empty lines included, parsed by its kind.
 
     One wide row per line: the typed columns of all kinds (those of other kinds null),
     ``file_name``, ``line_no``, the line as stored, ``kind``, ``_data`` (a non-empty data
@@ -159,7 +163,16 @@ def staged_lines(lines: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> Dat
     for k in KINDS:
         part = _parse_all(lines, k, tokens)
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return out
+    stray = lines.where(kind_of(F.col("file_name")).isNull()).select(
+        "file_name",
+        "line_no",
+        "line",
+        F.lit("unknown").alias("kind"),
+        F.lit(UNKNOWN_KIND).alias("reason"),
+        ((F.col("line_no") > 1) & (drop_trailing_cr("line") != "")).alias("_data"),
+        F.lit(False).alias("_ok"),
+    )
+    return out.unionByName(stray, allowMissingColumns=True)
 
 
 def parse_kind(lines: DataFrame, kind: ExtractKind, tokens: tuple[str, ...] = NULL_TOKENS) -> DataFrame:
@@ -196,9 +209,9 @@ def line_checks(lines: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> Data
 
     One pass over the lines: the expected field count and the typed checks are chosen
     by the file's kind, so no kind needs its own scan.  Lines of files of no known kind
-    are left out.
+    have the kind ``unknown`` and are all rejected.
     """
-    rows = lines.withColumn("kind", kind_of(F.col("file_name"))).where(F.col("kind").isNotNull())
+    rows = lines.withColumn("kind", F.coalesce(kind_of(F.col("file_name")), F.lit("unknown")))
     rows = evaluated_once(rows.withColumn("_text", drop_trailing_cr("line")).withColumn("_f", split_fields("_text")))
     expected = None
     values_ok = None
@@ -209,7 +222,11 @@ def line_checks(lines: DataFrame, tokens: tuple[str, ...] = NULL_TOKENS) -> Data
             ok = ok & _typed(field_value(F.col("_f"), i + 1, tokens), dtype)[1]
         expected = F.when(is_kind, F.lit(len(k.columns))) if expected is None else expected.when(is_kind, F.lit(len(k.columns)))
         values_ok = F.when(is_kind, ok) if values_ok is None else values_ok.when(is_kind, ok)
-    reason = F.when(F.size("_f") != expected, F.lit("field_count")).when(~values_ok, F.lit("bad_value"))
+    reason = (
+        F.when(F.col("kind") == "unknown", F.lit(UNKNOWN_KIND))
+        .when(F.size("_f") != expected, F.lit("field_count"))
+        .when(~values_ok, F.lit("bad_value"))
+    )
     checked = rows.select(
         "file_name",
         "line_no",

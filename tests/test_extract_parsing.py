@@ -164,3 +164,24 @@ def test_files_on_storage_parse_like_lines(spark, scratch, kind, header, body):
 
     assert kept(from_files) == kept(from_lines)
     assert reasons(from_files) == reasons(from_lines)
+
+
+def test_text_after_a_quote_second_cr_and_unknown_files(spark):
+    # Made-up lines that loaders meet rarely; every file keeps its CRLF ends.
+    good = "RX1,PT1,{},5mg,2024-01-01,Private,C01,1.00,{}"
+    rows = [
+        ("claims_a.txt", 1, CLAIM_HEADER + "\r"),
+        ("claims_a.txt", 2, good.format('"Met"formin', "1.00") + "\r"),
+        ("claims_a.txt", 3, good.format('"a ""b"""c"d', "1.00") + "\r"),
+        ("claims_a.txt", 4, good.format("M", "1.00") + "\r\r"),
+        ("Claims_b.txt", 1, CLAIM_HEADER),
+        ("Claims_b.txt", 2, good.format("M", "1.00")),
+    ]
+    lines = spark.createDataFrame(rows, EXTRACT_LINE_SCHEMA)
+    kept = {r["line_no"]: r["Medication"] for r in ex.scan_delimited(lines).collect()}
+    assert kept == {2: "Metformin", 3: 'a "b"c"d'}
+    for line_no, medication in kept.items():
+        assert next(csv.reader([rows[line_no - 1][2][:-1]]))[2] == medication
+    rejected = {(r["file_name"], r["line_no"]): r["reason"] for r in ex.malformed_extract_lines(lines).collect()}
+    assert rejected == {("claims_a.txt", 4): "bad_value", ("Claims_b.txt", 2): "unknown_kind"}
+    assert {r["file_name"] for r in ex.staged_lines(lines).select("file_name").collect()} == {"claims_a.txt", "Claims_b.txt"}
