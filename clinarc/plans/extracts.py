@@ -155,11 +155,11 @@ EXTRACT_INGEST_SQL = _file_counts_sql()
 
 @dataclass
 class ConvertRun:
-    """Output folders of a conversion run, the shape report and a five-row preview per extract."""
+    """Output folders of a conversion run, the shape report and the folders of the five-row previews."""
 
     outputs: dict[str, str]
     shapes: DataFrame
-    previews: dict[str, DataFrame]
+    previews: dict[str, str]
 
 
 def convert_extracts(lines: DataFrame, location: str, kinds=(ex.CLAIMS, ex.LABS)) -> ConvertRun:
@@ -183,7 +183,8 @@ def convert_extracts(lines: DataFrame, location: str, kinds=(ex.CLAIMS, ex.LABS)
             F.lit(len(written.columns)).cast("int").alias("column_count"),
         )
         shapes = shape if shapes is None else shapes.unionByName(shape)
-        previews[k.name] = preview_rows(rows, 5, ["file_name", "line_no"])
+        previews[k.name] = f"{base}/{k.name}_preview"
+        preview_rows(rows, 5, ["file_name", "line_no"]).write.mode("overwrite").parquet(previews[k.name])
     return ConvertRun(outputs=outputs, shapes=shapes, previews=previews)
 
 
@@ -210,40 +211,42 @@ WRITE_CLEAN_CSV_SQL = patient_sql.EXPORT_CLEANED_SQL
 
 @dataclass
 class EhrRun:
-    """Everything the patient job produces: audit, listings, cleaning figures and output."""
+    """Folders of the patient job: the cleaned table as CSV and each report as Parquet."""
 
-    audit: DataFrame
-    nonstandard_dates: DataFrame
-    cleaning: DataFrame
-    iso_check: DataFrame
-    cleaned: DataFrame
-    output: str
+    cleaned: str
+    reports: dict[str, str]
 
 
 def audit_and_clean_patients(raw: DataFrame, output: str) -> EhrRun:
     """Patient job: audit the raw extract, clean it by the export profile and write it as CSV.
 
-    The audit reads the raw rows and blocks nothing.  The cleaned rows are written once;
-    the figures are lazy reports over the same input.
+    Below ``output``, replacing an earlier run: first ``audit`` and ``nonstandard_dates`` over
+    the raw rows, which block nothing, then ``cleaned``, then ``cleaning`` (its figures),
+    ``gender`` (values after recoding) and ``iso_check``.
     """
     from clinarc.plans.patients import _export_row_steps
     from clinarc.plans.profiles import clean_patients_export
 
-    cleaned = clean_patients_export(raw)
-    files.write_csv(cleaned, output)
-    return EhrRun(
-        audit=audit.audit_report(raw),
-        nonstandard_dates=audit.nonstandard_date_rows(raw),
-        cleaning=audit.cleaning_report(raw, _export_row_steps),
-        iso_check=audit.iso_date_check(cleaned),
-        cleaned=cleaned,
-        output=output,
-    )
+    base, reports = output.rstrip("/"), {}
+
+    def report(name: str, rows: DataFrame) -> None:
+        reports[name] = f"{base}/{name}"
+        rows.write.mode("overwrite").parquet(reports[name])
+
+    report("audit", audit.audit_report(raw))
+    report("nonstandard_dates", audit.nonstandard_date_rows(raw))
+    files.write_csv(clean_patients_export(raw), f"{base}/cleaned")
+    cleaned = files.read_csv(raw.sparkSession, f"{base}/cleaned", PATIENT_SCHEMA)
+    report("cleaning", audit.cleaning_report(raw, _export_row_steps))
+    report("gender", audit.value_counts(cleaned, "Gender"))
+    report("iso_check", audit.iso_date_check(cleaned))
+    return EhrRun(cleaned=f"{base}/cleaned", reports=reports)
 
 
 def ehr_audit_and_clean(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the patient job's export-cleaned table (also written as a CSV folder)."""
-    return audit_and_clean_patients(patient_records(spark, root), work_dir(spark, "ehr_clean")).cleaned
+    run = audit_and_clean_patients(patient_records(spark, root), work_dir(spark, "ehr_clean"))
+    return files.read_csv(spark, run.cleaned, PATIENT_SCHEMA)
 
 
 EHR_AUDIT_AND_CLEAN_SQL = patient_sql.EXPORT_CLEANED_SQL

@@ -14,6 +14,7 @@ from clinarc.plans import patient_sql as q
 from clinarc.plans.profiles import clean_patients_export as _export
 from clinarc.plans.profiles import clean_patients_warehouse as _warehouse
 from clinarc.schemas import PATIENT_COLUMNS
+from clinarc.session import work_dir
 from clinarc.sources.tables import patient_records
 
 _COLS = ", ".join(PATIENT_COLUMNS)
@@ -148,7 +149,11 @@ CLEANING_REPORT_SQL = (
 
 
 def audit_report(spark: SparkSession, root: str) -> DataFrame:
-    """Combined data-quality audit of the raw patient extract."""
+    """Combined data-quality audit of the raw patient extract.
+
+    The rows with a nonstandard admission date are written as a listing beside the report.
+    """
+    audit.nonstandard_date_rows(_raw(spark, root)).write.parquet(f"{work_dir(spark, 'audit_report')}/nonstandard_dates")
     return audit.audit_report(_raw(spark, root))
 
 

@@ -8,6 +8,7 @@ named after the raw tables.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from clinarc.plans.patient_sql import WAREHOUSE_CLEANED_SQL
 from clinarc.plans.patients import warehouse_patients
 from clinarc.sources import catalog
 from clinarc.sources.tables import lab_results, patient_records, pharmacy_claims
-from clinarc.session import work_dir
+from clinarc.session import table_path, work_dir
 
 _WH = f"({WAREHOUSE_CLEANED_SQL})"
 
@@ -121,15 +122,11 @@ PATIENTS_WITHOUT_FACTS_SQL = (
 
 def table_shape(spark: SparkSession, root: str) -> DataFrame:
     """Row and column counts of each raw input table."""
-    shapes = [
-        _shape(patient_records(spark, root), "patient_records"),
-        _shape(pharmacy_claims(spark, root), "pharmacy_claims"),
-        _shape(lab_results(spark, root), "lab_results"),
-    ]
-    out = shapes[0]
-    for s in shapes[1:]:
-        out = out.unionByName(s)
-    return out
+    # Read without the declared schema: the columns counted are those the files hold.
+    return reduce(
+        DataFrame.unionByName,
+        [_shape(spark.read.parquet(table_path(root, name)), name) for name in ("patient_records", "pharmacy_claims", "lab_results")],
+    )
 
 
 TABLE_SHAPE_SQL = (
@@ -180,8 +177,15 @@ def claims_and_labs_indicators(spark: SparkSession, root: str) -> IndicatorRun:
 
 
 def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Six reimbursement and LDL Cholesterol indicators in one record."""
-    return claims_and_labs_indicators(spark, root).summary
+    """Six reimbursement and LDL Cholesterol indicators in one record.
+
+    The payer totals and high-risk results behind them are written as listings.
+    """
+    run = claims_and_labs_indicators(spark, root)
+    listings = work_dir(spark, "indicators")
+    run.payer_totals.write.parquet(f"{listings}/payer_totals")
+    run.high_risk_results.write.parquet(f"{listings}/high_risk_results")
+    return run.summary
 
 
 KPI_SUMMARY_SQL = (
@@ -197,6 +201,9 @@ KPI_SUMMARY_SQL = (
 
 # --- published warehouse ------------------------------------------------------------
 
+WAREHOUSE_TABLES = ("patients", "pharmacy_claims", "lab_results")
+
+
 def publish_tables(spark: SparkSession, root: str) -> DataFrame:
     """Publish cleaned patients, claims and lab results as named tables; report their row counts."""
     location = work_dir(spark, "warehouse")
@@ -207,6 +214,7 @@ def publish_tables(spark: SparkSession, root: str) -> DataFrame:
             "lab_results": lab_results(spark, root),
         },
         location,
+        source=root,
     )
 
 
@@ -216,6 +224,28 @@ PUBLISH_TABLES_SQL = (
     "UNION ALL SELECT 'lab_results', CAST(count(*) AS BIGINT) FROM lab_results"
 )
 
+
+def cross_system_report(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the warehouse, run the four cohort reports on its tables and count their rows.
+
+    Each report's listing is written in its stated order; the counts are taken from there.
+    """
+    publish_tables(spark, root)
+    people, claims, labs = (spark.table(name) for name in WAREHOUSE_TABLES)
+    listings = {
+        "patients_born_before": cohorts.patients_born_before(people, ordered=True),
+        "condition_cohort": cohorts.condition_cohort(people, ordered=True),
+        "patient_lab_history": cohorts.patient_lab_history(people, labs, ordered=True),
+        "patient_payers": cohorts.patient_payers(people, claims, ordered=True),
+    }
+    folder = work_dir(spark, "cross_system_report")
+    counts = []
+    for name, rows in listings.items():
+        rows.write.parquet(f"{folder}/{name}")
+        counts.append(spark.read.schema(rows.schema).parquet(f"{folder}/{name}").agg(F.lit(name).alias("report"), F.count("*").alias("row_count")))
+    return reduce(DataFrame.unionByName, counts)
+
+
 # The default question asked of the published warehouse: payer mix of the diabetes cohort.
 COHORT_PAYER_MIX_SPARK_SQL = """
 SELECT p.Gender, c.Payer, count(*) AS n_claims, CAST(sum(c.PaidAmount) AS DECIMAL(22,2)) AS total_paid
@@ -226,8 +256,13 @@ GROUP BY p.Gender, c.Payer
 
 
 def run_sql(spark: SparkSession, root: str, sql: str = COHORT_PAYER_MIX_SPARK_SQL) -> DataFrame:
-    """Publish the warehouse tables, then run caller-supplied Spark SQL over them."""
-    publish_tables(spark, root)
+    """Run caller-supplied Spark SQL over the warehouse tables of ``root``.
+
+    The tables are published on the first call for a folder and queried from then on; run
+    :func:`publish_tables` again to take up new extracts.
+    """
+    if not all(catalog.published_from(spark, name) == root for name in WAREHOUSE_TABLES):
+        publish_tables(spark, root)
     return catalog.run_sql(spark, sql)
 
 

@@ -7,27 +7,48 @@ brings then runs on them through Catalyst, with pushdown into those files.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def publish_table(df: DataFrame, name: str, location: str, partition_by: list[str] | None = None) -> None:
-    """Create or replace catalog table ``name`` holding ``df``, stored under ``location``."""
-    writer = df.write.mode("overwrite").format("parquet").option("path", f"{location.rstrip('/')}/{name}")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+SOURCE_PROPERTY = "clinarc.source"
+
+
+def publish_table(
+    df: DataFrame, name: str, location: str, partition_by: list[str] | None = None, source: str = ""
+) -> None:
+    """Create or replace catalog table ``name`` holding ``df``, stored under ``location``.
+
+    ``source`` is kept as a table property, see :func:`published_from`.
+    """
+    path = f"{location.rstrip('/')}/{name}/{uuid.uuid4().hex}"
+    df.write.partitionBy(*(partition_by or [])).parquet(path)
+    # The new files are complete before the name moves to them: a failed run leaves the old table.
     spark = df.sparkSession
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    writer.saveAsTable(name)
+    spark.catalog.createTable(name, path, "parquet")
+    quoted = source.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{SOURCE_PROPERTY}' = '{quoted}')")
+    if partition_by:
+        spark.catalog.recoverPartitions(name)
+
+
+def published_from(spark: SparkSession, name: str) -> str | None:
+    """The source a table was published from; None if there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    properties = {row["key"]: row["value"] for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    return properties.get(SOURCE_PROPERTY)
 
 
-def publish_tables(frames: Mapping[str, DataFrame], location: str) -> DataFrame:
+def publish_tables(frames: Mapping[str, DataFrame], location: str, source: str = "") -> DataFrame:
     """Publish every named DataFrame, then report (table_name, row_count) from the published tables."""
     spark = None
     for name, df in frames.items():
-        publish_table(df, name, location)
+        publish_table(df, name, location, source=source)
         spark = df.sparkSession
     counts = [
         spark.table(name).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).cast("long").alias("row_count"))

@@ -31,6 +31,8 @@ CSV_READ_OPTIONS = {
     "escape": '"',
     "mode": "PERMISSIVE",
     "encoding": "UTF-8",
+    # Quoted values may hold line breaks.
+    "multiLine": "true",
 }
 
 

@@ -6,10 +6,14 @@ import glob
 import os
 from collections import Counter
 
-from clinarc.plans.extracts import convert_extracts, ingest_extracts
+import pytest
+from pyspark.sql import functions as F
+
+from clinarc.plans.extracts import audit_and_clean_patients, convert_extracts, ingest_extracts
+from clinarc.plans.warehouse import table_shape
 from clinarc.schemas import EXTRACT_LINE_SCHEMA, PATIENT_SCHEMA
-from clinarc.sources import files
-from clinarc.sources.tables import extract_lines
+from clinarc.sources import catalog, files
+from clinarc.sources.tables import extract_lines, patient_records
 
 
 def _rows(df):
@@ -88,4 +92,40 @@ def test_conversion_is_repeatable(spark, small_root, scratch):
     shapes = _rows(first.shapes)
     second = convert_extracts(lines, location)
     assert _rows(second.shapes) == shapes
-    assert {k: v.count() for k, v in second.previews.items()} == {"claims": 5, "labs": 5}
+    assert {k: spark.read.parquet(v).count() for k, v in second.previews.items()} == {"claims": 5, "labs": 5}
+
+
+def test_clean_csv_round_trip_keeps_line_breaks(spark, scratch):
+    # Made-up conditions that hold each kind of line break.
+    rows = [(f"PT{i}", None, "Male", "01234", text, "2024-01-01") for i, text in enumerate(("a\nb", "a\r\nb", 'a "x"\n\nb', "a\rb"))]
+    path = os.path.join(scratch, "csv")
+    files.write_csv(spark.createDataFrame(rows, PATIENT_SCHEMA), path)
+    assert sorted(tuple(r) for r in files.read_csv(spark, path, PATIENT_SCHEMA).collect()) == rows
+
+
+def test_patient_job_writes_every_step(spark, small_root, scratch):
+    run = audit_and_clean_patients(patient_records(spark, small_root), os.path.join(scratch, "job"))
+    assert list(run.reports) == ["audit", "nonstandard_dates", "cleaning", "gender", "iso_check"]
+    reports = {name: spark.read.parquet(path) for name, path in run.reports.items()}
+    assert all(report.count() for report in reports.values())
+    assert {r["Gender"] for r in reports["gender"].collect()} >= {"Male", "Female"}
+    written = {name: max(os.path.getmtime(p) for p in glob.glob(f"{path}/part-*")) for name, path in run.reports.items()}
+    assert written["audit"] <= min(os.path.getmtime(p) for p in glob.glob(f"{run.cleaned}/part-*"))
+
+
+def test_failed_publishing_leaves_the_old_table(spark, scratch):
+    catalog.publish_table(spark.range(3), "publishing_test", scratch, source="first")
+    broken = spark.range(3).select(F.raise_error(F.lit("broken input")).alias("id"))
+    with pytest.raises(Exception, match="broken input"):
+        catalog.publish_table(broken, "publishing_test", scratch, source="second")
+    assert spark.table("publishing_test").count() == 3
+    assert catalog.published_from(spark, "publishing_test") == "first"
+    assert catalog.published_from(spark, "no_such_table") is None
+
+
+def test_shape_counts_stored_columns(spark, small_root, scratch):
+    for name in ("patient_records", "pharmacy_claims", "lab_results"):
+        spark.read.parquet(f"{small_root}/{name}.parquet").withColumn("extra", F.lit(1)).write.parquet(f"{scratch}/{name}.parquet")
+    assert {r["table_name"]: r["column_count"] for r in table_shape(spark, scratch).collect()} == {
+        "patient_records": 7, "pharmacy_claims": 11, "lab_results": 11,
+    }
