@@ -19,8 +19,10 @@ from pyspark.sql.types import DoubleType
 from clinarc.llm.labelled_sample import labelled_sample
 from clinarc.llm.wordhash import PUNCTUATION, document_words, hash_words, text_blocks
 
-#: Labelled documents used for training at most.
+#: Labelled documents used for training at most, and how many of them may be toxic: toxic
+#: documents are rare, and rarer still in each language.
 TRAINING_DOCS = 8_000
+TOXIC_DOCS = 3_000
 #: Bits of a word's fingerprint that name its embedding.
 WORD_BITS = 22
 #: A word needs this many training documents to get an embedding; all others count as zero.
@@ -139,16 +141,23 @@ def train_network(texts: list[np.ndarray], labels: np.ndarray, epochs: int = 12,
     return ToxicityModel(buckets, taps, bias, output, intercept)
 
 
-def calibrate(model: ToxicityModel, texts: list[np.ndarray], labels: np.ndarray, langs: list[str | None]) -> None:
-    """Fit score slope and shift, and for each language the threshold with the best F1."""
+def calibrate(
+    model: ToxicityModel, texts: list[np.ndarray], labels: np.ndarray, langs: list[str | None], toxic_weight: float = 1.0
+) -> None:
+    """Fit score slope and shift, and for each language the threshold with the best F1.
+
+    ``toxic_weight`` is the weight of a toxic document against another one.
+    """
     bounds = np.cumsum([0, *map(len, texts)])
     first = model.scores(np.concatenate([*texts, np.zeros(0, np.uint64)]), bounds)
     raw = np.log(first / (1 - first))
     slope, shift = 1.0, 0.0
+    weight = np.where(labels == 1, toxic_weight, 1.0)
+    weight = weight / max(1e-9, weight.sum())
     for _ in range(300):
         p = 1 / (1 + np.exp(-np.clip(slope * raw + shift, -30, 30)))
-        slope -= 0.05 * float(((p - labels) * raw).mean() + 0.01 * (slope - 1)) if len(raw) else 0
-        shift -= 0.5 * float((p - labels).mean()) if len(raw) else 0
+        slope -= 0.05 * float(((p - labels) * raw) @ weight + 0.01 * (slope - 1))
+        shift -= 0.5 * float((p - labels) @ weight)
     model.slope, model.shift = slope, shift
     score = 1 / (1 + np.exp(-np.clip(slope * raw + shift, -30, 30)))
     for lang in {None, *langs}:
@@ -163,16 +172,27 @@ def _threshold(score: np.ndarray, labels: np.ndarray) -> float:
     return float(min((-f, abs(c - 0.5), c) for f, c in zip(f1, cuts, strict=True))[2])
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS) -> ToxicityModel:
-    """Train on at most ``limit`` labelled documents; a fifth of them calibrates the scores."""
-    rows = labelled_sample(docs.select("doc_id", "text", "lang"), labels, "toxic", limit).orderBy("doc_id").toArrow()
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS, toxic_limit: int = TOXIC_DOCS
+) -> ToxicityModel:
+    """Train on at most ``limit`` labelled documents, ``toxic_limit`` of them toxic.
+
+    A fifth of them calibrates the scores, weighted to the share of toxic documents among all labels.
+    """
+    docs = docs.select("doc_id", "text", "lang")
+    toxic = labelled_sample(docs, labels.where("toxic = 1"), "toxic", toxic_limit)
+    clean = labelled_sample(docs, labels.where("toxic = 0"), "toxic", limit - toxic_limit)
+    rows = toxic.unionByName(clean).orderBy("doc_id", "label").toArrow()
+    counts = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
     column = rows["text"].combine_chunks()
     texts = list(document_words(column if isinstance(column, pa.Array) else column.chunk(0), PUNCTUATION)) if len(rows) else []
     target = np.array(rows["label"].to_pylist(), float)
     langs = rows["lang"].to_pylist()
     held = np.arange(len(texts)) % 5 == 0
     model = train_network([t for t, h in zip(texts, held, strict=True) if not h], target[~held])
-    calibrate(model, [t for t, h in zip(texts, held, strict=True) if h], target[held], [x for x, h in zip(langs, held, strict=True) if h])
+    sampled = max(1.0, target.sum()) / max(1.0, (1 - target).sum())
+    toxic_weight = max(1, counts.get(1, 0)) / max(1, counts.get(0, 0)) / sampled
+    calibrate(model, [t for t, h in zip(texts, held, strict=True) if h], target[held], [x for x, h in zip(langs, held, strict=True) if h], toxic_weight)
     return model
 
 
