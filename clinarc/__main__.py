@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from clinarc.plans import claims, extracts, labs, patients, streams, warehouse
+from clinarc.plans import claims, extracts, findings, labs, patients, population, streams, warehouse
 
-PLAN_MODULES = (patients, claims, labs, warehouse, extracts, streams)
+PLAN_MODULES = (patients, claims, labs, warehouse, population, extracts, findings, streams)
 
 
 def available_jobs() -> dict:

@@ -5,10 +5,10 @@ exact copies as separate rows, compare text exactly (case and white space matter
 treat null as equal to null when deciding whether rows are identical.
 
 The combined reports (:func:`audit_report`, :func:`claims_quality_audit`,
-:func:`lab_quality_audit`) avoid one scan per check: every row is exploded into its
-(check, column, value, count) entries, which one aggregate adds up, with a map-side
-partial step that shrinks each task's output to a handful of rows; the duplicate check
-is one more grouping by all columns (or by the columns that identify copies).
+:func:`lab_quality_audit`) avoid one scan per check: every row has its
+(check, column, value, count) entries, rows with the same entries are counted, with a
+map-side partial step that shrinks each task's output to a handful of rows, and the counted
+groups are exploded and added up; the duplicate check is one more grouping by all columns (or by the columns that identify copies).
 """
 
 from __future__ import annotations
@@ -157,17 +157,23 @@ def _count_entries(
     null_columns: Sequence[str] = (),
     always: list[Column] | None = None,
 ) -> DataFrame:
-    """Explode every row into its check entries and add them up per (check, column_name, value).
+    """Add up the check entries of all rows per (check, column_name, value).
 
     Entries whose count is null do not apply to the row.  Nulls of ``null_columns`` are
     one bitmask entry per row, expanded into per-column counts on the aggregated rows.
-    The partial aggregation runs in the same stage as the scan, so each task ships only
-    a handful of rows.  ``always`` lists entries (with count 0) that are reported even
+    Rows with the same entries are counted first, in the stage of the scan, and only
+    these few groups are exploded.  ``always`` lists entries (with count 0) that are reported even
     when no row produces them; every column of ``null_columns`` gets a 'null' row.
     """
     keys = ("check", "column_name", "value")
     row_entries = list(entries) + ([_null_mask_entry(null_columns)] if null_columns else [])
-    exploded = df.select(F.explode(F.array(*row_entries)).alias("e")).select("e.*").where(F.col("n").isNotNull())
+    names = [f"_entry_{i}" for i in range(len(row_entries))]
+    alike = df.select(*[e.alias(name) for e, name in zip(row_entries, names, strict=True)]).groupBy(*names).agg(F.count("*").alias("_rows"))
+    exploded = (
+        alike.select("_rows", F.explode(F.array(*names)).alias("e"))
+        .select("e.check", "e.column_name", "e.value", (F.col("e.n") * F.col("_rows")).alias("n"))
+        .where(F.col("n").isNotNull())
+    )
     counted = exploded.groupBy(*keys).agg(F.sum("n").cast("long").alias("n"))
     expanded = _expand_null_masks(counted, null_columns) if null_columns else counted
     zero_entries = _zero_null_entries(null_columns) + list(always or [])

@@ -197,3 +197,104 @@ def patient_overview(spark: SparkSession, root: str) -> DataFrame:
         "PatientID", "n_records", "birth_dates", "genders", "conditions", "last_admission",
         "n_claims", "total_paid", "payers", "last_fill", "n_results", "n_abnormal", "last_collection",
     )
+
+
+def patient_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Admissions, fills and lab collections of every patient with a record, numbered in date order.
+
+    Events without a date come last; on one day admissions precede fills and fills precede
+    collections.  Events are numbered within a patient's day, and the events of earlier days
+    are added from one row per day, so no task holds a whole patient.
+    """
+    people = warehouse_patients(spark, root)
+    none = F.lit(None).cast("string")
+    admitted = F.when(F.col("AdmissionDate").rlike(ISO_SHAPE), F.try_to_date("AdmissionDate", "yyyy-MM-dd"))
+    admissions = people.select("PatientID", "AdmissionDate", "PrimaryCondition").distinct().select(
+        "PatientID", admitted.alias("event_date"), F.lit("admission").alias("event_type"), none.alias("event_id"), F.col("PrimaryCondition").alias("detail")
+    )
+    claims = claim_ops.current_claim_versions(
+        pharmacy_claims(spark, root).select("ClaimID", "PatientID", "FillDate", "Medication", "SubmittedAt")
+    )
+    fills = claims.select("PatientID", "FillDate", F.lit("fill"), "ClaimID", "Medication")
+    labs = lab_results(spark, root).select("PatientID", "CollectionDate", "LabTestID", "TestName").dropDuplicates(["LabTestID"])
+    collections = labs.select("PatientID", "CollectionDate", F.lit("collection"), "LabTestID", "TestName")
+
+    undated = 2**31 - 1
+    events = admissions.union(fills).union(collections).withColumn("_day", F.coalesce(F.unix_date("event_date"), F.lit(undated)))
+    earlier = Window.partitionBy("PatientID").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (
+        events.groupBy("PatientID", "_day").agg(F.count("*").alias("_n"))
+        .join(people.select("PatientID").distinct(), "PatientID", "left_semi")
+        .select("PatientID", "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    )
+    # The names of the event types sort differently from the order in which a day lists them.
+    turn = F.array_position(F.array(F.lit("admission"), F.lit("fill"), F.lit("collection")), F.col("event_type"))
+    in_day = Window.partitionBy("PatientID", "_day").orderBy(turn, F.asc_nulls_first("event_id"), F.asc_nulls_first("detail"))
+    return (
+        events.withColumn("_turn", F.row_number().over(in_day)).join(days, ["PatientID", "_day"])
+        .select("PatientID", (F.col("_before") + F.col("_turn")).alias("event_no"), "event_date", "event_type", "event_id", "detail")
+    )
+
+
+PATIENT_TIMELINE_SQL = f"""
+WITH people AS (SELECT * FROM ({WAREHOUSE_CLEANED_SQL}) w), events AS (
+    SELECT DISTINCT PatientID, 1 AS turn, 'admission' AS event_type, AdmissionDate, PrimaryCondition AS detail, NULL AS event_id,
+        CASE WHEN regexp_full_match(AdmissionDate, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(AdmissionDate AS DATE) END AS event_date
+    FROM people
+    UNION ALL SELECT PatientID, 2, 'fill', NULL, Medication, ClaimID, FillDate FROM {_CLAIMS} c
+    UNION ALL SELECT PatientID, 3, 'collection', NULL, TestName, LabTestID, CollectionDate FROM {_LABS} l
+)
+SELECT PatientID, row_number() OVER (PARTITION BY PatientID ORDER BY event_date NULLS LAST, turn, event_id NULLS FIRST, detail NULLS FIRST)
+    AS event_no, event_date, event_type, event_id, detail
+FROM events WHERE PatientID IN (SELECT PatientID FROM people)
+"""
+
+
+def ldl_change_after_treatment(
+    spark: SparkSession, root: str, medication: str = "Atorvastatin", test: str = "LDL Cholesterol"
+) -> DataFrame:
+    """A test's last value up to each treated patient's first fill of a medication, and the next one after it.
+
+    A day counts with its highest value.  Patients without tests stay, with nulls.
+    """
+    claims = claim_ops.current_claim_versions(
+        pharmacy_claims(spark, root).select("ClaimID", "PatientID", "FillDate", "Medication", "SubmittedAt")
+    )
+    treated = (
+        claims.where((F.col("Medication") == medication) & F.col("PatientID").isNotNull())
+        .groupBy("PatientID").agg(F.min("FillDate").alias("first_fill"))
+    )
+    days = (
+        lab_ops.labs_for_test(lab_results(spark, root), test).where("TestResultValue IS NOT NULL")
+        .groupBy("PatientID", F.col("CollectionDate").alias("day")).agg(F.max("TestResultValue").alias("value"))
+    )
+    tested = F.struct("day", "value")
+    return (
+        treated.join(days, "PatientID", "left").groupBy("PatientID", "first_fill")
+        .agg(
+            F.max(F.when(F.col("day") <= F.col("first_fill"), tested)).alias("b"),
+            F.min(F.when(F.col("day") > F.col("first_fill"), tested)).alias("a"),
+        )
+        .select(
+            "PatientID", "first_fill", F.col("b.day").alias("before_day"), F.col("b.value").alias("before_value"),
+            F.col("a.day").alias("after_day"), F.col("a.value").alias("after_value"),
+            (F.col("a.value") - F.col("b.value")).cast("decimal(13,2)").alias("change"),
+        )
+    )
+
+
+LDL_CHANGE_AFTER_TREATMENT_SQL = f"""
+WITH treated AS (
+    SELECT PatientID, min(FillDate) AS first_fill FROM {_CLAIMS} c WHERE Medication = 'Atorvastatin' AND PatientID IS NOT NULL GROUP BY PatientID
+), days AS (
+    SELECT PatientID, CollectionDate AS day, max(TestResultValue) AS value FROM lab_results
+    WHERE TestName = 'LDL Cholesterol' AND TestResultValue IS NOT NULL GROUP BY ALL
+), around AS (
+    SELECT *, (SELECT max(day) FROM days d WHERE d.PatientID = t.PatientID AND day <= first_fill) AS before_day,
+        (SELECT min(day) FROM days d WHERE d.PatientID = t.PatientID AND day > first_fill) AS after_day
+    FROM treated t
+)
+SELECT r.PatientID, first_fill, before_day, b.value AS before_value, after_day, a.value AS after_value,
+    CAST(a.value - b.value AS DECIMAL(13,2)) AS change
+FROM around r LEFT JOIN days b ON b.PatientID = r.PatientID AND b.day = before_day LEFT JOIN days a ON a.PatientID = r.PatientID AND a.day = after_day
+"""

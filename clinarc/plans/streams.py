@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clinarc.plans.claims import HIGH_PAID_CLAIMS_SQL, PAYER_TOTALS_SELECT
 from clinarc.plans.labs import HIGH_RISK_RESULTS_SQL
-from clinarc.plans.patient_sql import WAREHOUSE_CLEANED_SQL
+from clinarc.plans.patient_sql import WAREHOUSE_CLEANED_SQL, date_class
 from clinarc.schemas import CLAIM_SCHEMA, LAB_SCHEMA, PATIENT_SCHEMA
 from clinarc.session import table_path, work_dir
 from clinarc.streaming import jobs
@@ -129,6 +129,30 @@ def patient_records_stream_clean(spark: SparkSession, root: str) -> DataFrame:
 PATIENT_RECORDS_STREAM_CLEAN_SQL = WAREHOUSE_CLEANED_SQL
 
 
+def ehr_entry_validation_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream patient records through the entry checks; the quarantined ones with their issues."""
+    location, ckpt = _folders(spark, "ehr_entry_validation_stream")
+    run_until_idle(jobs.start_entry_validation(patient_records_stream(spark, arriving(root, "patient_records")), location, ckpt))
+    return jobs.read_quarantined_entries(spark, location)
+
+
+EHR_ENTRY_VALIDATION_STREAM_SQL = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY PatientID, DateOfBirth, Gender, ZipCode, PrimaryCondition, AdmissionDate) AS copy FROM patient_records
+), judged AS (
+    SELECT * EXCLUDE (copy), list_filter([
+        CASE WHEN PatientID IS NULL OR DateOfBirth IS NULL OR Gender IS NULL OR ZipCode IS NULL OR PrimaryCondition IS NULL
+            OR AdmissionDate IS NULL THEN 'missing' END,
+        CASE WHEN copy > 1 THEN 'duplicate' END,
+        CASE WHEN Gender NOT IN ('Male', 'Female') THEN 'gender' END,
+        CASE WHEN AdmissionDate IS NOT NULL AND {date_class('AdmissionDate')} <> 'DD-MM-YYYY' THEN 'date_format' END
+    ], lambda x: x IS NOT NULL) AS issues
+    FROM numbered
+)
+SELECT * FROM judged WHERE len(issues) > 0
+"""
+
+
 def _schema(*fields):
     from pyspark.sql import types as T
 

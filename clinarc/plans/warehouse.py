@@ -147,15 +147,14 @@ class IndicatorRun:
     high_risk_results: DataFrame
 
 
-def claims_and_labs_indicators(spark: SparkSession, root: str) -> IndicatorRun:
+def claims_and_labs_indicators(claims: DataFrame, labs: DataFrame) -> IndicatorRun:
     """Claims and lab job: six indicators in one record, with the listings behind them.
 
     The claims indicators come from one grouping by payer, the LDL indicators from one
     global aggregate; the lab aggregate is attached as a scalar subquery, so no join
     of any kind is needed to put the record together.
     """
-    claims = pharmacy_claims(spark, root)
-    ldl = lab_ops.labs_for_test(lab_results(spark, root))
+    ldl = lab_ops.labs_for_test(labs)
     lab_row = lab_ops.lab_indicators(ldl).select(F.struct("ldl_max", "ldl_avg", "ldl_high_risk_patients"))
     summary = (
         claim_ops.claim_indicators(claims)
@@ -181,7 +180,7 @@ def kpi_summary(spark: SparkSession, root: str) -> DataFrame:
 
     The payer totals and high-risk results behind them are written as listings.
     """
-    run = claims_and_labs_indicators(spark, root)
+    run = claims_and_labs_indicators(pharmacy_claims(spark, root), lab_results(spark, root))
     listings = work_dir(spark, "indicators")
     run.payer_totals.write.parquet(f"{listings}/payer_totals")
     run.high_risk_results.write.parquet(f"{listings}/high_risk_results")

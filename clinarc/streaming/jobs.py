@@ -13,6 +13,8 @@ on a watermark that would drop late rows.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import and_, or_
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,11 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from clinarc.functions.dates import monday_on_or_before
+from clinarc.functions.dates import CLASS_DAY_FIRST, date_class, monday_on_or_before
 from clinarc.operators import claims as claim_ops
 from clinarc.operators import labs as lab_ops
+from clinarc.operators.expand import explode_counts
 from clinarc.plans.profiles import clean_patients_warehouse
-from clinarc.schemas import CLAIM_SCHEMA, LATE_CLAIM_DAYS, TOTAL
+from clinarc.schemas import ALLOWED_GENDERS, CLAIM_SCHEMA, LATE_CLAIM_DAYS, PATIENT_SCHEMA, TOTAL
 from clinarc.streaming.sinks import (
     entry_path,
     latest_per_key,
@@ -141,6 +144,60 @@ def read_appended(spark: SparkSession, output: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).parquet(output)
 
 
+ENTRY_ISSUES_SCHEMA = T.StructType([*PATIENT_SCHEMA.fields, T.StructField("issues", T.ArrayType(T.StringType(), False))])
+
+
+def entry_checker(accepted: str, quarantine: str):
+    """``foreachBatch`` function: write records without issues to one batch log, the others to another.
+
+    Equal records are counted first and looked up among those of earlier batches, so of all
+    copies exactly one is not a duplicate.  Both writes replace the batch's own folder, so a
+    replayed batch writes the same rows.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, columns = batch.sparkSession, PATIENT_SCHEMA.fieldNames()
+        logs = [read_batch_log(spark, path, PATIENT_SCHEMA) for path in (accepted, quarantine)]
+        earlier = logs[0].union(logs[1]).where((F.col("query_id") != query_id(batch)) | (F.col("batch_id") < batch_id))
+        seen = earlier.groupBy(*columns).agg(F.lit(True).alias("_seen")).alias("s")
+        new = batch.groupBy(*columns).agg(F.count("*").alias("_n")).alias("n")
+        same = reduce(and_, [F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}")) for c in columns])
+        known = new.join(seen, same, "left").select("n.*", F.col("_seen").isNotNull().alias("_known"))
+        issues = {
+            "missing": reduce(or_, [F.col(c).isNull() for c in columns]),
+            "duplicate": F.col("_known") | (F.col("_copy") > 0),
+            "gender": ~F.col("Gender").isin(*ALLOWED_GENDERS),
+            "date_format": F.col("AdmissionDate").isNotNull() & (date_class("AdmissionDate") != CLASS_DAY_FIRST),
+        }
+        found = F.array_compact(F.array(*[F.when(holds, F.lit(name)) for name, holds in issues.items()]))
+        judged = explode_counts(known, "_n", index_col="_copy").select(*columns, found.alias("issues")).persist()
+        judged.where(F.size("issues") == 0).select(*columns).write.mode("overwrite").parquet(entry_path(accepted, batch, batch_id))
+        judged.where(F.size("issues") > 0).write.mode("overwrite").parquet(entry_path(quarantine, batch, batch_id))
+        judged.unpersist()
+
+    return write
+
+
+def start_entry_validation(patients: DataFrame, location: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Check patient records as they are entered: ``location/accepted`` and ``location/quarantine`` share them all."""
+    return (
+        patients.writeStream.foreachBatch(entry_checker(f"{location}/accepted", f"{location}/quarantine"))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"availableNow": True}))
+        .start()
+    )
+
+
+def read_accepted_entries(spark: SparkSession, location: str) -> DataFrame:
+    """Records of :func:`start_entry_validation` without issues."""
+    return read_batch_log(spark, f"{location}/accepted", PATIENT_SCHEMA).drop("query_id", "batch_id")
+
+
+def read_quarantined_entries(spark: SparkSession, location: str) -> DataFrame:
+    """Records of :func:`start_entry_validation` with their issues."""
+    return read_batch_log(spark, f"{location}/quarantine", ENTRY_ISSUES_SCHEMA).drop("query_id", "batch_id")
+
+
 # --- keyed tables -------------------------------------------------------------------
 
 def start_claims_upsert(claims: DataFrame, log: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

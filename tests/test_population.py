@@ -61,3 +61,26 @@ def test_overview(spark, folder):
     assert (one.n_records, one.last_admission, one.n_claims, one.total_paid, one.payers) == (2, JAN[4], 1, Decimal("5.00"), ["Private"])
     assert (two.birth_dates, two.last_admission, two.payers, two.n_results) == ([], None, [], 0)
     assert (three.n_records, three.genders, three.n_claims, three.n_results) == (0, [], 0, 1)
+
+
+def test_timeline_of_a_patient(spark, folder):
+    found = sorted(tuple(r) for r in population.patient_timeline(spark, folder).where("PatientID <> 'PT2'").collect())
+    assert {r[0] for r in found} == {"PT1"}
+    assert [r[1] for r in found] == list(range(1, 10))
+    assert [(r[2], r[3], r[4]) for r in found] == [
+        (JAN[1], "collection", "LB1"), (JAN[2], "fill", "RX1"), (JAN[3], "collection", "LB2"), (JAN[3], "collection", "LB3"),
+        (JAN[4], "admission", None), (JAN[4], "admission", None), (JAN[5], "collection", "LB4"), (JAN[7], "collection", "LB5"),
+        (JAN[10], "collection", "LB7"),
+    ]
+    assert [r[5] for r in found if r[3] == "admission"] == ["Hyperlipidemia (E78)", "Type 2 diabetes (E11)"]
+
+
+def test_undated_admission_comes_last(spark, folder):
+    found = [tuple(r) for r in population.patient_timeline(spark, folder).where("PatientID = 'PT2'").collect()]
+    assert found == [("PT2", 1, None, "admission", None, "Unlisted")]
+
+
+def test_change_after_first_fill(spark, folder):
+    found = [tuple(r) for r in population.ldl_change_after_treatment(spark, folder, medication="M").collect()]
+    assert found == [("PT1", JAN[2], JAN[1], Decimal("170.00"), JAN[3], Decimal("180.00"), Decimal("10.00"))]
+    assert population.ldl_change_after_treatment(spark, folder).isEmpty()

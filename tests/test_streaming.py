@@ -271,3 +271,20 @@ def test_claim_files_with_blanks_and_brackets_in_their_names(spark, landing, scr
     out = os.path.join(scratch, "t")
     run_until_idle(jobs.start_claims_ingest(claims_stream(spark, _glob(landing)), out, os.path.join(scratch, "c")))
     assert _rows(jobs.read_ingested_claims(spark, out)) == _rows(_all_claims(spark))
+
+
+def test_entry_checks_know_records_of_earlier_batches(spark, scratch):
+    # Made-up records.
+    good = ("PT1", "1980-01-01", "Male", "01234", "Asthma", "05-01-2024")
+    bad = ("PT2", None, "m", "01234", "Asthma", "2024-01-05")
+    for number, rows in enumerate([[good, bad], [good, good, bad]]):
+        spark.createDataFrame(rows, PATIENT_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{number}")
+        # The same checkpoint goes on where the earlier run stopped.
+        arriving = patient_records_stream(spark, f"{scratch}/in/*")
+        run_until_idle(jobs.start_entry_validation(arriving, f"{scratch}/out", f"{scratch}/checkpoint"))
+    assert [tuple(r) for r in jobs.read_accepted_entries(spark, f"{scratch}/out").collect()] == [good]
+    held = sorted((r.PatientID, tuple(r.issues)) for r in jobs.read_quarantined_entries(spark, f"{scratch}/out").collect())
+    assert held == [
+        ("PT1", ("duplicate",)), ("PT1", ("duplicate",)),
+        ("PT2", ("missing", "duplicate", "gender", "date_format")), ("PT2", ("missing", "gender", "date_format")),
+    ]
