@@ -8,9 +8,21 @@ from pyspark.sql import functions as F
 from clinarc.session import work_dir
 
 
-def _pull(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Edges from each node, and each node's smallest neighbour."""
-    return edges, edges.groupBy("a").agg(F.min("b").alias("low"))
+#: A node with more than this share of the edges meets its smallest neighbour by broadcast;
+#: there are fewer than 1,000 such nodes.
+HOT_SHARE = 0.001
+
+
+def _lowest(edges: DataFrame) -> DataFrame:
+    """Each node's smallest neighbour, and its number of edges."""
+    return edges.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+
+
+def _with_lowest(edges: DataFrame, low: DataFrame, total: int) -> DataFrame:
+    """The edges with the smallest neighbour of their node a; ``total`` is their number."""
+    hot = F.broadcast(low.where(F.col("n") > HOT_SHARE * total).select("a", "low"))
+    rest = edges.join(hot.select("a"), "a", "left_anti").join(low.select("a", "low"), "a")
+    return edges.join(hot, "a").unionByName(rest)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each round hangs all larger neighbours of a node on its smallest one, then all smaller
     neighbours; edges only ever decrease in number, and the table is written between rounds.
-    A node with very many neighbours is joined like a skewed key, never gathered.
+    The edges of a node with very many neighbours stay spread over all tasks.
     """
     spark = edges.sparkSession
     folder = work_dir(spark, "components")
@@ -34,9 +46,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
             )
         before = now
-        both, low = _pull(edges.union(edges.select("b", "a")))
-        larger = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
-        smaller, low = _pull(larger)
-        moved = smaller.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        both = edges.union(edges.select("b", "a"))
+        pulled = _with_lowest(both, _lowest(both), 2 * now[0])
+        larger = pulled.where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
+        # Every edge gives at most one of the larger ones, so now[0] bounds their number from above.
+        low = _lowest(larger)
+        moved = _with_lowest(larger, low, now[0]).where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = moved.union(low.select("a", F.col("low").alias("b"))).distinct()
     raise RuntimeError("connected components did not settle in 100 rounds")
