@@ -101,8 +101,10 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.001) -> DataFrame:
 
     One aggregation of the key column (map-side partial counts); the row total is the sum
     of those counts, taken as a scalar subquery.  The result is small by construction,
-    so it may be broadcast.
+    so it may be broadcast; a share of zero, which would lift that bound, is refused.
     """
+    if min_share <= 0:
+        raise ValueError("min_share must be above 0")
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     total = counts.agg(F.sum("_rows").alias("_total")).scalar()
     return counts.where(F.col(key).isNotNull() & (F.col("_rows") >= total * F.lit(min_share))).select(key)

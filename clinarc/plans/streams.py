@@ -21,6 +21,10 @@ from clinarc.streaming.sinks import run_until_idle
 from clinarc.streaming.sources import claims_stream, lab_results_stream, patient_records_stream
 
 
+#: Files of a micro-batch at most; a backlog is worked off in several.
+FILES_PER_BATCH = 1000
+
+
 def arriving(root: str, name: str) -> str:
     """Glob matching the files of table ``name`` in ``root`` (a file or a folder of files)."""
     return table_path(root, name) + "*"
@@ -34,7 +38,7 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 def claims_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream the claims into a claims table; the table ends up holding every input row."""
     location, ckpt = _folders(spark, "claims_stream_ingest")
-    arriving_claims = claims_stream(spark, arriving(root, "pharmacy_claims"), max_files_per_trigger=1000)
+    arriving_claims = claims_stream(spark, arriving(root, "pharmacy_claims"), FILES_PER_BATCH)
     run_until_idle(jobs.start_claims_ingest(arriving_claims, location, ckpt))
     return jobs.read_ingested_claims(spark, location)
 
@@ -45,7 +49,7 @@ CLAIMS_STREAM_INGEST_SQL = "SELECT * FROM pharmacy_claims"
 def lab_results_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Stream lab results into a results table, one row per LabTestID."""
     out, ckpt = _folders(spark, "lab_results_stream_ingest")
-    run_until_idle(jobs.start_lab_results_ingest(lab_results_stream(spark, arriving(root, "lab_results")), out, ckpt))
+    run_until_idle(jobs.start_lab_results_ingest(lab_results_stream(spark, arriving(root, "lab_results"), FILES_PER_BATCH), out, ckpt))
     return jobs.read_appended(spark, out, LAB_SCHEMA)
 
 
@@ -55,7 +59,7 @@ LAB_RESULTS_STREAM_INGEST_SQL = "SELECT DISTINCT * FROM lab_results"
 def claims_dedup_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream claims with retransmitted copies dropped."""
     out, ckpt = _folders(spark, "claims_dedup_stream")
-    run_until_idle(jobs.start_claims_dedup(claims_stream(spark, arriving(root, "pharmacy_claims")), out, ckpt))
+    run_until_idle(jobs.start_claims_dedup(claims_stream(spark, arriving(root, "pharmacy_claims"), FILES_PER_BATCH), out, ckpt))
     return jobs.read_appended(spark, out, CLAIM_SCHEMA)
 
 
@@ -65,7 +69,7 @@ CLAIMS_DEDUP_STREAM_SQL = "SELECT DISTINCT * FROM pharmacy_claims"
 def claims_latest_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream claims into a table keyed by ClaimID holding each claim's newest version."""
     log, ckpt = _folders(spark, "claims_latest_upsert")
-    run_until_idle(jobs.start_claims_upsert(claims_stream(spark, arriving(root, "pharmacy_claims")), log, ckpt))
+    run_until_idle(jobs.start_claims_upsert(claims_stream(spark, arriving(root, "pharmacy_claims"), FILES_PER_BATCH), log, ckpt))
     return jobs.read_current_claims(spark, log)
 
 
@@ -77,7 +81,7 @@ CLAIMS_LATEST_UPSERT_SQL = (
 def payer_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     """Running paid totals per payer over the claims stream."""
     log, ckpt = _folders(spark, "payer_totals_stream")
-    run_until_idle(jobs.start_payer_totals(claims_stream(spark, arriving(root, "pharmacy_claims")), log, ckpt))
+    run_until_idle(jobs.start_payer_totals(claims_stream(spark, arriving(root, "pharmacy_claims"), FILES_PER_BATCH), log, ckpt))
     return jobs.read_payer_totals(spark, log)
 
 
@@ -87,7 +91,7 @@ PAYER_TOTALS_STREAM_SQL = PAYER_TOTALS_SELECT
 def high_paid_claims_stream(spark: SparkSession, root: str) -> DataFrame:
     """Alert rows for arriving claims paid strictly more than 250."""
     out, ckpt = _folders(spark, "high_paid_claims_stream")
-    run_until_idle(jobs.start_high_paid_alerts(claims_stream(spark, arriving(root, "pharmacy_claims")), out, ckpt))
+    run_until_idle(jobs.start_high_paid_alerts(claims_stream(spark, arriving(root, "pharmacy_claims"), FILES_PER_BATCH), out, ckpt))
     return jobs.read_appended(spark, out, _HIGH_PAID_SCHEMA)
 
 
@@ -97,7 +101,7 @@ HIGH_PAID_CLAIMS_STREAM_SQL = HIGH_PAID_CLAIMS_SQL
 def high_risk_results_stream(spark: SparkSession, root: str) -> DataFrame:
     """Alert rows for arriving LDL Cholesterol results strictly above 160."""
     out, ckpt = _folders(spark, "high_risk_results_stream")
-    run_until_idle(jobs.start_high_risk_alerts(lab_results_stream(spark, arriving(root, "lab_results")), out, ckpt))
+    run_until_idle(jobs.start_high_risk_alerts(lab_results_stream(spark, arriving(root, "lab_results"), FILES_PER_BATCH), out, ckpt))
     return jobs.read_appended(spark, out, _HIGH_RISK_SCHEMA)
 
 
@@ -107,7 +111,7 @@ HIGH_RISK_RESULTS_STREAM_SQL = HIGH_RISK_RESULTS_SQL
 def weekly_payer_totals_stream(spark: SparkSession, root: str) -> DataFrame:
     """Weekly paid totals per payer over current claim versions, late claims left out."""
     log, ckpt = _folders(spark, "weekly_payer_totals_stream")
-    run_until_idle(jobs.start_weekly_payer_totals(claims_stream(spark, arriving(root, "pharmacy_claims")), log, ckpt))
+    run_until_idle(jobs.start_weekly_payer_totals(claims_stream(spark, arriving(root, "pharmacy_claims"), FILES_PER_BATCH), log, ckpt))
     return jobs.read_weekly_payer_totals(spark, log)
 
 
@@ -122,7 +126,7 @@ WEEKLY_PAYER_TOTALS_STREAM_SQL = (
 def patient_records_stream_clean(spark: SparkSession, root: str) -> DataFrame:
     """Stream patient records through the warehouse cleaning profile into a patients table."""
     out, ckpt = _folders(spark, "patient_records_stream_clean")
-    run_until_idle(jobs.start_patient_cleaning(patient_records_stream(spark, arriving(root, "patient_records")), out, ckpt))
+    run_until_idle(jobs.start_patient_cleaning(patient_records_stream(spark, arriving(root, "patient_records"), FILES_PER_BATCH), out, ckpt))
     return jobs.read_appended(spark, out, PATIENT_SCHEMA)
 
 
@@ -132,7 +136,7 @@ PATIENT_RECORDS_STREAM_CLEAN_SQL = WAREHOUSE_CLEANED_SQL
 def ehr_entry_validation_stream(spark: SparkSession, root: str) -> DataFrame:
     """Stream patient records through the entry checks; the quarantined ones with their issues."""
     location, ckpt = _folders(spark, "ehr_entry_validation_stream")
-    run_until_idle(jobs.start_entry_validation(patient_records_stream(spark, arriving(root, "patient_records")), location, ckpt))
+    run_until_idle(jobs.start_entry_validation(patient_records_stream(spark, arriving(root, "patient_records"), FILES_PER_BATCH), location, ckpt))
     return jobs.read_quarantined_entries(spark, location)
 
 

@@ -20,7 +20,7 @@ from clinarc.operators.expand import assign_positions
 from clinarc.operators.relational import table_shape as _shape
 from clinarc.plans.labs import LDL_SQL, half_even_mean_sql
 from clinarc.plans.patient_sql import WAREHOUSE_CLEANED_SQL
-from clinarc.plans.patients import warehouse_patients
+from clinarc.plans.patients import CONDITION_COHORT_SQL, PATIENTS_BORN_BEFORE_SQL, warehouse_patients
 from clinarc.sources import catalog
 from clinarc.sources.tables import lab_results, patient_records, pharmacy_claims
 from clinarc.session import table_path, work_dir
@@ -245,6 +245,17 @@ def cross_system_report(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+CROSS_SYSTEM_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, CAST(count(*) AS BIGINT) AS row_count FROM ({sql}) r"
+    for name, sql in (
+        ("patients_born_before", PATIENTS_BORN_BEFORE_SQL),
+        ("condition_cohort", CONDITION_COHORT_SQL),
+        ("patient_lab_history", PATIENT_LAB_HISTORY_SQL),
+        ("patient_payers", PATIENT_PAYERS_SQL),
+    )
+)
+
+
 # The default question asked of the published warehouse: payer mix of the diabetes cohort.
 COHORT_PAYER_MIX_SPARK_SQL = """
 SELECT p.Gender, c.Payer, count(*) AS n_claims, CAST(sum(c.PaidAmount) AS DECIMAL(22,2)) AS total_paid

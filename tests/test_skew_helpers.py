@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from clinarc.operators.expand import assign_positions, explode_counts
+from clinarc.operators.expand import assign_positions, explode_counts, hot_keys
 
 
 def test_explode_counts_matches_repetition(spark):
@@ -105,3 +106,8 @@ def test_hot_patient_of_the_lab_table_is_salted(spark, mid_root):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_hot_keys_refuse_an_unbounded_share(spark):
+    with pytest.raises(ValueError, match="min_share"):
+        hot_keys(spark.range(3), "id", 0)
