@@ -171,8 +171,23 @@ def co_train(text: pa.Array, metadata: np.ndarray, labels: np.ndarray, rounds: i
     return QualityModel(fitted["content"][0] * 100, fitted["content"][1], *fitted["metadata"], combination + np.array([0.0, 0.5, 0.5]))
 
 
+def _fit_sample(sample: pa.Table) -> pa.Table:
+    """Co-train on the sampled documents; one row with the weights of the model."""
+    sample = sample.sort_by([(name, "ascending") for name in ("doc_id", "label", "text")]).combine_chunks()
+    text = pa.concat_arrays(sample["text"].chunks) if len(sample) else pa.array([], pa.string())
+    counts = [pa.compute.struct_field(sample["measures"], name) for name in MEASURES] + [pa.compute.fill_null(sample["n_chars"], 0)]
+    counts = np.column_stack([column.to_numpy() for column in counts])
+    metadata = metadata_features(sample["lang"].to_pylist(), sample["source"].to_pylist(), counts)
+    model = co_train(text, metadata, sample["label"].to_numpy().astype(float))
+    return pa.Table.from_pylist([vars(model)])
+
+
 def train_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_DOCS, unlabelled: int = UNLABELLED_DOCS) -> QualityModel:
-    """Co-train on at most ``labelled`` documents with a label and ``unlabelled`` without."""
+    """Co-train on at most ``labelled`` documents with a label and ``unlabelled`` without.
+
+    One task trains on this bounded sample, so the driver sees the weights only.  Without
+    any document to learn from, every document gets the same score.
+    """
     columns = ["doc_id", "text", "lang", "source", "n_chars"]
     with_label = labelled_sample(docs.select(columns), labels, "quality", labelled)
     without = (
@@ -180,12 +195,12 @@ def train_quality(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_D
         .select("doc_id", F.lit(-1).alias("quality"))
     )
     rows = with_label.unionByName(labelled_sample(docs.select(columns), without, "quality", unlabelled))
-    rows = rows.withColumn("measures", measure_text("text")).orderBy("doc_id", "label").toArrow().combine_chunks()
-    text = pa.concat_arrays(rows["text"].chunks) if rows.num_rows else pa.array([], pa.large_string())
-    counts = [pa.compute.struct_field(rows["measures"], name) for name in MEASURES] + [pa.compute.fill_null(rows["n_chars"], 0)]
-    counts = np.column_stack([column.to_numpy() for column in counts])
-    metadata = metadata_features(rows["lang"].to_pylist(), rows["source"].to_pylist(), counts)
-    return co_train(text, metadata, rows["label"].to_numpy().astype(float))
+    rows = rows.withColumn("measures", measure_text("text"))
+    weights = "content array<double>, content_bias double, metadata array<double>, metadata_bias double, combination array<double>"
+    found = rows.groupBy().applyInArrow(_fit_sample, weights).toArrow()
+    if not len(found):
+        return co_train(pa.array([], pa.string()), metadata_features([], [], np.zeros((0, len(COUNTS)))), np.zeros(0))
+    return QualityModel(*(np.array(column[0].as_py()) for column in found.columns))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, least: float = LEAST_SCORE) -> DataFrame:

@@ -185,6 +185,12 @@ def test_quality_on_held_out_documents(spark):
     assert all(0 <= r.quality <= 1 for r in scored) and len(scored) == 402
 
 
+def test_quality_without_documents_to_learn_from(spark):
+    docs = documents(spark, [prose(1, 80), None])
+    model = quality_classifier.train_quality(docs.limit(0), spark.createDataFrame([], "doc_id long, quality int"))
+    assert {r.quality for r in quality_classifier.score_quality(docs, model).collect()} == {0.5}
+
+
 # Decontamination --------------------------------------------------------------------------
 
 
