@@ -5,16 +5,19 @@ the summed minima of two points, or of a point and the corner of a tree node, bo
 overlap from above, and only pairs above the needed overlap are compared exactly.
 
 One tree over a whole corpus would not scale, so sets first meet in neighbourhoods.  The
-set's hash range is cut into bands; two sets above the threshold leave some band alike,
-surely while their difference is smaller than the number of bands, and otherwise with a
-chance of missing all of them below one in a billion.  Sets sharing a band, directly or in
-a chain, form a neighbourhood, and each neighbourhood gets its own tree, in blocks if large.
+set's hash range is cut into bands; two sets above the threshold leave some band alike, with
+a chance of missing all of them below one in a billion.  Small sets would leave bands empty,
+and an empty band is no meeting place.  They meet by single n-grams instead: each set shows
+its smallest ones, as many as are sure to include one of any partner's.  Sets sharing a band
+or a shown n-gram, directly or in a chain, form a neighbourhood, and each neighbourhood gets
+its own tree, in blocks if large.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -39,17 +42,33 @@ BLOCK_SHINGLES = 1_000_000
 _SIGNATURE = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("node", pa.binary()), ("bands", pa.list_(pa.int64()))])
 
 
+@cache
+def band_count(level: int, percent: int) -> int:
+    """Bands for pairs whose larger set has a size of ``level`` bits; 0 if its bands would be too empty."""
+    share = percent / 100
+    enough = math.ceil(math.log(MISS_CHANCE) / math.log1p(-(share**BAND_SLOTS)))
+    # Differing n-grams touch at most as many bands; all shared ones fall into those with a
+    # chance of (differing / bands) ** shared, which is highest at one end of the size class.
+    sparse = max(
+        2 * size * (1 - share) / (1 + share) * MISS_CHANCE ** (-1 / (share * size)) for size in (1 << level >> 1, 1 << level)
+    )
+    bands = min(enough, math.ceil(sparse))
+    return bands if 2 * bands < 1 << level else 0
+
+
 def band_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a sorted set; sets at least ``percent`` similar share one."""
-    count, share = len(shingles), percent / 100
-    enough = math.ceil(math.log(MISS_CHANCE) / math.log(1 - share**BAND_SLOTS)) if percent < 100 else 1
-    keys = []
+    """Keys of a sorted set; different sets at least ``percent`` similar share one."""
+    count = len(shingles)
+    keys, single = [], False
     # The larger set of a pair sets the bands; it may be one size class above this one.
     for level in {count.bit_length(), int(count * 100 // percent).bit_length()} if count else ():
-        difference = int((1 - share) / (1 + share) * 2 * (1 << level))
-        if difference < 1:
+        if 2 * (100 - percent) * ((1 << level) - 1) < 100 + percent:
+            continue
+        bands = band_count(level, percent)
+        if not bands:
+            single = True
             continue
-        slots = min(enough, difference + 1) * BAND_SLOTS
+        slots = bands * BAND_SLOTS
         slot = ((shingles >> np.uint64(32)) * np.uint64(slots)) >> np.uint64(32)
         first = np.flatnonzero(np.append(True, slot[1:] != slot[:-1]))
         least = np.zeros(slots, np.uint64)
@@ -59,6 +78,9 @@ def band_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
         for column in least.reshape(-1, BAND_SLOTS).T:
             key = mix(key + column)
         keys.append(mix(key + (np.arange(len(filled), dtype=np.uint64) << np.uint64(8)) + np.uint64(level))[filled])
+    if single:
+        # Partners share at least percent * count / 100 n-grams, so the smallest shared one is among these.
+        keys.append(shingles[: count - -(-percent * count // 100) + 1])
     return np.concatenate([*keys, np.zeros(0, np.uint64)])
 
 

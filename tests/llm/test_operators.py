@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -260,6 +261,31 @@ def test_components_agree_with_all_pairs(spark, width, percent):
     assert {i: r.n_shingles for i, r in found.items()} == {i: len(s) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_similar_sets_share_a_key(percent):
+    pick = np.random.default_rng(percent)
+    pairs = 0
+    for size in [*range(1, 41), 63, 64, 127, 128, 300]:
+        for _ in range(400 if size <= 40 else 40):
+            shared = int(pick.integers(-(-size * percent // 100), size + 1))
+            most = shared * 100 // percent - size
+            extra = int(pick.integers(0, most + 1))
+            values = pick.integers(0, 1 << 64, size + extra, np.uint64)
+            one, other = np.sort(values[:size]), np.sort(values[size - shared :])
+            if shared == size and not extra:
+                continue
+            pairs += 1
+            assert 100 * shared >= percent * (size + extra)
+            assert np.intersect1d(jaccard_join.band_keys(one, percent), jaccard_join.band_keys(other, percent)).size, (size, len(other), shared)
+    assert pairs > 1000
+
+
+def test_short_texts_that_differ_by_one_word_are_linked(spark):
+    texts = [text for i in range(400) for text in (prose(1000 + i, 8), prose(1000 + i, 8) + " end")]
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(documents(spark, texts), 5, 80).collect()}
+    assert found == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_one_of_each_group_stays(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 100)
     text = prose(5, 100)
