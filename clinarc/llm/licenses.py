@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 #: label | keyword that every match holds | title in lower-case words | SPDX identifier in words
 LICENSES = """
-mit | mit | (?:the )?mit license | mit
+mit | mit license | (?:the )?mit license | mit
 mit-0 | mit no attribution | mit no attribution(?: license)? | mit 0
 apache | apache | apache(?: software)? license | apache
 apache-1.1 | apache | apache(?: software)? license(?: version)? 1 1 | apache 1 1
@@ -35,28 +35,28 @@ bsd-2-clause | bsd | (?:simplified bsd|bsd 2 clause|2 clause bsd)(?: license)? |
 bsd-3-clause | bsd | (?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd)(?: license)? | bsd 3 clause
 bsd-4-clause | bsd | (?:original bsd|bsd 4 clause|4 clause bsd)(?: license)? | bsd 4 clause
 0bsd | bsd | (?:zero clause bsd|bsd zero clause|0bsd)(?: license)? | 0bsd
-isc | isc | isc license | isc
+isc | isc license | isc license | isc
 zlib | zlib | zlib(?: libpng)? license | zlib
 libpng | libpng | libpng license | libpng
-mpl-1.1 | mozilla | mozilla public license(?: version| v)? 1 1 | mpl 1 1
-mpl-2.0 | mozilla | mozilla public license(?:(?: version| v)? 2(?: 0)?)? | mpl 2 0
-epl-1.0 | eclipse | eclipse public license(?: version| v)? 1(?: 0)? | epl 1 0
-epl-2.0 | eclipse | eclipse public license(?:(?: version| v)? 2(?: 0)?)? | epl 2 0
+mpl-1.1 | mozilla public | mozilla public license(?: version| v)? 1 1 | mpl 1 1
+mpl-2.0 | mozilla public | mozilla public license(?:(?: version| v)? 2(?: 0)?)? | mpl 2 0
+epl-1.0 | eclipse public | eclipse public license(?: version| v)? 1(?: 0)? | epl 1 0
+epl-2.0 | eclipse public | eclipse public license(?:(?: version| v)? 2(?: 0)?)? | epl 2 0
 cddl | development and distribution | common development and distribution license | cddl 1 [01]
 cpl-1.0 | common public | common public license | cpl 1 0
-eupl | european union | european union public licen[cs]e | eupl 1 [12]
-artistic | artistic | artistic license | artistic 1 0
-artistic-2.0 | artistic | artistic license(?: version| v)? 2(?: 0)? | artistic 2 0
-boost | boost | boost software license | bsl 1 0
+eupl | european union public | european union public licen[cs]e | eupl 1 [12]
+artistic | artistic license | artistic license | artistic 1 0
+artistic-2.0 | artistic license | artistic license(?: version| v)? 2(?: 0)? | artistic 2 0
+boost | boost software | boost software license | bsl 1 0
 unlicense | unlicense | (?:the )?unlicense | unlicense
 wtfpl | wtfpl | wtfpl | wtfpl
 postgresql | postgresql | postgresql license | postgresql
-python | python | python software foundation license | psf 2 0
+python | python software foundation | python software foundation license | psf 2 0
 openssl | openssl | openssl license | openssl
-php | php | php license | php 3 01
-ruby | ruby | ruby license | ruby
-vim | vim | vim license | vim
-x11 | x11 | x11 license | x11
+php | php license | php license | php 3 01
+ruby | ruby license | ruby license | ruby
+vim | vim license | vim license | vim
+x11 | x11 license | x11 license | x11
 ofl-1.1 | open font | (?:sil )?open font license | ofl 1 1
 odbl | database license | open database license | odbl 1 0
 odc-by | open data commons | open data commons attribution license | odc by 1 0
@@ -72,9 +72,6 @@ public-domain | public domain | public domain | public domain
 all-rights-reserved | rights reserved | all rights reserved | all rights reserved
 """
 
-#: Only texts with one of these are scanned at all.
-MARKERS = ("licen", "copyright", "public domain", "rights reserved", "spdx", "cc0", "wtfpl")
-
 #: Phrases that name a licence family on their own, and their labels.
 FAMILY_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -118,17 +115,20 @@ def scan_licenses(rows: DataFrame, text: str = "text") -> DataFrame:
     ``detections`` lists the signature matches (start, upto, rank, label, strength) left
     after suppression, in text order.  Null and empty texts have no words and empty lists.
     """
-    rules = json.dumps(signature_rules())
-    listed = "array<struct<keyword:string,pattern:string,rank:int,label:string,strength:double>>"
+    by_keyword: dict[str, list[dict]] = {}
+    for rule in signature_rules():
+        by_keyword.setdefault(rule["keyword"], []).append(rule)
+    rules = json.dumps([{"keyword": keyword, "rules": held} for keyword, held in by_keyword.items()])
+    listed = "array<struct<keyword:string,rules:array<struct<pattern:string,rank:int,label:string,strength:double>>>>"
     family = f"(?<= )(?:{'|'.join(map(re.escape, FAMILY_PHRASES))})(?= )".replace("\\ ", " ")
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS, " ")), F.lit(" "))
-    marked = F.lit(False)
-    for marker in MARKERS:
-        marked = marked | F.contains("_words", F.lit(marker))
+    named = " OR ".join(f"contains(_words, '{phrase}')" for phrase in FAMILY_PHRASES)
 
     spans = f"""
         flatten(flatten(transform(
-            filter(from_json('{_quoted(rules)}', '{listed}'), r -> contains(_words, r.keyword) AND _words RLIKE r.pattern),
+            filter(
+                flatten(transform(filter(from_json('{_quoted(rules)}', '{listed}'), k -> contains(_words, k.keyword)), k -> k.rules)),
+                r -> _words RLIKE r.pattern),
             r -> transform(array({_marks('_words', 'r.pattern')}), m -> zip_with(
                 filter(m, x -> startswith(x.w, '\u0001')), filter(m, x -> endswith(x.w, '\u0002')),
                 (first, last) -> named_struct('start', first.at, 'upto', -(last.at + 1), 'rank', r.rank, 'label', r.label, 'strength', r.strength))))))
@@ -153,12 +153,11 @@ def scan_licenses(rows: DataFrame, text: str = "text") -> DataFrame:
     return (
         rows.drop("n_words", "phrases", "detections")
         .withColumn("_words", words)
-        .withColumn("_marked", marked)
-        .withColumn("_spans", _only_if("_marked", spans, f"array<{SPAN}>"))
+        .withColumn("_spans", F.expr(spans))
         .withColumn("n_words", F.when(F.length("_words") > 2, blanks - 1).otherwise(0).cast("long"))
-        .withColumn("phrases", _only_if("_marked", places, "array<struct<start:int,label:string>>"))
+        .withColumn("phrases", _only_if(named, places, "array<struct<start:int,label:string>>"))
         .withColumn("detections", _only_if("size(_spans) > 0", kept, f"array<{SPAN}>"))
-        .drop("_words", "_marked", "_spans")
+        .drop("_words", "_spans")
     )
 
 

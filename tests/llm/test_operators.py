@@ -114,6 +114,12 @@ def test_license_detections_and_suppression(spark):
     assert [r.n_words for r in found] == [10, 12, 4, 0, 0, 6]
 
 
+def test_license_names_without_the_word_license(spark):
+    texts = ["Available under Creative Commons Attribution 4.0", "released under BSD 3-Clause", "permit the vim and python limits"]
+    found = licenses.scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [[d.label for d in r.detections] for r in found] == [["cc-by"], ["bsd-3-clause"], []]
+
+
 def test_license_phrases_agree_with_a_word_scan(spark):
     pick = random.Random(1)
     pieces = ["MIT", "license", "Apache", "general", "public", "x", "É", ".", "-", "\n", "licensemit"]
