@@ -120,6 +120,27 @@ def test_license_names_without_the_word_license(spark):
     assert [[d.label for d in r.detections] for r in found] == [["cc-by"], ["bsd-3-clause"], []]
 
 
+def test_license_texts_without_their_title(spark):
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so"
+    texts = {
+        grant + ", subject to the following conditions:": "mit",
+        grant + ".\n\nTHE SOFTWARE IS PROVIDED \"AS IS\"": "mit-0",
+        "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that": "bsd",
+        "Neither the name of the copyright holder nor the names of its\n * contributors may be used to endorse or promote products derived from\n * this software": "bsd-3-clause",
+        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License": "gpl-3.0",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "see https://creativecommons.org/licenses/by-sa/4.0/": "cc-by-sa",
+    }
+    found = licenses.scan_licenses(documents(spark, list(texts))).orderBy("doc_id").collect()
+    assert [[d.label for d in r.detections] for r in found] == [[label] for label in texts.values()]
+
+
+def test_license_sentences_hold_their_keyword():
+    for line in licenses.SENTENCES.strip().splitlines():
+        _, _, keyword, sentence = line.split(" | ")
+        assert keyword in sentence
+
+
 def test_license_phrases_agree_with_a_word_scan(spark):
     pick = random.Random(1)
     pieces = ["MIT", "license", "Apache", "general", "public", "x", "É", ".", "-", "\n", "licensemit"]
