@@ -60,8 +60,8 @@ def band_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a sorted set; different sets at least ``percent`` similar share one."""
     count = len(shingles)
     keys, single = [], False
-    # The larger set of a pair sets the bands; it may be one size class above this one.
-    for level in {count.bit_length(), int(count * 100 // percent).bit_length()} if count else ():
+    # The larger set of a pair sets the bands; it may be some size classes above this one.
+    for level in range(count.bit_length(), (count * 100 // percent).bit_length() + 1) if count else ():
         if 2 * (100 - percent) * ((1 << level) - 1) < 100 + percent:
             continue
         bands = band_count(level, percent)

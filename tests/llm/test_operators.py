@@ -307,6 +307,12 @@ def test_similar_sets_share_a_key(percent):
     assert pairs > 1000
 
 
+def test_sets_of_very_different_size_share_a_key():
+    values = np.random.default_rng(3).integers(0, 1 << 64, 10_001, np.uint64)
+    one, other = np.sort(values[:5_001]), np.sort(values)
+    assert np.intersect1d(jaccard_join.band_keys(one, 30), jaccard_join.band_keys(other, 30)).size
+
+
 def test_short_texts_that_differ_by_one_word_are_linked(spark):
     texts = [text for i in range(400) for text in (prose(1000 + i, 8), prose(1000 + i, 8) + " end")]
     found = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(documents(spark, texts), 5, 80).collect()}
