@@ -5,10 +5,14 @@ Each function takes (spark, folder of Parquet tables) and returns a lazy DataFra
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinarc.llm import (
+    byte_bpe,
     decontamination,
     jaccard_join,
     licenses,
@@ -136,3 +140,19 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     root = work_dir(spark, "warc")
     warc.write_archives(read_table(spark, folder, "pages"), root)
     return warc.read_archives(spark, root).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def token_digests(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
+    """Encode every document with a byte-level BPE vocabulary and decode it again.
+
+    ``rank_file`` defaults to the vocabulary for many languages in the folder TOKENIZER_DIR.
+    """
+    ranks = Path(rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")).read_bytes()
+    docs = read_table(spark, folder, "documents").select("doc_id", byte_bpe.token_ids("text", ranks).alias("ids"))
+    # The generator keeps the encoder from running again for every use of its result.
+    return docs.select("doc_id", F.explode(F.array("ids")).alias("ids")).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(byte_bpe.decoded_bytes("ids", ranks), 256).alias("decoded_sha256"),
+    )
