@@ -13,44 +13,48 @@ from clinarc.session import work_dir
 HOT_SHARE = 0.001
 
 
-def _lowest(edges: DataFrame) -> DataFrame:
-    """Each node's smallest neighbour, and its number of edges."""
-    return edges.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n"))
+def _hang(edges: DataFrame, total: int, path: str) -> DataFrame:
+    """The edges (a, b) with the smallest neighbour ``low`` of their node a; ``total`` bounds their number.
 
-
-def _with_lowest(edges: DataFrame, low: DataFrame, total: int) -> DataFrame:
-    """The edges with the smallest neighbour of their node a; ``total`` is their number."""
-    hot = F.broadcast(low.where(F.col("n") > HOT_SHARE * total).select("a", "low"))
-    rest = edges.join(hot.select("a"), "a", "left_anti").join(low.select("a", "low"), "a")
-    return edges.join(hot, "a").unionByName(rest)
+    The edges of a node with very many neighbours stay spread over all tasks.
+    """
+    edges.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n")).write.parquet(path)
+    low = edges.sparkSession.read.schema(edges.select("a", F.col("b").alias("low"), F.lit(0).cast("long").alias("n")).schema).parquet(path)
+    hot = low.where(F.col("n") > HOT_SHARE * total).select("a", F.col("low").alias("_hot"))
+    rest = low.where(F.col("n") <= HOT_SHARE * total).select("a", "low")
+    joined = edges.join(F.broadcast(hot), "a", "left")
+    common = joined.where("_hot IS NOT NULL").select("a", "b", F.col("_hot").alias("low"))
+    return common.unionByName(joined.where("_hot IS NULL").drop("_hot").join(rest, "a"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Columns node and root for every node of the edges (a, b), root being its smallest node.
 
     Each round hangs all larger neighbours of a node on its smallest one, then all smaller
-    neighbours; edges only ever decrease in number, and the table is written between rounds.
-    The edges of a node with very many neighbours stay spread over all tasks.
+    neighbours; edges only ever decrease in number.  Every step is written, so plans stay
+    small however many rounds there are, and a lost executor costs one step.
     """
     spark = edges.sparkSession
     folder = work_dir(spark, "components")
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     before = None
     for turn in range(100):
-        path = f"{folder}/{turn}"
-        edges.write.parquet(path)
-        edges = spark.read.schema(edges.schema).parquet(path)
+        edges = written(edges, f"{turn}")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 40))).first()
-        if now == before:
+        if now == before or not now[0]:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
             )
         before = now
-        both = edges.union(edges.select("b", "a"))
-        pulled = _with_lowest(both, _lowest(both), 2 * now[0])
+        pulled = _hang(edges.union(edges.select("b", "a")), 2 * now[0], f"{folder}/{turn}-all")
         larger = pulled.where("b > a").select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
+        larger = written(larger, f"{turn}-larger")
         # Every edge gives at most one of the larger ones, so now[0] bounds their number from above.
-        low = _lowest(larger)
-        moved = _with_lowest(larger, low, now[0]).where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = moved.union(low.select("a", F.col("low").alias("b"))).distinct()
+        moved = _hang(larger, now[0], f"{folder}/{turn}-smaller")
+        edges = moved.select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("low").alias("b")).distinct()
     raise RuntimeError("connected components did not settle in 100 rounds")
