@@ -13,6 +13,7 @@ Texts are first cut by a split pattern, and every match is encoded on its own.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -26,9 +27,12 @@ from pyspark.sql import functions as F
 #: Split pattern of the byte-level vocabularies in common use.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Characters of a text that are split at a time, and distinct matches remembered by a task.
+#: Characters of a text that are split at a time.
 WINDOW = 1 << 18
+
+#: Entries of each table of results that a process remembers, and bytes of the longest match in them.
 REMEMBERED = 1 << 19
+SHORT = 64
 
 
 class Vocabulary:
@@ -43,7 +47,7 @@ class Vocabulary:
         self.longest = max(map(len, self.ids))
         self.pattern = regex.compile(pattern)
         self.may_follow = lru_cache(REMEMBERED)(self._may_follow)
-        self.matches = _Matches(self)
+        self.matches, self.prefixes = _Matches(self), _ShortPrefixes(self)
 
     def merge(self, data: bytes) -> list[int]:
         """Encoding by its definition: join the pair of lowest rank, leftmost first, until none is left."""
@@ -69,24 +73,24 @@ class Vocabulary:
         window begins there.
         """
         at, size = 0, WINDOW
-        while at < len(text):
+        while at + size < len(text):
             found = self.pattern.findall(text, at, at + size)
-            if at + size < len(text):
-                if len(found) < 2:
-                    size *= 2
-                    continue
-                found.pop()
+            if len(found) < 2:
+                size *= 2
+                continue
+            found.pop()
             yield found
             at, size = at + sum(map(len, found)), WINDOW
+        yield self.pattern.findall(text, at)
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text."""
-        parts = [np.fromiter(chain.from_iterable(map(self.matches.__getitem__, found)), np.int32) for found in self.split(text)]
-        return np.concatenate(parts) if parts else np.zeros(0, np.int32)
+        return np.frombuffer(b"".join(chain.from_iterable(map(self.matches.__getitem__, found) for found in self.split(text))), np.int32)
 
     def extend(self, text: str, ids: np.ndarray, more: str) -> np.ndarray:
         """Token ids of ``text + more`` from those of ``text``: only its last match is encoded again."""
-        last = next(reversed([found[-1] for found in self.split(text)]), "")
+        last = [found[-1:] for found in self.split(text)][-1]
+        last = last[0] if last else ""
         size, keep = len(last.encode()), len(ids)
         while size > 0:
             keep -= 1
@@ -98,23 +102,55 @@ class Vocabulary:
 
 
 class _Matches(dict):
-    """Tokens of the split pattern's matches; short ones are remembered."""
+    """Tokens of the split pattern's matches as the bytes of 32-bit numbers; short ones are remembered."""
 
     def __init__(self, words: Vocabulary):
         self.words = words
 
-    def __missing__(self, match: str) -> tuple[int, ...]:
+    def __missing__(self, match: str) -> bytes:
         data = match.encode()
         # A match that is a token itself is that token, even if merging would not give it.
         whole = self.words.ids.get(data)
-        tokens = (whole,) if whole is not None else tuple(PrefixTokens(self.words, data).encoding())
-        if len(match) <= 64:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[match] = tokens
+        if whole is not None:
+            tokens = [whole]
+        elif len(data) > SHORT:
+            return np.array(PrefixTokens(self.words, data).encoding(), np.int32).tobytes()
+        else:
+            tokens = self.words.prefixes.encoding(data)
+        tokens = array("i", tokens).tobytes()
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[match] = tokens
         return tokens
 
 
+class _ShortPrefixes(dict):
+    """Last token of every prefix met in short matches: words that begin alike share them."""
+
+    def __init__(self, words: Vocabulary):
+        self.words = words
+        self[b""] = None
+
+    def __missing__(self, prefix: bytes) -> int:
+        ids, may_follow = self.words.ids, self.words.may_follow
+        for at in range(len(prefix)):
+            token = ids.get(prefix[at:])
+            if token is not None and may_follow(self[prefix[:at]], token):
+                self[prefix] = token
+                return token
+        raise ValueError(f"no token ends {prefix!r}")
+
+    def encoding(self, data: bytes) -> list[int]:
+        if len(self) >= REMEMBERED:
+            self.clear()
+            self[b""] = None
+        out, tokens = [], self.words.tokens
+        while data:
+            out.append(self[data])
+            data = data[: -len(tokens[out[-1]])]
+        return out[::-1]
+
+
 class PrefixTokens:
     """A byte string with the last token of each of its prefixes."""
 
@@ -140,13 +176,16 @@ class PrefixTokens:
         """Compute the entries from ``begin`` on; ``old`` are earlier ones of the last prefixes."""
         data, last = self.data, self.last
         ids, may_follow, longest = self.vocabulary.ids, self.vocabulary.may_follow, self.vocabulary.longest
-        shift, same = len(data) + 1 - len(old), 0
+        shift, same, at = len(data) + 1 - len(old), 0, 0
         for end in range(begin, len(data) + 1):
-            for at in range(end - longest if end > longest else 0, end):
-                token = ids.get(data[at:end])
-                if token is not None and may_follow(last[at], token):
-                    last.append(token)
-                    break
+            # The last token often begins where that of the prefix before began.
+            token = ids.get(data[at:end])
+            if token is None or not may_follow(last[at], token):
+                for at in range(end - longest if end > longest else 0, end):
+                    token = ids.get(data[at:end])
+                    if token is not None and may_follow(last[at], token):
+                        break
+            last.append(token)
             if old and end >= shift:
                 # An entry depends on the bytes and entries of one token's length before it.
                 same = same + 1 if token == old[end - shift] else 0
