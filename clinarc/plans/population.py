@@ -7,7 +7,7 @@ DuckDB SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinarc.functions.dates import ISO_SHAPE
@@ -40,10 +40,14 @@ def _results_by_patient(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def condition_code(column: str = "PrimaryCondition") -> Column:
+    """The diagnosis code in the first brackets of a condition text; null if there is none."""
+    return F.nullif(F.regexp_extract(column, r"(?s)^[^(]*\(([^)]*)\)", 1), F.lit(""))
+
+
 def condition_burden(spark: SparkSession, root: str) -> DataFrame:
     """Patients, reimbursed cost and abnormal lab results per diagnosis code, null included."""
-    code = F.nullif(F.regexp_extract("PrimaryCondition", r"(?s)^[^(]*\(([^)]*)\)", 1), F.lit(""))
-    coded = warehouse_patients(spark, root).select(code.alias("condition_code"), "PatientID").distinct()
+    coded = warehouse_patients(spark, root).select(condition_code().alias("condition_code"), "PatientID").distinct()
     return (
         coded.join(_claims_by_patient(spark, root), "PatientID", "left")
         .join(_results_by_patient(spark, root), "PatientID", "left")

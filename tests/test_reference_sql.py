@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same_columns, assert_same_rows, duck
 
-PLAN_MODULES = ("patients", "claims", "labs", "warehouse", "population", "extracts", "findings", "streams")
+PLAN_MODULES = ("patients", "claims", "labs", "warehouse", "population", "outreach", "deliveries", "extracts", "findings", "streams")
 
 
 def _pairs():
