@@ -1,22 +1,20 @@
 """Skew-safe building blocks: expanding counted rows and numbering rows in a global order.
 
-Both start from rows that stand for ``n`` identical copies (the output of a
-``groupBy(...).count()``, whose partial aggregation already collapsed copies map-side),
-so a group of copies holding a large share of the table never reaches a single task as
-individual rows.
-
-* :func:`explode_counts` turns each counted row back into ``n`` rows.  Small counts are
+* :func:`explode_counts` starts from rows that stand for ``n`` identical copies (the output
+  of a ``groupBy(...).count()``, whose partial aggregation already collapsed copies map-side),
+  so a group of copies holding a large share of the table never reaches a single task as
+  individual rows.  It turns each counted row back into ``n`` rows.  Small counts are
   exploded in place; counts above ``block_rows`` are first cut into blocks of at most
   ``block_rows`` copies, the blocks are spread over the cluster with a fixed-size
   repartition, and only then expanded, so no task emits more than ``block_rows`` copies
   of one hot row.
 * :func:`assign_positions` gives every row its 1-based position in a total order
-  without a single-partition window: distinct rows are range-partitioned and sorted,
-  each partition's row total is turned into an offset, and positions are the offset
-  plus a running count within the partition.
+  without a single-partition window: rows are range-partitioned and sorted once, and
+  positions are the row's number in its partition plus the rows of all partitions before.
 * :func:`salted_join` joins on a key that may be hot: keys holding at least a fixed
   share of the rows (so at most 1/share keys, a proven bound for a broadcast) are
-  spread over salt buckets, and only their partner rows are replicated.
+  spread over as many tasks as they hold such shares, and only their partner rows are
+  replicated.
 """
 
 from __future__ import annotations
@@ -26,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinarc.session import checkpoint_root
+from clinarc.session import work_dir
 
 DEFAULT_BLOCK_ROWS = 1_000_000
 
@@ -65,35 +63,41 @@ def explode_counts(
     return out if index_col else out.drop(idx)
 
 
-def assign_positions(
-    df: DataFrame,
-    order: Sequence[Column],
-    position_col: str = "position",
-    block_rows: int = DEFAULT_BLOCK_ROWS,
-) -> DataFrame:
+def assign_positions(df: DataFrame, order: Sequence[Column], position_col: str = "position") -> DataFrame:
     """Add ``position_col``: 1..n following ``order``; identical rows take consecutive positions.
 
-    ``order`` must be a total order on distinct rows (it may leave only exact copies
-    tied).  The range-partitioned distinct rows are checkpointed so that the partition
-    totals and the rows they offset come from the same materialized partitioning.
+    ``order`` must be a total order on distinct rows (it may leave only exact copies tied).
+    The rows are written with a number each before they are sorted, which splits large groups
+    of copies and makes a repeated task deal its rows as the first time.  The sort is the only
+    shuffle.
     """
-    cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = counted.repartitionByRange(_shuffle_partitions(df), *order).sortWithinPartitions(*order)
-    checkpoint_root(df.sparkSession)
-    tagged = ranged.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    spark, folder = df.sparkSession, work_dir(df.sparkSession, "positions")
 
-    within = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = tagged.withColumn("_cum", F.sum("_n").over(within))
+    def written(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-    totals = tagged.groupBy("_pid").agg(F.sum("_n").alias("_pn"))
+    rows = written("rows", df.withColumn("_row", F.monotonically_increasing_id()))
+    ranged = rows.repartitionByRange(_shuffle_partitions(df), *order, "_row").sortWithinPartitions(*order, "_row").drop("_row")
+    # The upper bits hold the partition's number, the lower 33 the row's number in it.
+    placed = written("sorted", ranged.withColumn("_at", F.monotonically_increasing_id()))
+    part, number = F.shiftrightunsigned("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
+
+    totals = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
     # One row per partition: a fixed, small input, so a single-partition window is fine.
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_pn").over(before), F.lit(0))).select("_pid", "_off")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    return placed.join(F.broadcast(offsets), part == F.col("_part")).select(*df.columns, (F.col("_before") + number + 1).alias(position_col))
+
 
-    first = running.join(F.broadcast(offsets), "_pid").withColumn("_first", F.col("_off") + F.col("_cum") - F.col("_n") + 1)
-    expanded = explode_counts(first, "_n", index_col="_i", block_rows=block_rows)
-    return expanded.select(*cols, (F.col("_first") + F.col("_i")).cast("long").alias(position_col))
+def _hot_counts(df: DataFrame, key: str, min_share: float) -> DataFrame:
+    """(key, _shares): keys with at least ``min_share`` of the rows, and how many such shares they hold."""
+    if min_share <= 0:
+        raise ValueError("min_share must be above 0")
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows").alias("_total")).scalar()
+    hot = counts.where(F.col(key).isNotNull() & (F.col("_rows") >= total * F.lit(min_share)))
+    return hot.select(key, F.ceil(F.col("_rows") / (total * F.lit(min_share))).cast("int").alias("_shares"))
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float = 0.001) -> DataFrame:
@@ -103,11 +107,7 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.001) -> DataFrame:
     of those counts, taken as a scalar subquery.  The result is small by construction,
     so it may be broadcast; a share of zero, which would lift that bound, is refused.
     """
-    if min_share <= 0:
-        raise ValueError("min_share must be above 0")
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows").alias("_total")).scalar()
-    return counts.where(F.col(key).isNotNull() & (F.col("_rows") >= total * F.lit(min_share))).select(key)
+    return _hot_counts(df, key, min_share).select(key)
 
 
 def salted_join(
@@ -116,28 +116,16 @@ def salted_join(
     key: str,
     how: str = "inner",
     min_share: float = 0.001,
-    salts: int = 64,
+    salts: int = 1000,
 ) -> DataFrame:
-    """Equi-join on ``key`` that spreads the rows of hot keys over ``salts`` tasks.
+    """Equi-join on ``key`` that spreads the rows of hot keys in proportion to their number.
 
-    Rows of ``big`` whose key is hot get a random salt in [0, salts); the ``small`` rows
-    of hot keys are replicated once per salt, all other rows use salt 0.  A key holding a
-    third of ``big`` is then joined by ``salts`` tasks instead of one, and only the hot
-    keys' rows of ``small`` are copied.  ``how`` may be "inner" or "left" (``big`` on
-    the left).
+    A hot key with n times ``min_share`` of the rows of ``big`` is joined by n tasks, at most
+    ``salts``; its rows of ``small`` are replicated once for each.  All other rows are joined as
+    usual.  A row's task follows from its values, so a repeated task deals its rows as the
+    first time.  ``how`` may be "inner" or "left" (``big`` on the left).
     """
-    hot = F.broadcast(hot_keys(big, key, min_share).withColumn("_hot", F.lit(True)))
-    big_salted = (
-        big.join(hot, key, "left")
-        .withColumn("_salt", F.when(F.col("_hot"), F.floor(F.rand(17) * salts).cast("int")).otherwise(F.lit(0)))
-        .drop("_hot")
-    )
-    small_salted = (
-        small.join(hot, key, "left")
-        .withColumn(
-            "_salt",
-            F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
-        )
-        .drop("_hot")
-    )
-    return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")
+    hot = F.broadcast(_hot_counts(big, key, min_share).select(key, F.least("_shares", F.lit(salts)).alias("_salts")))
+    salted = big.join(hot, key, "left").withColumn("_salt", F.coalesce(F.pmod(F.xxhash64(*big.columns), "_salts").cast("int"), F.lit(0)))
+    copied = small.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
+    return salted.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")

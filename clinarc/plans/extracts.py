@@ -6,9 +6,10 @@ view (for the parsers) or the raw patient view (for the export).
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -162,30 +163,36 @@ class ConvertRun:
     previews: dict[str, str]
 
 
+def share_extracts(tables: Mapping[str, DataFrame], location: str) -> ConvertRun:
+    """Write typed extracts, which carry file_name and line_no, as worksheet-sized CSV shards.
+
+    One output folder per extract, replaced on every run.  Rows are counted while they are
+    written.
+    """
+    base, outputs, shapes, previews = location.rstrip("/"), {}, [], {}
+    for name, rows in tables.items():
+        outputs[name], previews[name] = f"{base}/{name}", f"{base}/{name}_preview"
+        columns, counted = [c for c in rows.columns if c not in ("file_name", "line_no")], Observation()
+        files.write_worksheet_csv(rows.select(*columns).observe(counted, F.count(F.lit(1)).alias("n")), outputs[name])
+        shapes.append((name, counted.get["n"], len(columns)))
+        preview_rows(rows, 5, ["file_name", "line_no"]).write.mode("overwrite").parquet(previews[name])
+    spark = next(iter(tables.values())).sparkSession
+    return ConvertRun(outputs, spark.createDataFrame(shapes, "extract string, row_count long, column_count int"), previews)
+
+
 def convert_extracts(lines: DataFrame, location: str, kinds=(ex.CLAIMS, ex.LABS)) -> ConvertRun:
     """Convert the claims and lab text extracts into worksheet-sized CSV shards.
 
-    One output folder per extract, replaced on every run (a restarted run yields the
-    same output).  The shape report is computed from the written copies.
+    Every line is parsed once, into a typed table below ``location``; copies and previews are
+    written from there.  A restarted run yields the same output.
     """
-    spark = lines.sparkSession
-    base = location.rstrip("/")
-    outputs, shapes, previews = {}, None, {}
+    typed = {}
     for k in kinds:
+        path = f"{location.rstrip('/')}/{k.name}_rows"
         rows = ex.scan_delimited(lines, k)
-        path = f"{base}/{k.name}"
-        files.write_worksheet_csv(rows.select(*k.column_names), path)
-        outputs[k.name] = path
-        written = files.read_csv(spark, path, k.schema)
-        shape = written.agg(
-            F.lit(k.name).alias("extract"),
-            F.count(F.lit(1)).cast("long").alias("row_count"),
-            F.lit(len(written.columns)).cast("int").alias("column_count"),
-        )
-        shapes = shape if shapes is None else shapes.unionByName(shape)
-        previews[k.name] = f"{base}/{k.name}_preview"
-        preview_rows(rows, 5, ["file_name", "line_no"]).write.mode("overwrite").parquet(previews[k.name])
-    return ConvertRun(outputs=outputs, shapes=shapes, previews=previews)
+        rows.write.mode("overwrite").parquet(path)
+        typed[k.name] = lines.sparkSession.read.schema(rows.schema).parquet(path)
+    return share_extracts(typed, location)
 
 
 def convert_extract(spark: SparkSession, root: str) -> DataFrame:
@@ -211,9 +218,10 @@ WRITE_CLEAN_CSV_SQL = patient_sql.EXPORT_CLEANED_SQL
 
 @dataclass
 class EhrRun:
-    """Folders of the patient job: the cleaned table as CSV and each report as Parquet."""
+    """Folders of the patient job: the cleaned table as CSV and as Parquet, and each report as Parquet."""
 
     cleaned: str
+    rows: str
     reports: dict[str, str]
 
 
@@ -235,18 +243,20 @@ def audit_and_clean_patients(raw: DataFrame, output: str) -> EhrRun:
 
     report("audit", audit.audit_report(raw))
     report("nonstandard_dates", audit.nonstandard_date_rows(raw))
-    files.write_csv(clean_patients_export(raw), f"{base}/cleaned")
-    cleaned = files.read_csv(raw.sparkSession, f"{base}/cleaned", PATIENT_SCHEMA)
+    # CSV cannot tell an empty text from a missing one, so the reports read the rows themselves.
+    clean_patients_export(raw).write.mode("overwrite").parquet(f"{base}/rows")
+    cleaned = raw.sparkSession.read.schema(PATIENT_SCHEMA).parquet(f"{base}/rows")
+    files.write_csv(cleaned, f"{base}/cleaned")
     report("cleaning", audit.cleaning_report(raw, _export_row_steps))
     report("gender", audit.value_counts(cleaned, "Gender"))
     report("iso_check", audit.iso_date_check(cleaned))
-    return EhrRun(cleaned=f"{base}/cleaned", reports=reports)
+    return EhrRun(cleaned=f"{base}/cleaned", rows=f"{base}/rows", reports=reports)
 
 
 def ehr_audit_and_clean(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the patient job's export-cleaned table (also written as a CSV folder)."""
     run = audit_and_clean_patients(patient_records(spark, root), work_dir(spark, "ehr_clean"))
-    return files.read_csv(spark, run.cleaned, PATIENT_SCHEMA)
+    return spark.read.schema(PATIENT_SCHEMA).parquet(run.rows)
 
 
 EHR_AUDIT_AND_CLEAN_SQL = patient_sql.EXPORT_CLEANED_SQL

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinarc.operators import cohorts
-from clinarc.plans.extracts import audit_and_clean_patients, convert_extracts, ingest_extracts
+from clinarc.plans.extracts import audit_and_clean_patients, ingest_extracts, share_extracts
 from clinarc.plans.profiles import clean_patients_warehouse
-from clinarc.plans.warehouse import claims_and_labs_indicators
+from clinarc.plans.warehouse import BY_PATIENT, claims_and_labs_indicators
 from clinarc.session import work_dir
 from clinarc.sources import catalog
 from clinarc.sources import extracts as ex
@@ -25,16 +25,20 @@ def report_findings(lines: DataFrame, location: str) -> DataFrame:
     """
     spark, base = lines.sparkSession, location.rstrip("/")
     loaded = ingest_extracts(lines, f"{base}/loaded")
-    people, claims, labs = (
-        spark.read.parquet(loaded.tables[kind.name]).select(*kind.column_names) for kind in (ex.PATIENTS, ex.CLAIMS, ex.LABS)
-    )
-    convert_extracts(lines, f"{base}/shared")
+    typed = {kind: spark.read.parquet(loaded.tables[kind.name]) for kind in ex.KINDS}
+    people, claims, labs = (rows.select(*kind.column_names) for kind, rows in typed.items())
+    share_extracts({kind.name: typed[kind] for kind in (ex.CLAIMS, ex.LABS)}, f"{base}/shared")
     audit_and_clean_patients(people, f"{base}/patients")
     indicators = claims_and_labs_indicators(claims, labs)
     indicators.payer_totals.write.mode("overwrite").parquet(f"{base}/listings/payer_totals")
     indicators.high_risk_results.write.mode("overwrite").parquet(f"{base}/listings/high_risk_results")
-    tables = {"patients": clean_patients_warehouse(people), "pharmacy_claims": claims, "lab_results": labs}
-    catalog.publish_tables(tables, f"{base}/warehouse", source=loaded.staged)
+    # Text extracts carry no submission and report times; the published tables have columns for them.
+    tables = {
+        "patients": clean_patients_warehouse(people),
+        "pharmacy_claims": claims.withColumn("SubmittedAt", F.lit(None).cast("timestamp_ntz")),
+        "lab_results": labs.withColumn("ResultedAt", F.lit(None).cast("timestamp_ntz")),
+    }
+    catalog.publish_tables(tables, f"{base}/warehouse", source=loaded.staged, bucket_by=BY_PATIENT)
 
     published = spark.table("patients")
     counted = {

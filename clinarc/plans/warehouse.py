@@ -202,9 +202,17 @@ KPI_SUMMARY_SQL = (
 
 WAREHOUSE_TABLES = ("patients", "pharmacy_claims", "lab_results")
 
+#: Tables joined by patient.  Lab results are not stored by patient: one of them may hold a tenth
+#: of all rows, which would make one file of them.
+BY_PATIENT = {"patients": "PatientID", "pharmacy_claims": "PatientID"}
+
+
+def _extract_fingerprint(spark: SparkSession, root: str) -> str:
+    return catalog.file_fingerprint(spark, [table_path(root, name) for name in ("patient_records", "pharmacy_claims", "lab_results")])
+
 
 def publish_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Publish cleaned patients, claims and lab results as named tables; report their row counts."""
+    """Publish cleaned patients, claims and lab results as one set of named tables; report their row counts."""
     location = work_dir(spark, "warehouse")
     return catalog.publish_tables(
         {
@@ -214,6 +222,8 @@ def publish_tables(spark: SparkSession, root: str) -> DataFrame:
         },
         location,
         source=root,
+        fingerprint=_extract_fingerprint(spark, root),
+        bucket_by=BY_PATIENT,
     )
 
 
@@ -268,10 +278,10 @@ GROUP BY p.Gender, c.Payer
 def run_sql(spark: SparkSession, root: str, sql: str = COHORT_PAYER_MIX_SPARK_SQL) -> DataFrame:
     """Run caller-supplied Spark SQL over the warehouse tables of ``root``.
 
-    The tables are published on the first call for a folder and queried from then on; run
-    :func:`publish_tables` again to take up new extracts.
+    The tables are published if the current ones come from another folder, or if a file of the
+    folder was added, removed or replaced since.
     """
-    if not all(catalog.published_from(spark, name) == root for name in WAREHOUSE_TABLES):
+    if catalog.published_source(spark) != (root, _extract_fingerprint(spark, root)):
         publish_tables(spark, root)
     return catalog.run_sql(spark, sql)
 

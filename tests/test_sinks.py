@@ -9,7 +9,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from clinarc.operators.cohorts import patient_payers
 from clinarc.plans.extracts import audit_and_clean_patients, convert_extracts, ingest_extracts
+from clinarc.plans import warehouse
 from clinarc.plans.warehouse import table_shape
 from clinarc.schemas import EXTRACT_LINE_SCHEMA, PATIENT_SCHEMA
 from clinarc.sources import catalog, files
@@ -113,14 +115,61 @@ def test_patient_job_writes_every_step(spark, small_root, scratch):
     assert written["audit"] <= min(os.path.getmtime(p) for p in glob.glob(f"{run.cleaned}/part-*"))
 
 
-def test_failed_publishing_leaves_the_old_table(spark, scratch):
-    catalog.publish_table(spark.range(3), "publishing_test", scratch, source="first")
-    broken = spark.range(3).select(F.raise_error(F.lit("broken input")).alias("id"))
+def test_stopped_publishing_leaves_the_old_set(spark, scratch):
+    good = {"snapshot_one": spark.range(3), "snapshot_two": spark.range(4)}
+    broken = {"snapshot_one": spark.range(7), "snapshot_two": spark.range(3).select(F.raise_error(F.lit("broken input")).cast("long").alias("id"))}
+    assert [tuple(r) for r in catalog.publish_tables(good, scratch, "first", "1").collect()] == [("snapshot_one", 3), ("snapshot_two", 4)]
     with pytest.raises(Exception, match="broken input"):
-        catalog.publish_table(broken, "publishing_test", scratch, source="second")
-    assert spark.table("publishing_test").count() == 3
-    assert catalog.published_from(spark, "publishing_test") == "first"
-    assert catalog.published_from(spark, "no_such_table") is None
+        catalog.publish_tables(broken, scratch, "second", "2")
+    assert (spark.table("snapshot_one").count(), spark.table("snapshot_two").count()) == (3, 4)
+    assert catalog.published_source(spark) == ("first", "1")
+
+    catalog.publish_tables({"snapshot_one": spark.range(5), "snapshot_two": spark.range(6)}, scratch, "it's", "3")
+    assert (spark.table("snapshot_one").count(), spark.table("snapshot_two").count()) == (5, 6)
+    assert catalog.published_source(spark) == ("it's", "3")
+    assert len(catalog.old_snapshots(spark, "snapshot_one")) == 2
+    assert len(catalog.old_snapshots(spark, "snapshot_two")) == 1
+
+
+def test_other_tables_are_not_replaced(spark, scratch):
+    spark.range(1).write.option("path", f"{scratch}/own").saveAsTable("own_table")
+    with pytest.raises(ValueError, match="not published here"):
+        catalog.publish_tables({"own_table": spark.range(2)}, scratch)
+    assert spark.table("own_table").count() == 1
+
+
+def test_sql_sees_replaced_extracts(spark, small_root, scratch, monkeypatch):
+    for name in ("patient_records", "pharmacy_claims", "lab_results"):
+        spark.read.parquet(f"{small_root}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    count = lambda: warehouse.run_sql(spark, scratch, "SELECT count(*) FROM pharmacy_claims").first()[0]
+    rows = spark.read.parquet(f"{small_root}/pharmacy_claims.parquet")
+    assert count() == rows.count()
+    rows.limit(5).write.mode("overwrite").parquet(f"{scratch}/pharmacy_claims.parquet")
+    assert count() == 5
+    monkeypatch.setattr(warehouse, "publish_tables", lambda *_: pytest.fail("unchanged files were published again"))
+    assert count() == 5
+
+
+def test_published_tables_join_without_a_shuffle(spark, small_root):
+    warehouse.publish_tables(spark, small_root)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = patient_payers(spark.table("patients"), spark.table("pharmacy_claims"))
+        joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
+    assert "Exchange" not in plan
+
+
+def test_patient_job_keeps_empty_texts(spark, scratch):
+    # Made-up records: an empty text is a value, a missing one is not.
+    raw = spark.createDataFrame([("PT1", "", "", "", "", None), ("PT2", None, None, None, None, "")], PATIENT_SCHEMA)
+    run = audit_and_clean_patients(raw, os.path.join(scratch, "job"))
+    found = sorted(tuple(r) for r in spark.read.parquet(run.rows).collect())
+    assert found == [("PT1", "", "", "", "", None), ("PT2", "Unknown", None, "Unknown", None, None)]
+    assert [tuple(r) for r in spark.read.parquet(run.reports["gender"]).collect()] == [("", 1)]
 
 
 def test_shape_counts_stored_columns(spark, small_root, scratch):

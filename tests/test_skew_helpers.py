@@ -36,7 +36,7 @@ def test_positions_with_copies_and_ties(spark):
     rows = [("p1", "t1", 5)] * 30 + [("p1", "t0", 5), ("p0", None, 1), (None, "t9", 2), ("p2", "t1", 7), ("p1", "t1", 4)]
     df = spark.createDataFrame(rows, "a string, b string, v int")
     order = [F.col("a").asc_nulls_first(), F.col("b").asc_nulls_first(), F.col("v").asc_nulls_first()]
-    got = assign_positions(df, order, block_rows=4)
+    got = assign_positions(df, order)
     positions = sorted(r["position"] for r in got.collect())
     assert positions == list(range(1, len(rows) + 1))
 
@@ -62,6 +62,21 @@ def test_positions_do_not_depend_on_partitioning(spark):
     assert one == many
 
 
+def test_positions_split_copies_with_one_shuffle(spark):
+    """A table of one repeated row is sorted by several tasks."""
+    found = assign_positions(spark.range(4000).selectExpr("'same' AS a"), [F.col("a")])
+    sizes = [spark.read.parquet(file).count() for file in found.inputFiles()]
+    assert sum(sizes) == 4000 and max(sizes) < 2500
+    assert sorted(r["position"] for r in found.collect()) == list(range(1, 4001))
+
+
+def test_hot_keys_get_tasks_in_proportion(spark):
+    from clinarc.operators import expand
+
+    rows = spark.range(1000).selectExpr("CASE WHEN id < 500 THEN 'half' WHEN id < 600 THEN 'tenth' ELSE cast(id AS string) END AS k", "id")
+    assert dict(map(tuple, expand._hot_counts(rows, "k", 0.02).collect())) == {"half": 25, "tenth": 5}
+
+
 def test_positions_of_empty_input(spark):
     df = spark.createDataFrame([], "a string")
     assert assign_positions(df, [F.col("a")]).count() == 0
