@@ -23,6 +23,10 @@ from clinarc.operators.clean import fill_constant
 from clinarc.operators.expand import explode_counts
 from clinarc.operators.labs import expected_flag
 from clinarc.schemas import ALLOWED_GENDERS, PATIENT_COLUMNS
+from clinarc.session import work_dir
+
+#: Digests of repeated rows that are sent to every task, about 50 MB of them.
+SENT_DIGESTS = 500_000
 
 AUDIT_COLUMNS = ("check", "column_name", "value", "n")
 
@@ -57,13 +61,31 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     return _row_groups(df).agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
 
 
+def row_digest(columns: Sequence[str]) -> list[Column]:
+    """Three numbers that tell rows apart: which columns are null, and 128 bits of hash.
+
+    The hashes pass over nulls, so the first number is needed too.
+    """
+    nulls = sum((F.col(c).isNull().cast("decimal(38,0)") * (1 << i) for i, c in enumerate(columns)), F.lit(0).cast("decimal(38,0)"))
+    return [nulls.cast("decimal(38,0)").alias("_nulls"), F.xxhash64(F.lit(1), *columns).alias("_one"), F.xxhash64(F.lit(2), *columns).alias("_two")]
+
+
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """Every member of each group of two or more identical rows, with the group size.
 
-    Groups are counted first (copies collapse map-side), then expanded back to one row
-    per member; large groups are expanded in blocks spread over the cluster.
+    Only digests of all rows are shuffled; the digests found twice pick the rows that are
+    grouped whole, unless there are too many of them to send to every task.  Groups are then
+    expanded back to one row per member, large ones in blocks spread over the cluster.
     """
-    groups = _row_groups(df).where(F.col("_n") > 1)
+    spark, path = df.sparkSession, work_dir(df.sparkSession, "repeated-digests")
+    repeated = df.select(*row_digest(df.columns)).groupBy("_nulls", "_one", "_two").agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    repeated.write.parquet(path)
+    repeated = spark.read.schema(repeated.schema).parquet(path)
+    rows = df
+    if repeated.count() <= SENT_DIGESTS:
+        digested = df.select("*", *row_digest(df.columns))
+        rows = digested.join(F.broadcast(repeated), ["_nulls", "_one", "_two"], "left_semi").select(*df.columns)
+    groups = _row_groups(rows).where(F.col("_n") > 1)
     return explode_counts(groups, "_n").select(*df.columns, F.col("_n").cast("long").alias("copies"))
 
 
