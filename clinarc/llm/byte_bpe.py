@@ -31,7 +31,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 WINDOW = 1 << 18
 
 #: Entries of each table of results that a process remembers, and bytes of the longest match in them.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 17
 SHORT = 64
 
 
