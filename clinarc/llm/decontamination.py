@@ -2,24 +2,25 @@
 
 Word windows shared by a document and a benchmark item seed the search.  Tiles are then
 laid greedily: the longest match between words not yet covered on either side is marked,
-again and again, until none of the minimum length is left.  An item leaks into a document
-when the tiles cover enough of the item, so passages whose parts were moved are found too.
+again and again, until none of the minimum length is left.  Matches of a length are found by
+the fingerprints of all windows of that length, so memory follows the length of the text and
+not the number of matches.  An item leaks into a document when the tiles cover enough of the
+item, so passages whose parts were moved are found too.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
-from clinarc.llm.wordhash import PUNCTUATION, hash_words, text_blocks, windows
+from clinarc.llm.wordhash import PUNCTUATION, hash_words, mix, text_blocks, windows
 
-#: Words in the shortest tile.
+#: Words in the shortest tile; a shorter item is found where all its words stand together.
 LEAST_MATCH = 5
 #: Share of an item's words that tiles must cover.
 LEAST_COVERAGE = 0.6
@@ -29,79 +30,135 @@ BLOCK_BYTES = 64 << 20
 RESULT = "document long, item string, covered int, item_words int, tiles array<struct<document_word:int,item_word:int,words:int>>"
 
 
-def greedy_tiles(pairs: np.ndarray, least: int = LEAST_MATCH) -> list[tuple[int, int, int]]:
-    """Lay non-overlapping tiles over matching windows, longest first.
+class _Runs:
+    """Fingerprints of the word runs of any length in one text, by doubling."""
 
-    ``pairs`` has a row (document position, item position) for every shared window of
-    ``least`` words.  Returns (document position, item position, words), longest first;
-    among equals the earliest in the item, then in the document.
+    def __init__(self, words: np.ndarray):
+        self.levels = [words]
+
+    def of(self, length: int) -> np.ndarray:
+        """Fingerprint of each run of ``length`` words, made of two overlapping shorter ones."""
+        level = length.bit_length() - 1
+        while len(self.levels) <= level:
+            half, last = 1 << (len(self.levels) - 1), self.levels[-1]
+            self.levels.append(mix(last[:-half] * _PAIR + last[half:]) if len(last) > half else last[:0])
+        parts, apart = self.levels[level], length - (1 << level)
+        return parts[: len(parts) - apart] * _PAIR + parts[apart:] if len(parts) > apart else parts[:0]
+
+
+_PAIR = np.uint64(0x9FB21C651E98DF25)
+#: Stand for covered words; one for each side, so that they never match.
+_COVERED = (np.uint64(1), np.uint64(2))
+
+
+def _in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values occur in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def greedy_tiles(document: np.ndarray, item: np.ndarray, least: int = LEAST_MATCH) -> list[tuple[int, int, int]]:
+    """Lay non-overlapping tiles over the matches of two word sequences, longest first.
+
+    Returns (document position, item position, words); among equally long matches the
+    earliest in the item comes first, then the earliest in the document.
     """
-    # Windows that follow each other on one diagonal form one longest match.
-    diagonal = pairs[:, 0] - pairs[:, 1]
-    order = np.lexsort((pairs[:, 0], diagonal))
-    pairs, diagonal = pairs[order], diagonal[order]
-    breaks = np.flatnonzero((np.diff(diagonal) != 0) | (np.diff(pairs[:, 0]) != 1)) + 1
-    firsts = np.append(0, breaks)
-    lengths = np.diff(np.append(firsts, len(pairs))) + least - 1
-    matches = [(-int(n), int(i), int(d)) for n, (d, i) in zip(lengths, pairs[firsts], strict=True)]
-    heapq.heapify(matches)
-    marked_document: set[int] = set()
-    marked_item: set[int] = set()
-    tiles = []
-    while matches:
-        length, item, document = heapq.heappop(matches)
-        free = [document + k not in marked_document and item + k not in marked_item for k in range(-length)]
-        if all(free):
-            tiles.append((document, item, -length))
-            marked_document.update(range(document, document - length))
-            marked_item.update(range(item, item - length))
-            continue
-        # Part of it is covered by now: its free stretches compete again.
-        edges = np.flatnonzero(np.diff(np.array([False, *free, False], np.int8)))
-        for begin, end in zip(edges[::2], edges[1::2], strict=True):
-            if end - begin >= least:
-                heapq.heappush(matches, (-int(end - begin), item + int(begin), document + int(begin)))
+    document, item = document.copy(), item.copy()
+    tiles, most = [], min(len(document), len(item))
+    while most >= least:
+        ours, theirs = _Runs(document), _Runs(item)
+        shared = lambda length: _in(ours.of(length), np.sort(theirs.of(length))).any()
+        low, high = least - 1, most
+        # A match of some length holds matches of every shorter one.
+        while low < high:
+            middle = (low + high + 1) // 2
+            low, high = (middle, high) if shared(middle) else (low, middle - 1)
+        if low < least:
+            break
+        most = low
+        wanted, runs = theirs.of(most), ours.of(most)
+        at = int(np.flatnonzero(_in(wanted, np.unique(runs[_in(runs, np.sort(wanted))])))[0])
+        where = int(np.argmax(runs == wanted[at]))
+        tiles.append((where, at, most))
+        document[where : where + most], item[at : at + most] = _COVERED
     return tiles
 
 
 class _Items:
-    """Benchmark items of one block with their windows sorted for joining."""
+    """Benchmark items of one block with their windows sorted for look-ups.
+
+    Items shorter than a tile have one window, all their words.
+    """
 
-    def __init__(self, names: list[str], texts: list[str | None], least: int):
-        self.names, self.least = names, least
-        found, owners, positions, self.words = [], [], [], np.zeros(len(names), np.int64)
-        for row, data, bounds in text_blocks(pa.array(texts, pa.large_string())):
+    def __init__(self, names: list[str], texts: list[str], least: int):
+        self.names, self.least, self.words = names, least, []
+        for _, data, bounds in text_blocks(pa.array(texts, pa.large_string())):
             words, starts = hash_words(data, PUNCTUATION, bounds[:-1])
-            cuts = np.searchsorted(starts, bounds)
-            for i in range(len(bounds) - 1):
-                own = windows(words[cuts[i] : cuts[i + 1]], least)
-                found.append(own)
-                owners.append(np.full(len(own), row + i))
-                positions.append(np.arange(len(own)))
-                self.words[row + i] = cuts[i + 1] - cuts[i]
-        seeds = np.concatenate([*found, np.zeros(0, np.uint64)])
-        order = np.argsort(seeds, kind="stable")
-        self.seeds = seeds[order]
-        self.owners = np.concatenate([*owners, np.zeros(0, int)]).astype(int)[order]
-        self.positions = np.concatenate([*positions, np.zeros(0, int)]).astype(int)[order]
+            self.words += np.split(words, np.searchsorted(starts, bounds[1:-1]))
+        self.seeds: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for width in {min(least, len(words)) for words in self.words} - {0}:
+            own = {i: windows(words, width) for i, words in enumerate(self.words) if min(least, len(words)) == width}
+            seeds, owners = np.concatenate(list(own.values())), np.repeat(list(own), [len(found) for found in own.values()])
+            order = np.argsort(seeds, kind="stable")
+            self.seeds[width] = seeds[order], owners[order]
+
+    def near(self, words: np.ndarray) -> np.ndarray:
+        """Positions at which a window of some item begins."""
+        hits = [np.flatnonzero(_in(windows(words, width), seeds)) for width, (seeds, _) in self.seeds.items()]
+        return np.unique(np.concatenate([*hits, np.zeros(0, int)]))
 
     def leaks(self, words: np.ndarray, coverage: float) -> Iterator[tuple[int, list[tuple[int, int, int]]]]:
         """Items covered by a text, with their tiles."""
-        own = windows(words, self.least)
-        low, high = np.searchsorted(self.seeds, own, "left"), np.searchsorted(self.seeds, own, "right")
-        hits = np.flatnonzero(high > low)
-        by_item: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for at in hits.tolist():
-            for seed in range(low[at], high[at]):
-                by_item[int(self.owners[seed])].append((at, int(self.positions[seed])))
-        for item, pairs in sorted(by_item.items()):
-            # Windows cover at most this many of the item's words; most chance hits end here.
-            reach = np.unique(np.array([p for _, p in pairs])[:, None] + np.arange(self.least))
-            if len(reach) < coverage * self.words[item]:
-                continue
-            tiles = greedy_tiles(np.array(pairs), self.least)
-            if sum(n for _, _, n in tiles) >= coverage * self.words[item]:
-                yield item, tiles
+        for width, (seeds, owners) in self.seeds.items():
+            own = windows(words, width)
+            found = np.unique(own[_in(own, seeds)])
+            low, high = np.searchsorted(seeds, found, "left"), np.searchsorted(seeds, found, "right")
+            for item in np.unique(np.concatenate([*(owners[a:b] for a, b in zip(low, high, strict=True)), np.zeros(0, int)])).astype(int):
+                wanted = windows(self.words[item], width)
+                # Shared windows cover at most this many of the item's words; most chance hits end here.
+                if _covered(_in(wanted, found), width).sum() < coverage * len(self.words[item]):
+                    continue
+                # Only stretches of shared windows can hold tiles; a gap keeps them apart.
+                inside = _covered(_in(own, np.sort(wanted)), width)
+                kept = np.flatnonzero(inside | np.append(False, inside[:-1]))
+                stretches = np.where(inside[kept], words[kept], _COVERED[0])
+                tiles = [(int(kept[at]), start, length) for at, start, length in greedy_tiles(stretches, self.words[item], width)]
+                if sum(length for _, _, length in tiles) >= coverage * len(self.words[item]):
+                    yield int(item), tiles
+
+
+def _covered(begins: np.ndarray, width: int) -> np.ndarray:
+    """Which words lie in a window of ``width`` words that begins where ``begins`` is true."""
+    covered = np.append(begins, np.zeros(width - 1, bool))
+    for step in range(1, width):
+        covered[step : step + len(begins)] |= begins
+    return covered
+
+
+def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[tuple[list[str], list[str]]]:
+    """Names and texts of the items, about ``block_bytes`` at a time; one block at least."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL")
+    rows: list[Row] = []
+    size = 0
+    for row in items.orderBy("item_id", "text").toLocalIterator():
+        if size > block_bytes:
+            yield [r["item_id"] for r in rows], [r["text"] for r in rows]
+            rows, size = [], 0
+        rows.append(row)
+        size += len(row["text"])
+    yield [r["item_id"] for r in rows], [r["text"] for r in rows]
+
+
+def _leaking_texts(text: pa.Array, known: _Items, coverage: float) -> Iterator[tuple[int, int, list[tuple[int, int, int]]]]:
+    """(row, item, tiles) for every leak into a column of texts."""
+    for row, data, bounds in text_blocks(text):
+        words, starts = hash_words(data, PUNCTUATION, bounds[:-1])
+        cuts = np.searchsorted(starts, bounds)
+        # One look-up for the whole block finds the few texts that share a window.
+        for i in np.unique(np.searchsorted(cuts, known.near(words), "right") - 1).tolist():
+            for item, tiles in known.leaks(words[cuts[i] : cuts[i + 1]], coverage):
+                yield row + i, item, tiles
 
 
 def find_leaks(
@@ -110,44 +167,26 @@ def find_leaks(
     """One row per document and benchmark item (doc_id, text / item_id, text) that leaks into it.
 
     Returns doc_id, item_id (text), coverage (share of the item's words under tiles) and
-    tiles.  Null or empty documents leak nothing; items with fewer than ``least`` words cannot be
-    told from chance and are never found.  Repeated documents are reported once each.
-    Documents are never shuffled: the benchmark is broadcast in blocks of ``block_bytes``.
+    tiles.  Null or empty documents and items match nothing; items with fewer than ``least``
+    words leak where all their words stand together.  Repeated documents are reported once
+    each.  Documents are never shuffled: the benchmark is broadcast in blocks of
+    ``block_bytes``, and the driver holds one block at a time.
     """
-    spark = docs.sparkSession
     slim = docs.select(F.col("doc_id").cast("long"), "text")
-    items = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null")
-    blocks: list[tuple[list[str], list[str]]] = [([], [])]
-    size = 0
-    for row in items.orderBy("item_id", "text").toLocalIterator():
-        if size > block_bytes:
-            blocks.append(([], []))
-            size = 0
-        blocks[-1][0].append(row["item_id"])
-        blocks[-1][1].append(row["text"])
-        size += len(row["text"])
-
     found = None
-    for names, texts in blocks:
-        shared = spark.sparkContext.broadcast((names, texts))
+    for block in _item_blocks(benchmark, block_bytes):
+        shared = docs.sparkSession.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             known = _Items(*shared.value, least)
             for batch in batches:
-                out: dict[str, list] = {name: [] for name in ("document", "item", "covered", "item_words", "tiles")}
-                for row, data, bounds in text_blocks(batch.column(1)):
-                    words, starts = hash_words(data, PUNCTUATION, bounds[:-1])
-                    cuts = np.searchsorted(starts, bounds)
-                    # One look-up for the whole block finds the few texts that share a window.
-                    near = np.isin(windows(words, least), known.seeds)
-                    texts = np.unique(np.searchsorted(cuts, np.flatnonzero(near), "right") - 1)
-                    for i in texts.tolist():
-                        for item, tiles in known.leaks(words[cuts[i] : cuts[i + 1]], coverage):
-                            out["document"].append(batch.column(0)[row + i].as_py())
-                            out["item"].append(known.names[item])
-                            out["covered"].append(sum(n for _, _, n in tiles))
-                            out["item_words"].append(int(known.words[item]))
-                            out["tiles"].append([{"document_word": d, "item_word": p, "words": n} for d, p, n in tiles])
+                out: dict[str, list] = {name: [] for name in _ARROW.names}
+                for row, item, tiles in _leaking_texts(batch.column(1), known, coverage):
+                    out["document"].append(batch.column(0)[row].as_py())
+                    out["item"].append(known.names[item])
+                    out["covered"].append(sum(n for _, _, n in tiles))
+                    out["item_words"].append(len(known.words[item]))
+                    out["tiles"].append([{"document_word": d, "item_word": p, "words": n} for d, p, n in tiles])
                 yield pa.RecordBatch.from_pydict(out, schema=_ARROW)
 
         part = slim.mapInArrow(search, RESULT)
@@ -163,10 +202,29 @@ _ARROW = pa.schema([
 ])
 
 
-def remove_leaks(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def remove_leaks(
+    docs: DataFrame, benchmark: DataFrame, least: int = LEAST_MATCH, coverage: float = LEAST_COVERAGE, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """The documents that hold no benchmark item; all columns stay.
 
-    Documents without an id cannot be named in the findings and stay.
+    Each row is judged by its own text, so documents without an id or with a repeated one
+    are treated like all others.
     """
-    leaking = find_leaks(docs, benchmark, **options).select("doc_id").distinct()
-    return docs.join(leaking, "doc_id", "left_anti").select(*docs.columns)
+    for block in _item_blocks(benchmark, block_bytes):
+        docs = docs.where(~_leaks(docs.sparkSession.sparkContext.broadcast(block), least, coverage))
+    return docs
+
+
+def _leaks(shared, least: int, coverage: float) -> Column:
+    """Whether a document's text holds an item of a broadcast block."""
+    built: list[_Items] = []
+
+    @F.arrow_udf(BooleanType())
+    def leaks(text: pa.Array) -> pa.Array:
+        if not built:
+            built.append(_Items(*shared.value, least))
+        out = np.zeros(len(text), bool)
+        out[[row for row, _, _ in _leaking_texts(text, built[0], coverage)]] = True
+        return pa.array(out)
+
+    return leaks("text")

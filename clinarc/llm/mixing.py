@@ -159,7 +159,9 @@ def json_key(group: tuple) -> str:
     return repr(group)
 
 
-def take_mix(docs: DataFrame, **options) -> DataFrame:
+def take_mix(docs: DataFrame, sources: str = "source", key: str = "doc_id", **options) -> DataFrame:
     """The mixture itself: each document as often as the mix takes it, columns unchanged."""
-    mixed = mix_sources(docs.withColumn("_size", word_count("text")), size="_size", **options)
-    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    # Whole rows travel as one value, so no column of theirs can clash with the mixture's.
+    rows = docs.select(F.struct("*").alias("row"), F.col(sources).alias("source"), F.col(key).alias("doc_id"), word_count("text").alias("size"))
+    mixed = mix_sources(rows, **options).where("copies > 0")
+    return mixed.select("row", F.explode(F.expr("sequence(1, copies)"))).select("row.*")

@@ -98,6 +98,13 @@ def test_taking_the_mix_repeats_rows(spark):
     assert mixing.take_mix(docs.limit(0)).count() == 0
 
 
+def test_taking_the_mix_keeps_columns_named_like_its_own(spark):
+    docs = documents(spark, ["a b c", "d e"] * 20, ("s", "t")).selectExpr("*", "doc_id AS copies", "'x' AS target", "'y' AS size", "1 AS _order", "2 AS row")
+    taken = mixing.take_mix(docs)
+    assert taken.columns == docs.columns and taken.count() >= 20
+    assert taken.distinct().exceptAll(docs).count() == 0
+
+
 # Licences ---------------------------------------------------------------------------------
 
 
@@ -219,6 +226,22 @@ def test_quality_without_documents_to_learn_from(spark):
     assert {r.quality for r in quality_classifier.score_quality(docs, model).collect()} == {0.5}
 
 
+def test_quality_learns_from_documents_without_a_label(spark):
+    texts = [prose(i, 80) if i % 5 else "### ".join(prose(i, 80).split()) for i in range(300)]
+    docs = documents(spark, texts)
+    labels = spark.range(100).select(F.col("id").alias("doc_id"), (F.col("id") % 5 > 0).cast("int").alias("quality"))
+    model = quality_classifier.train_quality(docs, labels, handed_over=200)
+    alone = quality_classifier.train_quality(docs, labels, rounds=1)
+    assert (model.metadata != alone.metadata).any()
+
+
+def test_good_documents_keep_their_columns(spark):
+    docs = documents(spark, [prose(i, 40) for i in range(20)] + [None]).selectExpr("*", "'a' AS views", "'b' AS quality", "'c' AS kept")
+    labels = spark.range(20).selectExpr("id AS doc_id", "1 AS quality")
+    good = quality_classifier.keep_good(docs, quality_classifier.train_quality(docs, labels))
+    assert good.columns == docs.columns and good.exceptAll(docs).count() == 0 and good.count() >= 20
+
+
 # Decontamination --------------------------------------------------------------------------
 
 
@@ -235,22 +258,53 @@ def test_leaks_in_any_order(spark):
     assert sorted((r.doc_id, r.item_id) for r in parts.collect()) == [(0, "17"), (0, "7"), (1, "17"), (1, "7")]
 
 
-def test_tiles_never_overlap():
-    import numpy as np
-
+def tile_by_hand(one, two, least):
+    """Greedy string tiling by trying every pair of positions."""
+    one, two, tiles = list(one), list(two), []
+    while True:
+        best = (least - 1, 0, 0)
+        for j in range(len(two)):
+            for i in range(len(one)):
+                n = 0
+                while i + n < len(one) and j + n < len(two) and one[i + n] == two[j + n] is not None:
+                    n += 1
+                best = max(best, (n, -j, -i)) if n >= least else best
+        n, j, i = best[0], -best[1], -best[2]
+        if n < least:
+            return tiles
+        tiles.append((i, j, n))
+        one[i : i + n], two[j : j + n] = [None] * n, [None] * n
+
+
+def test_tiles_agree_with_a_search_by_hand():
     pick = random.Random(2)
-    for _ in range(50):
-        one, two = ([pick.choice("ab") for _ in range(25)] for _ in range(2))
-        pairs = [(i, j) for i in range(23) for j in range(23) if one[i : i + 3] == two[j : j + 3]]
-        if not pairs:
-            continue
-        tiles = decontamination.greedy_tiles(np.array(pairs), 3)
-        for side, text in ((0, one), (1, two)):
-            covered = [t[side] + k for t in tiles for k in range(t[2])]
-            assert len(covered) == len(set(covered)) and max(covered) < len(text)
-        assert all(one[d : d + n] == two[i : i + n] for d, i, n in tiles)
-        longest = max(n for n in range(3, 26) for i in range(26 - n) for j in range(26 - n) if one[i : i + n] == two[j : j + n])
-        assert tiles[0][2] == longest
+    for turn in range(150):
+        letters = "ab" if turn % 3 else "abcdef"
+        one, two = ("".join(pick.choice(letters) for _ in range(pick.randrange(40))) for _ in range(2))
+        hashed = [np.array([ord(c) * 7919 for c in text], np.uint64) for text in (one, two)]
+        assert decontamination.greedy_tiles(*hashed, 3) == tile_by_hand(one, two, 3)
+
+
+def test_leaks_into_a_very_long_text_of_equal_words(spark):
+    docs = documents(spark, ["same " * 1_000_000, "same " * 150, "same " * 10])
+    benchmark = spark.createDataFrame([(1, "same " * 200)], "item_id long, text string")
+    found = {r.doc_id: r.coverage for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {0: 1.0, 1: 0.75}
+
+
+def test_short_items_leak_as_whole_phrases(spark):
+    docs = documents(spark, ["who wrote the Iliad?", "who wrote this", "the iliad", "x who, wrote the iliad x"])
+    benchmark = spark.createDataFrame([(1, "Who wrote the Iliad"), (2, "... !")], "item_id long, text string")
+    assert sorted(r.doc_id for r in decontamination.find_leaks(docs, benchmark).collect()) == [0, 3]
+
+
+def test_leaking_documents_without_an_id_are_removed(spark):
+    item = prose(4, 50)
+    docs = spark.createDataFrame([(None, item, 1), (None, "clean", 2), (3, item, 3), (3, "clean", 4)], "doc_id long, text string, tiles int")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert sorted(r.tiles for r in decontamination.remove_leaks(docs, benchmark).collect()) == [2, 4]
+    assert decontamination.remove_leaks(docs, benchmark.limit(0)).count() == 4
+    assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
 
 
 # Similar documents ------------------------------------------------------------------------
