@@ -16,7 +16,7 @@ from clinarc.session import work_dir
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that the co-trained quality classifier rejects."""
     model = quality_classifier.train_quality(docs, read_table(spark, sf_dir, "labels"))
-    return quality_classifier.score_quality(docs, model).where("kept").select(*docs.columns)
+    return quality_classifier.keep_good(docs, model)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
