@@ -182,7 +182,13 @@ def fit_views(rows: pa.Table) -> QualityModel:
     held = label("held")
     stacked = np.clip(np.column_stack([np.ones(count), raw["content"], raw["metadata"]]), -8, 8)
     even = np.array([0.0, 0.5, 0.5])
-    combination, _ = _fit(lambda w: stacked @ (w + even), lambda error: stacked.T @ error, 3, held.clip(0), (held >= 0).astype(float), 200, 0.05, 1e-3)
+    combine = lambda: _fit(lambda w: stacked @ (w + even), lambda error: stacked.T @ error, 3, held.clip(0), (held >= 0).astype(float), 200, 0.05, 1e-3)[0]
+    combination = combine()
+    # A view that would count against its own verdict has learnt nothing and is left out.
+    against = np.append(False, (combination + even)[1:] < 0)
+    if against.any():
+        stacked[:, against], even[against] = 0, 0
+        combination = combine()
     return QualityModel(fitted["content"][0] * 100, fitted["content"][1], *fitted["metadata"], combination + even)
 
 
