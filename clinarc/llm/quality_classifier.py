@@ -92,12 +92,12 @@ def trigram_shares(text: pa.Array) -> pa.Array:
         for begin, end, repeats in zip(bounds[:-1], bounds[1:], _repeated(data, bounds), strict=True):
             counts = np.bincount(_trigrams(data[begin:end])) if end - begin >= 3 else np.zeros(0, int)
             found = np.flatnonzero(counts)
-            grams.append(np.append(found, REPEATS))
-            shares.append(100 * np.append(counts[found] / max(1, counts.sum()), REPEATS_WEIGHT * repeats))
+            grams.append(np.append(found, REPEATS).astype(np.int32))
+            shares.append((100 * np.append(counts[found] / max(1, counts.sum()), REPEATS_WEIGHT * repeats)).astype(np.float32))
             ends.append(ends[-1] + len(found) + 1)
     ends = pa.array(ends, pa.int32())
     columns = [(grams, np.int32), (shares, np.float32)]
-    lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*c, np.zeros(0)]).astype(kind))) for c, kind in columns]
+    lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate([*c, np.zeros(0, kind)]))) for c, kind in columns]
     return pa.StructArray.from_arrays(lists, names=["grams", "shares"])
 
 
@@ -230,10 +230,13 @@ def train_quality(
         if turn == rounds:
             return model
         scores = f"{training}-scores-{turn}"
+        # Scores are written for all documents before the labelled ones are left out, so that
+        # only ids and scores are shuffled and never texts.
+        docs.select("doc_id", view_scores(model).alias("views")).select("doc_id", "views.content", "views.metadata").write.parquet(f"{scores}-all")
         # Of copies with equal scores one is enough, so a large group cannot fill the choice.
         (
-            docs.join(known, "doc_id", "left_anti").select("doc_id", view_scores(model).alias("views"))
-            .groupBy("views.content", "views.metadata").agg(F.min("doc_id").alias("doc_id"))
+            spark.read.parquet(f"{scores}-all").join(known, "doc_id", "left_anti")
+            .groupBy("content", "metadata").agg(F.min("doc_id").alias("doc_id"))
             .write.parquet(scores)
         )
         chosen = _surest(spark.read.parquet(scores), rows, round(handed_over * bad_share), handed_over)
