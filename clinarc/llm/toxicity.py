@@ -1,20 +1,21 @@
 """Toxicity classifier: a small convolutional network over hashed word embeddings.
 
 Filters one to three words wide slide over a text, each keeps its strongest response, and a
-logistic output turns the responses into a score.  The network is trained in numpy on a
-bounded sample.  For scoring, every filter tap is multiplied with every embedding once, so
+logistic output turns the responses into a score.  One task trains the network in numpy on
+the word buckets of a bounded sample, so no text reaches the driver.  For scoring, every filter tap is multiplied with every embedding once, so
 a text costs a few table look-ups per word, and whole texts of any length are read.
 """
 
 from __future__ import annotations
 
+import pickle
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 from clinarc.llm.labelled_sample import labelled_sample
 from clinarc.llm.wordhash import PUNCTUATION, document_words, hash_words, text_blocks
@@ -61,7 +62,7 @@ class ToxicityModel:
                 for k in range(1, width):
                     response[bounds[1:][filled] - k] = 0
                 best[filled, w] = np.maximum(np.maximum.reduceat(response, bounds[:-1][filled]), 0)
-        raw = best.reshape(count, -1) @ self.output + self.intercept
+        raw = best.reshape(count, len(self.output)) @ self.output + self.intercept
         return 1.0 / (1.0 + np.exp(-np.clip(self.slope * raw.astype(float) + self.shift, -30, 30)))
 
     def lookup(self) -> np.ndarray:
@@ -172,28 +173,54 @@ def _threshold(score: np.ndarray, labels: np.ndarray) -> float:
     return float(min((-f, abs(c - 0.5), c) for f, c in zip(f1, cuts, strict=True))[2])
 
 
+@F.arrow_udf(ArrayType(IntegerType()))
+def word_buckets(text: pa.Array) -> pa.Array:
+    """The embedding bucket of every word of each whole text; null has no words."""
+    found = [(words >> np.uint64(64 - WORD_BITS)).astype(np.int32) for words in document_words(text, PUNCTUATION)]
+    ends = np.cumsum([0, *map(len, found)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.zeros(0, np.int32)])))
+
+
+def fit_sample(rows: pa.Table, toxic_odds: float) -> ToxicityModel:
+    """Train on rows of words (buckets), label and lang; every fifth row calibrates the scores.
+
+    ``toxic_odds`` is the number of toxic documents for each other one among all labels.
+    """
+    texts = [np.asarray(words.values, np.uint64) << np.uint64(64 - WORD_BITS) for words in rows["words"]]
+    target = np.array(rows["label"].to_pylist(), float)
+    langs = rows["lang"].to_pylist()
+    held = np.arange(len(texts)) % 5 == 0
+    model = train_network([t for t, h in zip(texts, held, strict=True) if not h], target[~held])
+    sampled = max(1.0, target.sum()) / max(1.0, (1 - target).sum())
+    calibrate(
+        model, [t for t, h in zip(texts, held, strict=True) if h], target[held],
+        [x for x, h in zip(langs, held, strict=True) if h], toxic_odds / sampled,
+    )
+    return model
+
+
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS, toxic_limit: int = TOXIC_DOCS
 ) -> ToxicityModel:
     """Train on at most ``limit`` labelled documents, ``toxic_limit`` of them toxic.
 
-    A fifth of them calibrates the scores, weighted to the share of toxic documents among all labels.
+    A fifth of them calibrates the scores, weighted to the share of toxic documents among all
+    labels.  Labels that are null or name no document are ignored.  Without any document to
+    learn from, every document gets the same score.
     """
     docs = docs.select("doc_id", "text", "lang")
     toxic = labelled_sample(docs, labels.where("toxic = 1"), "toxic", toxic_limit)
     clean = labelled_sample(docs, labels.where("toxic = 0"), "toxic", limit - toxic_limit)
-    rows = toxic.unionByName(clean).orderBy("doc_id", "label").toArrow()
+    rows = toxic.unionByName(clean).select("doc_id", "label", "lang", F.xxhash64("text").alias("order"), word_buckets("text").alias("words"))
     counts = {row["toxic"]: row["count"] for row in labels.groupBy("toxic").count().collect()}
-    column = rows["text"].combine_chunks()
-    texts = list(document_words(column if isinstance(column, pa.Array) else column.chunk(0), PUNCTUATION)) if len(rows) else []
-    target = np.array(rows["label"].to_pylist(), float)
-    langs = rows["lang"].to_pylist()
-    held = np.arange(len(texts)) % 5 == 0
-    model = train_network([t for t, h in zip(texts, held, strict=True) if not h], target[~held])
-    sampled = max(1.0, target.sum()) / max(1.0, (1 - target).sum())
-    toxic_weight = max(1, counts.get(1, 0)) / max(1, counts.get(0, 0)) / sampled
-    calibrate(model, [t for t, h in zip(texts, held, strict=True) if h], target[held], [x for x, h in zip(langs, held, strict=True) if h], toxic_weight)
-    return model
+    toxic_odds = max(1, counts.get(1, 0)) / max(1, counts.get(0, 0))
+
+    def fit(sample: pa.Table) -> pa.Table:
+        sample = sample.sort_by([(name, "ascending") for name in ("doc_id", "label", "order")])
+        return pa.table({"model": [pickle.dumps(fit_sample(sample, toxic_odds))]})
+
+    fitted = rows.groupBy().applyInArrow(fit, "model binary").collect()
+    return pickle.loads(fitted[0]["model"]) if fitted else fit_sample(rows.limit(0).toArrow(), toxic_odds)
 
 
 def toxicity_score(model: ToxicityModel) -> callable:

@@ -19,6 +19,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -32,6 +33,9 @@ ARCHIVE_BYTES = 256 << 20
 #: Captures in a block of the index.
 BLOCK_CAPTURES = 1000
 
+#: Names records whose payload equals that of an earlier record.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
 CAPTURE = "url_key string, page_id long, archive string, offset long, length long"
 RECORD = "page_id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary"
 
@@ -48,23 +52,50 @@ def url_key(url: Column) -> Column:
     return F.when(text.contains("://"), turned).otherwise(text)
 
 
+def shared_address(spark: SparkSession, root: str) -> str:
+    """``root`` with the scheme of Spark's default store where it names none, so that tasks write where Spark does."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def arrow_address(address: str) -> str:
+    """A store address as pyarrow.fs spells it; Spark has other names for two kinds of stores."""
+    scheme, mark, rest = address.partition("://")
+    if scheme in ("s3a", "s3n"):
+        return f"s3{mark}{rest}"
+    if scheme in ("wasb", "wasbs"):
+        return f"{scheme.replace('wasb', 'abfs')}{mark}{rest.replace('.blob.', '.dfs.', 1)}"
+    return address
+
+
 def _store(root: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(root) if "://" in root or root.startswith("file:") else (pafs.LocalFileSystem(), root)
+    if root.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + root.removeprefix("file:").lstrip("/")
+    return pafs.FileSystem.from_uri(arrow_address(root)) if "://" in root else (pafs.LocalFileSystem(), root)
 
 
 def format_record(page_id: int | None, url: str | None, payload: bytes, digest: str, size: int, kind: str, refers_to: int | None) -> bytes:
-    """One WARC 1.1 record; ``digest`` is a hex SHA-1 and a revisit has no payload."""
-    block = b"" if kind == "revisit" else payload
+    """One WARC 1.1 record; ``digest`` is a hex SHA-1 and a revisit has no block.
+
+    The block of a response is an HTTP response with the payload as its body.  Characters that
+    no URI may hold are percent-encoded; Page-URL then keeps the address as it was.
+    """
+    revisit = kind == "revisit"
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
+    block = b"" if revisit else http.encode() + payload
+    target = None if url is None else quote(url, safe="!#$%&'()*+,/:;=?@[]~")
     fields = {
         "WARC-Type": kind,
         "WARC-Record-ID": f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {url}')}>",
         "WARC-Date": "1970-01-01T00:00:00Z",
-        "WARC-Target-URI": None if url is None else json.dumps(url, ensure_ascii=True)[1:-1],
+        "WARC-Target-URI": target,
         "WARC-Payload-Digest": "sha1:" + base64.b32encode(bytes.fromhex(digest)).decode(),
+        "WARC-Profile": REVISIT_PROFILE if revisit else None,
         "Page-ID": page_id,
+        "Page-URL": None if target == url else json.dumps(url),
         "Payload-Length": size,
         "Refers-To-Page-ID": refers_to,
-        "Content-Type": "text/html; charset=utf-8",
+        "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
     }
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
@@ -75,7 +106,7 @@ def parse_record(data: bytes) -> dict:
     """The fields of RECORD from one record.  Digest and size of a response come from its payload."""
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    payload = rest[: int(fields["Content-Length"])]
+    payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
     number = lambda name: int(fields[name]) if name in fields else None
     stored = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
     response = fields["WARC-Type"] == "response"
@@ -83,7 +114,7 @@ def parse_record(data: bytes) -> dict:
         raise ValueError(f"payload of page {fields.get('Page-ID')} does not match its digest")
     return {
         "page_id": number("Page-ID"),
-        "url": json.loads(f'"{fields["WARC-Target-URI"]}"') if "WARC-Target-URI" in fields else None,
+        "url": json.loads(fields["Page-URL"]) if "Page-URL" in fields else fields.get("WARC-Target-URI"),
         "record_type": fields["WARC-Type"],
         "payload_digest": stored,
         "payload_bytes": len(payload) if response else number("Payload-Length"),
@@ -100,6 +131,7 @@ def write_archives(pages: DataFrame, root: str) -> None:
     that repeat that page_id are responses too, and so are all if no page has an id.
     """
     spark = pages.sparkSession
+    root = shared_address(spark, root)
     payload = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", payload.alias("html"), F.octet_length(payload).alias("size"), F.sha1(payload).alias("digest"))
     shared = (
@@ -214,6 +246,7 @@ def read_archives(spark: SparkSession, root: str) -> DataFrame:
 
     Captures are taken from the index blocks and read archive by archive, in file order.
     """
+    root = shared_address(spark, root)
 
     def captures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = _Reader(root)
@@ -239,6 +272,7 @@ def look_up(urls: DataFrame, root: str) -> DataFrame:
     captured, and null, give no row; a repeated url gives its captures again.
     """
     spark = urls.sparkSession
+    root = shared_address(spark, root)
     files = sorted((r["first_key"], r["name"]) for r in spark.read.parquet(f"{root}/index_files").toLocalIterator())
     firsts = [key for key, _ in files]
 

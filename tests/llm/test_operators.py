@@ -1,5 +1,6 @@
 """The text operators on small rows made for these tests, odd ones included."""
 
+import hashlib
 import random
 import re
 import zlib
@@ -210,6 +211,13 @@ def test_toxicity_on_held_out_documents(spark):
     assert all(0 <= r.score <= 1 and r.toxic is not None for r in scored)
 
 
+def test_toxicity_without_documents_to_learn_from(spark):
+    docs = documents(spark, [prose(1, 20), None, ""])
+    model = toxicity.train_toxicity(docs, spark.createDataFrame([(9, 1), (0, None)], "doc_id long, toxic int"))
+    assert len({r.score for r in toxicity.score_toxicity(docs, model).collect()}) == 1
+    assert toxicity.score_toxicity(docs.limit(0), model).count() == 0
+
+
 def test_quality_on_held_out_documents(spark):
     texts = [prose(i, 80) if i % 5 else re.sub(" ", "%%% ", prose(i, 80)) for i in range(400)] + [None, ""]
     docs = documents(spark, texts)
@@ -404,6 +412,28 @@ def test_archives_round_trip(spark, monkeypatch):
     assert sorted(r.page_id for r in warc.look_up(wanted, root).collect()) == [1, 2, 4, 6, 25]
 
 
+def test_records_follow_the_archive_format():
+    page = "<p>é</p>".encode()
+    digest = hashlib.sha1(page).hexdigest()
+    record = warc.format_record(7, "http://example.org/a b", page, digest, len(page), "response", None)
+    head, http, body = record.split(b"\r\n\r\n")[:3]
+    assert b"WARC-Target-URI: http://example.org/a%20b" in head and b"Content-Type: application/http; msgtype=response" in head
+    assert f"Content-Length: {len(http) + 4 + len(page)}".encode() in head
+    assert http.startswith(b"HTTP/1.1 200 OK\r\n") and f"Content-Length: {len(page)}".encode() in http and body == page
+    assert warc.parse_record(record)["url"] == "http://example.org/a b"
+    again = warc.format_record(8, None, b"", digest, len(page), "revisit", 7)
+    assert b"WARC-Profile: " in again and b"Content-Length: 0\r\n" in again
+    assert warc.parse_record(again) | {"url": None, "payload": None} == warc.parse_record(again)
+
+
+def test_store_addresses(spark):
+    assert warc.arrow_address("s3a://bucket/pages") == "s3://bucket/pages"
+    assert warc.arrow_address("wasbs://box@name.blob.core.windows.net/x") == "abfss://box@name.dfs.core.windows.net/x"
+    assert warc.arrow_address("hdfs://host:8020/x") == "hdfs://host:8020/x"
+    assert warc.shared_address(spark, "/data/x") == "file:/data/x"
+    assert warc.shared_address(spark, "file:///data/x").startswith("file:/")
+
+
 def test_empty_pages(spark):
     root = work_dir(spark, "warc-test")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
