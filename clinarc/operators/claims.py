deidentified_export: move less of claims and lab results between tasks

Symptom: deidentified_export wrote 559 MB and read 819 MB of shuffle data for 0.09 GB of input.
Evidence: Patients with very many rows were counted in the deduplicated claims and lab results, which computed both again; full timestamps went through two shuffles although only their year is shared, and each claim carried its submission time twice.
Fix: Count those patients in the stored tables, shorten dates before rows are moved, reduce claims with one max over a struct, and make the patients' pseudonyms after their join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1684 -> 1344 s, shuffle 5.79 -> 4.31 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.25 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6902 -> 4794 s, shuffle 36.29 -> 26.22 GB, spill 0.00 -> 0.00 GB, read 7.99 -> 7.52 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1619 -> 1175 s, shuffle 5.64 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.23 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -105,15 +105,15 @@ def current_claim_versions(claims: DataFrame) -> DataFrame:
     """One row per ClaimID: the row with the greatest SubmittedAt.
 
     Rows sharing ClaimID and SubmittedAt are copies, so the pick among them does not
-    matter.  ``max_by`` over a struct keeps the reduction a partial/final aggregate
-    (sort-based, so it spills) instead of a window that would gather all versions of a
-    claim in one task.
+    matter.  ``max`` over a struct led by SubmittedAt keeps the reduction a partial/final
+    aggregate (sort-based, so it spills) instead of a window that would gather all versions
+    of a claim in one task, and moves each value once.  A claim never submitted keeps its
+    ClaimID only.
     """
-    others = [c for c in claims.columns if c != "ClaimID"]
-    picked = claims.groupBy("ClaimID").agg(
-        F.max_by(F.struct(*others), F.col("SubmittedAt")).alias("_v")
-    )
-    return picked.select("ClaimID", *[F.col("_v")[c].alias(c) for c in others])
+    others = [c for c in claims.columns if c not in ("ClaimID", "SubmittedAt")]
+    version = F.when(F.col("SubmittedAt").isNotNull(), F.struct("SubmittedAt", *others))
+    picked = claims.groupBy("ClaimID").agg(F.max(version).alias("_v"))
+    return picked.select("ClaimID", *[F.col("_v")[c].alias(c) for c in claims.columns if c != "ClaimID"])
 
 
 def weekly_payer_totals(current: DataFrame, limit_days: int = LATE_CLAIM_DAYS) -> DataFrame:

@@ -117,6 +117,7 @@ def salted_join(
     how: str = "inner",
     min_share: float = 0.001,
     salts: int = 1000,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join on ``key`` that spreads the rows of hot keys in proportion to their number.
 
@@ -124,8 +125,12 @@ def salted_join(
     ``salts``; its rows of ``small`` are replicated once for each.  All other rows are joined as
     usual.  A row's task follows from its values, so a repeated task deals its rows as the
     first time.  ``how`` may be "inner" or "left" (``big`` on the left).
+
+    Hot keys are counted in ``big``, which computes it once more.  Where ``big`` comes from an
+    aggregation or a join, pass the table it was made from as ``counted``: that only reads the
+    key column, and only the spread of the rows depends on it, never the result.
     """
-    hot = F.broadcast(_hot_counts(big, key, min_share).select(key, F.least("_shares", F.lit(salts)).alias("_salts")))
+    hot = F.broadcast(_hot_counts(big if counted is None else counted, key, min_share).select(key, F.least("_shares", F.lit(salts)).alias("_salts")))
     salted = big.join(hot, key, "left").withColumn("_salt", F.coalesce(F.pmod(F.xxhash64(*big.columns), "_salts").cast("int"), F.lit(0)))
     copied = small.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
     return salted.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")

@@ -7,6 +7,7 @@ The *_SQL constants state the same results in DuckDB SQL.
 from __future__ import annotations
 
 import secrets
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,9 @@ TREATMENTS = {
 }
 REASONS = ("high_ldl", "untested", "untreated")
 
+#: Dates and times of claims and lab results, with the column that gives the year alone.
+YEARS = {"FillDate": "fill_year", "SubmittedAt": "submission_year", "CollectionDate": "collection_year", "ResultedAt": "report_year"}
+
 _CURRENT_SQL = "(SELECT DISTINCT ON (ClaimID) * FROM pharmacy_claims ORDER BY ClaimID, SubmittedAt DESC)"
 
 
@@ -184,44 +188,57 @@ def pseudonym(column: str, secret: bytes) -> Column:
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, F.encode(column, "UTF-8")), 256))), 256)
 
 
+def years_only(facts: DataFrame) -> DataFrame:
+    """Claims or lab results with each date and time shortened to its year."""
+    return facts.select(*[F.year(c).alias(YEARS[c]) if c in YEARS else F.col(c) for c in facts.columns])
+
+
 def share_without_names(
-    people: DataFrame, claims: DataFrame, labs: DataFrame, location: str, secret: bytes, least_patients: int = 11
+    people: DataFrame, claims: DataFrame, labs: DataFrame, location: str, secret: bytes, least_patients: int = 11,
+    counted: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, str]:
     """Write patients, claims and lab results without names below ``location``; the path of each.
 
     ``people`` has one row per patient.  A combination of birth decade, gender and condition
     code is only shown if at least ``least_patients`` patients share it.  Identifiers, ZIP codes
     and condition texts are left out and dates shortened to years.  Whoever holds ``secret`` can
-    make the same pseudonyms again; it is written nowhere.
+    make the same pseudonyms again; it is written nowhere.  ``counted`` may name the stored
+    tables behind "claims" and "lab_results", where patients with very many rows are found
+    without computing both again.
     """
     spark, base = people.sparkSession, location.rstrip("/")
     shown = ["birth_decade", "Gender", "condition_code"]
-    named = people.where("PatientID IS NOT NULL").select(
-        "PatientID", pseudonym("PatientID", secret).alias("pseudonym"),
-        (F.floor(F.year(_iso_date("DateOfBirth")) / 10) * 10).cast("int").alias("birth_decade"), "Gender", condition_code().alias("condition_code"),
+    named, pseudonyms = people.where("PatientID IS NOT NULL"), pseudonym("PatientID", secret).alias("pseudonym")
+    described = named.select(
+        "PatientID", (F.floor(F.year(_iso_date("DateOfBirth")) / 10) * 10).cast("int").alias("birth_decade"), "Gender", condition_code().alias("condition_code"),
     )
-    common = named.groupBy(*shown).count().where(F.col("count") >= least_patients).select(*[F.col(c).alias(f"_{c}") for c in shown])
+    common = described.groupBy(*shown).count().where(F.col("count") >= least_patients).select(*[F.col(c).alias(f"_{c}") for c in shown])
     alike = F.lit(True)
     for c in shown:
         alike &= F.col(c).eqNullSafe(F.col(f"_{c}"))
     paths = {name: f"{base}/{name}" for name in ("patients", "claims", "lab_results")}
-    named.join(common, alike, "left").select("pseudonym", *[F.col(f"_{c}").alias(c) for c in shown]).write.mode("overwrite").parquet(paths["patients"])
+    # Pseudonyms are five times as long as identifiers, so they are made after the join.
+    described.join(common, alike, "left").select(pseudonyms, *[F.col(f"_{c}").alias(c) for c in shown]).write.mode("overwrite").parquet(paths["patients"])
 
-    names = named.select("PatientID", "pseudonym")
-    years = {"FillDate": "fill_year", "SubmittedAt": "submission_year", "CollectionDate": "collection_year", "ResultedAt": "report_year"}
+    names = named.select("PatientID", pseudonyms)
     for name, facts, hidden in (("claims", claims, "ClaimID"), ("lab_results", labs, "LabTestID")):
-        columns = [F.year(c).alias(years[c]) if c in years else F.col(c) for c in facts.columns if c not in ("PatientID", hidden)]
-        salted_join(facts.where("PatientID IS NOT NULL"), names, "PatientID").select("pseudonym", *columns).write.mode("overwrite").parquet(paths[name])
+        known = years_only(facts.where("PatientID IS NOT NULL"))
+        columns = [c for c in known.columns if c not in ("PatientID", hidden)]
+        stored = (counted or {}).get(name, facts).where("PatientID IS NOT NULL")
+        shared = salted_join(known, names, "PatientID", counted=stored)
+        shared.select("pseudonym", *columns).write.mode("overwrite").parquet(paths[name])
     return paths
 
 
 def deidentified_export(spark: SparkSession, root: str, secret: bytes | None = None) -> DataFrame:
     """Patients of a shared copy of all three systems that names nobody; a new secret unless one is given."""
+    claims, labs = pharmacy_claims(spark, root), lab_results(spark, root)
     paths = share_without_names(
         patient_master(spark, root),
-        current_claim_versions(pharmacy_claims(spark, root)),
-        lab_results(spark, root).dropDuplicates(["LabTestID"]),
+        current_claim_versions(claims),
+        years_only(labs).dropDuplicates(["LabTestID"]),
         work_dir(spark, "shared"),
         secret or secrets.token_bytes(32),
+        counted={"claims": claims, "lab_results": labs},
     )
     return spark.read.parquet(paths["patients"])

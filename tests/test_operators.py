@@ -227,6 +227,24 @@ def test_joins_multiply_records_and_drop_orphans(spark):
     assert sorted((r["PatientID"], r["Payer"] or "") for r in payers) == [("P1", ""), ("P1", "Private")]
 
 
+def test_current_claim_versions(spark):
+    def claim(number, patient, paid, submitted):
+        return (number, patient, "Metformin", None, dt.date(2024, 1, 1), None, "C01", D("90.00"), paid, submitted)
+
+    later = T0 + dt.timedelta(days=1)
+    rows = [
+        claim("RX1", "P1", D("9.00"), T0), claim("RX1", "P2", None, later), claim("RX1", "P2", None, later), claim("RX1", "P3", D("99.00"), None),
+        claim("RX2", None, D("1.00"), T0), claim("RX3", "P4", D("2.00"), None), claim(None, "P5", D("3.00"), T0),
+    ]
+    df = spark.createDataFrame(rows, CLAIM_SCHEMA)
+    current = claims.current_claim_versions(df)
+    assert current.columns == df.columns
+    found = {r["ClaimID"]: (r["PatientID"], r["PaidAmount"], r["SubmittedAt"]) for r in current.collect()}
+    # The latest time wins over larger amounts; a claim without any time has no version to show.
+    assert current.count() == 4
+    assert found == {"RX1": ("P2", None, later), "RX2": (None, D("1.00"), T0), "RX3": (None, None, None), None: ("P5", D("3.00"), T0)}
+
+
 def test_late_claims_deadline(spark):
     rows = [
         ("RX1", "P1", "M", "20mg", dt.date(2024, 1, 1), "Private", "C01", D("1"), D("1"), dt.datetime(2024, 1, 31, 0, 0)),

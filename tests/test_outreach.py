@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from clinarc.operators.claims import current_claim_versions
 from clinarc.plans import deliveries, outreach
 from clinarc.schemas import CLAIM_SCHEMA, EXTRACT_LINE_SCHEMA, LAB_SCHEMA, PATIENT_SCHEMA
 
@@ -90,6 +91,22 @@ def test_shared_copy_names_nobody(spark, small_root, tmp_path):
         assert table.where(text.rlike("PT[0-9]{10}|RX[0-9]{11}|LB[0-9]{11}")).count() == 0
 
 
+def test_shared_facts(spark, folder, tmp_path):
+    claims, labs = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("pharmacy_claims", "lab_results"))
+    paths = outreach.share_without_names(
+        outreach.patient_master(spark, folder), current_claim_versions(claims), outreach.years_only(labs).dropDuplicates(["LabTestID"]),
+        str(tmp_path), b"made up for this test", counted={"claims": claims, "lab_results": labs},
+    )
+    shared = {name: spark.read.parquet(path).drop("pseudonym") for name, path in paths.items()}
+    # The resent claim counts once; the claim without a patient and the result of an unknown one are left out.
+    paid = [r.PaidAmount for r in shared["claims"].collect()]
+    assert len(paid) == 6 and {*paid} == {None, *map(Decimal, (0, 10, 20, 30, 50))}
+    assert {(r.fill_year, r.submission_year) for r in shared["claims"].collect()} == {(2024, 2024)}
+    assert [tuple(r) for r in shared["lab_results"].collect()] == [
+        (2024, "LDL Cholesterol", Decimal(160), "mg/dL", Decimal(0), Decimal(100), "High", 2024)
+    ]
+
+
 def test_pseudonyms_are_keyed_hashes(spark):
     import hashlib
     import hmac

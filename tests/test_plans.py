@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from clinarc.operators.expand import salted_join
 from clinarc.plans import claims, extracts, labs, patients, warehouse
+from clinarc.sources.tables import lab_results, patient_records
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 PAIR_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin")
@@ -80,6 +82,13 @@ def test_large_sides_are_not_forced_to_broadcast(spark, small_root, capsys):
     assert broadcast_joins and all("BroadcastHashJoin LeftOuter BuildRight" in line for line in broadcast_joins)
 
 
+def test_hot_keys_are_counted_without_repeating_the_join_side(spark, small_root, capsys):
+    results = lab_results(spark, small_root)
+    once, people = results.dropDuplicates(["LabTestID"]), patient_records(spark, small_root).select("PatientID").distinct()
+    text = plan_text(salted_join(once, people, "PatientID", counted=results), capsys)
+    assert text.count("hashpartitioning(LabTestID") == 1
+
+
 @pytest.mark.parametrize("job", [extracts.scan_delimited, extracts.malformed_extract_lines, extracts.scan_bom_csv], ids=lambda f: f.__name__)
 def test_each_line_is_tokenized_once(spark, small_root, capsys, job):
     # Filters on the parse result must not inline (and so repeat) the tokenizer.
