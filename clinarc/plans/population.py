patient_timeline: number patients in one go unless they are busy

Symptom: patient_timeline wrote 461 MB and read 516 MB of shuffle data for 0.09 GB of input.
Evidence: Events were counted for every patient and day to keep very long histories out of one task. Most days hold one event, so these counts were nearly as large as the events, and lab results were deduplicated a second time for them.
Fix: Only patients with at least a thousandth of all stored rows, so at most a thousand, are numbered day by day; all others are numbered whole, after the same single shuffle of the events. The list of busy patients is the only thing broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1622 -> 1280 s, shuffle 4.38 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 1.00 GB, longest task 18 -> 23 s, peak JVM execution memory of a task 745 -> 436 MB; at 6 GB of input CPU 7750 -> 5317 s, shuffle 29.97 -> 15.96 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 6.04 GB, longest task 28 -> 29 s, peak JVM execution memory of a task 751 -> 571 MB; with hot keys, at 1 GB of input CPU 1683 -> 1395 s, shuffle 4.22 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.97 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 827 -> 504 MB.

@@ -7,16 +7,19 @@ DuckDB SQL.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinarc.functions.dates import ISO_SHAPE
 from clinarc.operators import claims as claim_ops
 from clinarc.operators import labs as lab_ops
+from clinarc.operators.expand import hot_keys
 from clinarc.plans.patient_sql import WAREHOUSE_CLEANED_SQL
 from clinarc.plans.patients import warehouse_patients
 from clinarc.schemas import TOTAL, UNKNOWN
-from clinarc.sources.tables import lab_results, pharmacy_claims
+from clinarc.sources.tables import lab_results, patient_records, pharmacy_claims
 
 #: Conditions and the lab test that monitors each.
 MONITORED = {"Type 2 Diabetes": "HbA1c", "Hyperlipidemia": "LDL Cholesterol"}
@@ -207,36 +210,47 @@ def patient_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Admissions, fills and lab collections of every patient with a record, numbered in date order.
 
     Events without a date come last; on one day admissions precede fills and fills precede
-    collections.  Events are numbered within a patient's day, and the events of earlier days
-    are added from one row per day, so no task holds a whole patient.
+    collections.  Most patients are numbered in one go.  Busy patients, who hold a large share of
+    all events, are numbered day by day, and the events of their earlier days are added from one
+    row per day; so no task holds all events of such a patient.
     """
-    people = warehouse_patients(spark, root)
+    people, all_claims, all_labs = warehouse_patients(spark, root), pharmacy_claims(spark, root), lab_results(spark, root)
+    stored = [rows.select("PatientID").where("PatientID IS NOT NULL") for rows in (patient_records(spark, root), all_claims, all_labs)]
+    busy = F.broadcast(hot_keys(reduce(DataFrame.union, stored), "PatientID"))
+
     none = F.lit(None).cast("string")
     admitted = F.when(F.col("AdmissionDate").rlike(ISO_SHAPE), F.try_to_date("AdmissionDate", "yyyy-MM-dd"))
     admissions = people.select("PatientID", "AdmissionDate", "PrimaryCondition").distinct().select(
-        "PatientID", admitted.alias("event_date"), F.lit("admission").alias("event_type"), none.alias("event_id"), F.col("PrimaryCondition").alias("detail")
+        "PatientID", admitted.alias("event_date"), F.lit(1).alias("_kind"), none.alias("event_id"), F.col("PrimaryCondition").alias("detail")
     )
-    claims = claim_ops.current_claim_versions(
-        pharmacy_claims(spark, root).select("ClaimID", "PatientID", "FillDate", "Medication", "SubmittedAt")
+    claims = claim_ops.current_claim_versions(all_claims.select("ClaimID", "PatientID", "FillDate", "Medication", "SubmittedAt"))
+    fills = claims.select("PatientID", "FillDate", F.lit(2), "ClaimID", "Medication")
+
+    def with_collections(labs: DataFrame) -> DataFrame:
+        once = labs.select("PatientID", "CollectionDate", "LabTestID", "TestName").dropDuplicates(["LabTestID"])
+        return admissions.union(fills).union(once.select("PatientID", "CollectionDate", F.lit(3), "LabTestID", "TestName"))
+
+    day = F.coalesce(F.unix_date("event_date"), F.lit(2**31 - 1))
+    earlier = Window.partitionBy("PatientID").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # Copies of a result name one patient, so those of other patients can go before copies are dropped.
+    busy_days = (
+        with_collections(all_labs.join(busy, "PatientID", "left_semi")).join(busy, "PatientID", "left_semi")
+        .groupBy("PatientID", day.alias("_part")).agg(F.count("*").alias("_n"))
+        .select("PatientID", "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     )
-    fills = claims.select("PatientID", "FillDate", F.lit("fill"), "ClaimID", "Medication")
-    labs = lab_results(spark, root).select("PatientID", "CollectionDate", "LabTestID", "TestName").dropDuplicates(["LabTestID"])
-    collections = labs.select("PatientID", "CollectionDate", F.lit("collection"), "LabTestID", "TestName")
+    parts = people.select("PatientID").distinct().join(busy_days, "PatientID", "left").na.fill(0, ["_part", "_before"])
 
-    undated = 2**31 - 1
-    events = admissions.union(fills).union(collections).withColumn("_day", F.coalesce(F.unix_date("event_date"), F.lit(undated)))
-    earlier = Window.partitionBy("PatientID").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (
-        events.groupBy("PatientID", "_day").agg(F.count("*").alias("_n"))
-        .join(people.select("PatientID").distinct(), "PatientID", "left_semi")
-        .select("PatientID", "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    events = with_collections(all_labs).join(busy.withColumn("_busy", F.lit(True)), "PatientID", "left")
+    in_part = Window.partitionBy("PatientID", "_part").orderBy(
+        F.asc_nulls_last("event_date"), "_kind", F.asc_nulls_first("event_id"), F.asc_nulls_first("detail")
     )
-    # The names of the event types sort differently from the order in which a day lists them.
-    turn = F.array_position(F.array(F.lit("admission"), F.lit("fill"), F.lit("collection")), F.col("event_type"))
-    in_day = Window.partitionBy("PatientID", "_day").orderBy(turn, F.asc_nulls_first("event_id"), F.asc_nulls_first("detail"))
     return (
-        events.withColumn("_turn", F.row_number().over(in_day)).join(days, ["PatientID", "_day"])
-        .select("PatientID", (F.col("_before") + F.col("_turn")).alias("event_no"), "event_date", "event_type", "event_id", "detail")
+        events.withColumn("_part", F.when(F.col("_busy"), day).otherwise(0)).withColumn("_turn", F.row_number().over(in_part))
+        .join(parts, ["PatientID", "_part"])
+        .select(
+            "PatientID", (F.col("_before") + F.col("_turn")).alias("event_no"), "event_date",
+            F.element_at(F.array(F.lit("admission"), F.lit("fill"), F.lit("collection")), F.col("_kind")).alias("event_type"), "event_id", "detail",
+        )
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from clinarc.operators.expand import salted_join
-from clinarc.plans import claims, extracts, labs, patients, warehouse
+from clinarc.plans import claims, extracts, labs, patients, population, warehouse
 from clinarc.sources.tables import lab_results, patient_records
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -89,6 +89,17 @@ def test_hot_keys_are_counted_without_repeating_the_join_side(spark, small_root,
     assert text.count("hashpartitioning(LabTestID") == 1
 
 
+def test_timeline_counts_days_of_busy_patients_only(spark, small_root, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(population.patient_timeline(spark, small_root), capsys)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # The days counted are those of the few busy patients: they are picked before lab results are shuffled.
+    assert "BroadcastHashJoin LeftSemi BuildRight" in text
+    assert "SortMergeJoin LeftSemi" not in text
+
+
 @pytest.mark.parametrize("job", [extracts.scan_delimited, extracts.malformed_extract_lines, extracts.scan_bom_csv], ids=lambda f: f.__name__)
 def test_each_line_is_tokenized_once(spark, small_root, capsys, job):
     # Filters on the parse result must not inline (and so repeat) the tokenizer.

@@ -80,6 +80,16 @@ def test_undated_admission_comes_last(spark, folder):
     assert found == [("PT2", 1, None, "admission", None, "Unlisted")]
 
 
+@pytest.mark.parametrize("busy", [[], ["PT1"], ["PT1", "PT2", "PT3"]], ids=lambda busy: f"{len(busy)} busy")
+def test_busy_patients_are_numbered_alike(spark, folder, monkeypatch, busy):
+    expected = sorted(map(repr, population.patient_timeline(spark, folder).collect()))
+    asked = []
+    keys = spark.createDataFrame([(patient,) for patient in busy], "PatientID string")
+    monkeypatch.setattr(population, "hot_keys", lambda rows, key: asked.append(key) or keys)
+    assert sorted(map(repr, population.patient_timeline(spark, folder).collect())) == expected
+    assert len(expected) == 10 and asked == ["PatientID"]
+
+
 def test_change_after_first_fill(spark, folder):
     found = [tuple(r) for r in population.ldl_change_after_treatment(spark, folder, medication="M").collect()]
     assert found == [("PT1", JAN[2], JAN[1], Decimal("170.00"), JAN[3], Decimal("180.00"), Decimal("10.00"))]
