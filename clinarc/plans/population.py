@@ -26,7 +26,10 @@ MONITORED = {"Type 2 Diabetes": "HbA1c", "Hyperlipidemia": "LDL Cholesterol"}
 
 
 def _claims_by_patient(spark: SparkSession, root: str) -> DataFrame:
-    current = claim_ops.current_claim_versions(pharmacy_claims(spark, root))
+    # Spark does not drop unused columns of the claim versions by itself.
+    current = claim_ops.current_claim_versions(
+        pharmacy_claims(spark, root).select("ClaimID", "PatientID", "FillDate", "Payer", "PaidAmount", "SubmittedAt")
+    )
     return current.where("PatientID IS NOT NULL").groupBy("PatientID").agg(
         F.count("*").alias("n_claims"),
         F.sum("PaidAmount").alias("total_paid"),

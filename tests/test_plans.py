@@ -89,6 +89,13 @@ def test_hot_keys_are_counted_without_repeating_the_join_side(spark, small_root,
     assert text.count("hashpartitioning(LabTestID") == 1
 
 
+@pytest.mark.parametrize("job", [population.patient_overview, population.condition_burden], ids=lambda f: f.__name__)
+def test_patient_totals_read_only_needed_claim_columns(spark, small_root, capsys, job):
+    text = plan_text(job(spark, small_root), capsys)
+    scans = [line for line in text.splitlines() if line.startswith("ReadSchema:") and "ClaimID" in line]
+    assert scans and not [c for c in ("Medication", "Dosage", "ClinicID", "ChargeAmount") if c in scans[0]]
+
+
 def test_timeline_counts_days_of_busy_patients_only(spark, small_root, capsys):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:

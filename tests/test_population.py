@@ -63,6 +63,23 @@ def test_overview(spark, folder):
     assert (three.n_records, three.genders, three.n_claims, three.n_results) == (0, [], 0, 1)
 
 
+def test_overview_of_incomplete_claims(spark, tmp_path):
+    def claim(number, patient, payer, paid, day, drug="M"):
+        return (number, patient, drug, None, JAN[day], payer, "C01", Decimal(9), paid, dt.datetime(2024, 1, 20 + day))
+
+    claims = [
+        claim("RX1", "PT1", None, None, 1), claim("RX2", "PT1", "Private", Decimal(3), 2), claim("RX2", "PT1", "Private", Decimal(3), 2),
+        claim("RX3", "PT1", "Medicaid", Decimal(8), 3), claim("RX3", "PT2", "Medicaid", None, 4), claim("RX4", None, "Private", Decimal(1), 5),
+    ]
+    for name, rows, schema in (("patient_records", [], PATIENT_SCHEMA), ("pharmacy_claims", claims, CLAIM_SCHEMA), ("lab_results", [], LAB_SCHEMA)):
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = population.patient_overview(spark, str(tmp_path)).select("PatientID", "n_records", "n_claims", "total_paid", "payers", "last_fill", "n_results")
+    # The third claim was moved to another patient by its later version.
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("PT1", 0, 2, Decimal("3.00"), ["Private"], JAN[2], 0), ("PT2", 0, 1, Decimal("0.00"), ["Medicaid"], JAN[4], 0),
+    ]
+
+
 def test_timeline_of_a_patient(spark, folder):
     found = sorted(tuple(r) for r in population.patient_timeline(spark, folder).where("PatientID <> 'PT2'").collect())
     assert {r[0] for r in found} == {"PT1"}
